@@ -50,19 +50,14 @@ def is_integer_text(c: Column | str) -> Column:
 def _rounded_number(c: Column, scale: int) -> Column:
     """The number in ``c`` rounded half away from zero to ``scale`` places.
 
-    Only the digit after the last kept place decides the rounding, so the fraction
-    is cut to ``scale + 1`` digits before an exact decimal cast; no double
-    rounding can happen.  NULL when the text is not a number or has more than 30
-    integer digits (far beyond any target type).
+    Only the digit after the last kept place decides the rounding, so the text
+    is cut to ``scale + 1`` fraction digits before an exact decimal cast; no
+    double rounding can happen.  NULL when the text is not a plain number or is
+    too large for any target type.
     """
-    sign = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    whole = F.regexp_extract(c, NUMBER_PATTERN, 2)
-    frac = F.regexp_extract(c, NUMBER_PATTERN, 4)
     keep = scale + 1
-    text = F.concat(sign, whole, F.lit("."), F.rpad(F.substring(frac, 1, keep), keep, "0"))
-    exact = F.when(is_number(c) & (F.length(F.regexp_replace(whole, "^0+", "")) <= 30),
-                   text).try_cast(f"decimal(38,{keep})")
-    return F.round(exact, scale)
+    cut = F.regexp_replace(c, r"^ *([+-]?)([0-9]+)(?:\.([0-9]{1,%d})[0-9]*)? *\z" % keep, "$1$2.$3")
+    return F.round(F.when(is_number(c), cut).try_cast(f"decimal(38,{keep})"), scale)
 
 
 def text_to_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.functions.scalar import (MAX_TEXT_LENGTH, is_integer_text, is_number, null_tokens_to_null,
-                                      text_to_decimal, text_to_int, text_too_long)
+from cdclake.functions.scalar import (MAX_TEXT_LENGTH, _rounded_number, is_integer_text, is_number,
+                                      null_tokens_to_null, text_too_long)
 from cdclake.operators.ordered import with_running_sum
 
 LINE = ("file_name", "line_no")
@@ -98,16 +98,47 @@ def infer_types(lines: DataFrame, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _convert(c: str, sql_type: str) -> tuple[Column, Column, str]:
-    """(converted value, invalid flag, reason text) of a cell for its declared type."""
-    v = F.col(c)
-    if sql_type.startswith("DECIMAL"):
-        conv = text_to_decimal(v, 10, 2)
-        return conv, v.isNotNull() & conv.isNull(), f"{c}: not a decimal(10,2) value"
+def convert_cells(df: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Add ``v_<c>`` (the cell in its declared type, NULL when invalid) and
+    ``bad_<c>`` (a non-NULL cell that does not convert) for every spec column.
+
+    Built in stages (pieces of the number, then the rounded value, then the
+    range check) so every stage stays a small expression.
+    """
+    pieces, rounded, final = [], [], []
+    for c, sql_type in spec.columns:
+        v = F.col(c)
+        if sql_type in ("INTEGER", "DECIMAL(10,2)"):
+            scale = 0 if sql_type == "INTEGER" else 2
+            pieces += [F.when(is_number(v), F.trim(v)).alias(f"__t_{c}")]
+            rounded.append(_rounded_number(F.col(f"__t_{c}"), scale).alias(f"__r_{c}"))
+            if sql_type == "INTEGER":
+                fits = (F.col(f"__r_{c}") >= F.lit(-(2 ** 31))) & (F.col(f"__r_{c}") <= F.lit(2 ** 31 - 1))
+                final.append(F.when(fits, F.col(f"__r_{c}").cast("int")).alias(f"v_{c}"))
+            else:
+                fits = F.abs(F.col(f"__r_{c}")) < F.lit(10 ** 8)
+                final.append(F.when(fits, F.col(f"__r_{c}").cast("decimal(10,2)")).alias(f"v_{c}"))
+        else:
+            final.append(F.when(~text_too_long(v), v).alias(f"v_{c}"))
+    staged = df.select("*", *pieces).select("*", *rounded).select("*", *final)
+    staged = staged.drop(*[c for c in staged.columns if c.startswith("__t_") or c.startswith("__r_")])
+    return staged.select("*", *[(F.col(c).isNotNull() & F.col(f"v_{c}").isNull()).alias(f"bad_{c}")
+                                for c in spec.names])
+
+
+def _reason(c: str, sql_type: str) -> str:
     if sql_type == "INTEGER":
-        conv = text_to_int(v)
-        return conv, v.isNotNull() & conv.isNull(), f"{c}: not a 32-bit integer"
-    return v, v.isNotNull() & text_too_long(v), f"{c}: longer than {MAX_TEXT_LENGTH} characters"
+        return f"{c}: not a 32-bit integer"
+    if sql_type.startswith("DECIMAL"):
+        return f"{c}: not a decimal(10,2) value"
+    return f"{c}: longer than {MAX_TEXT_LENGTH} characters"
+
+
+def invalid_reason(spec: LoadSpec) -> Column:
+    """Reasons of the invalid cells of a converted line, NULL when none."""
+    any_bad = reduce(lambda a, b: a | b, [F.col(f"bad_{c}") for c in spec.names])
+    return F.when(any_bad, F.concat_ws("; ", *[F.when(F.col(f"bad_{c}"), F.lit(_reason(c, t)))
+                                              for c, t in spec.columns]))
 
 
 def coerce(lines: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -116,16 +147,10 @@ def coerce(lines: DataFrame, spec: LoadSpec) -> DataFrame:
     NULL cells are valid here; a failed cell becomes NULL and is named in the
     reason.
     """
-    scanned = scan_lines(lines, spec.names)
-    out, bad, reasons = [], [], []
-    for c, sql_type in spec.columns:
-        conv, invalid, why = _convert(c, sql_type)
-        out.append(F.when(~invalid, conv).alias(c))
-        bad.append(invalid)
-        reasons.append(F.when(invalid, F.lit(why)))
-    any_bad = reduce(lambda a, b: a | b, bad)
-    return scanned.select(*LINE, *out, (~any_bad).alias("valid"),
-                          F.when(any_bad, F.concat_ws("; ", *reasons)).alias("reason"))
+    converted = convert_cells(scan_lines(lines, spec.names), spec)
+    reason = invalid_reason(spec)
+    return converted.select(*LINE, *[F.col(f"v_{c}").alias(c) for c in spec.names],
+                            reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def key_violations(lines: DataFrame, key: str, table: str) -> DataFrame:
