@@ -259,6 +259,14 @@ def heartbeat_gaps(spark, tables_dir, max_gap_ms=3_600_000):
 
 # ---------------------------------------------------------------- decoding
 
+def products_history(spark, tables_dir):
+    """The products topic decoded and enriched in one batch: the history rows
+    (typed columns, lineage, price band) that the streaming ingest appends."""
+    from cdclake.streaming.ingest import PRODUCTS, enriched_records, history_rows
+    records = topic_records(spark, tables_dir, [PRODUCTS_TOPIC])
+    return history_rows(enriched_records(records, catalog(spark, tables_dir), PRODUCTS))
+
+
 def topic_decode_latest(spark, tables_dir, topic=HEARTBEAT_TOPIC):
     """One topic decoded into its subject's latest schema; fails on the first undecodable record."""
     cat = catalog(spark, tables_dir)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job here relies on: UTC wall clock for all timestamp maths and
 # adaptive execution so shuffle partition counts follow the data.
 DEFAULT_CONF = {
@@ -40,17 +43,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The cluster-wide folder for checkpoints, stores and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; jobs that write tables, checkpoints or
-    stores need it, so a missing setting is an error rather than a silent
-    fall-back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a folder under ``spark.sql.warehouse.dir`` is used,
+    which is shared storage wherever tables are shared; it also becomes the
+    context's checkpoint folder so ``DataFrame.checkpoint`` works.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_cdclake_work"
+        log.warning("spark.checkpoint.dir is not set; using %s", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
