@@ -275,10 +275,10 @@ def topic_decode_latest(spark, tables_dir, topic=HEARTBEAT_TOPIC):
     failure = F.raise_error(F.concat(
         F.lit("record at partition "), F.col("partition").cast("string"), F.lit(" offset "),
         F.col("offset").cast("string"), F.lit(" does not decode: "), F.col("error")))
-    checked = decoded.select(F.col("key").alias("message_key"), "data", "topic", "partition", "offset", "timestamp",
-                             F.when(F.col("value").isNotNull() & F.col("reason").isNotNull(), failure)
-                             .alias("__check"))
-    return checked.drop("__check")
+    # A filter is never pruned, so every record is checked before any row is returned.
+    checked = decoded.filter(F.when(F.col("value").isNotNull() & F.col("reason").isNotNull(), failure)
+                             .otherwise(F.lit(True)))
+    return checked.select(F.col("key").alias("message_key"), "data", "topic", "partition", "offset", "timestamp")
 
 
 def flatten_envelope(spark, tables_dir, topic=PRODUCTS_TOPIC):
