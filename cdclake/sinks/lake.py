@@ -111,6 +111,7 @@ def read_lake(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFram
     if schema is None:
         raise FileNotFoundError(f"no lake table at {table}")
     fs, p = _hadoop(spark, f"{table}/*-*")
-    if not fs.globStatus(p):
+    batches = [s.getPath().toString() for s in (fs.globStatus(p) or [])]
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/*-*")
+    return spark.read.schema(schema).parquet(*batches)
