@@ -4,12 +4,13 @@ A load is described by data: the table spec (columns, declared types, natural
 key), where its lines are, where its keyed table is and where rejected lines
 go.  Every input is checked before anything is written; a missing keyed table
 is created with ``id`` plus the spec columns.  Outcomes are computed in one
-distributed pass and cut from lineage with a reliable checkpoint before the
-table is appended to, so counting them later cannot see the new rows.
+distributed pass and written to the shared folder before the table is appended
+to, so counting them later cannot see the new rows.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,8 +20,8 @@ from pyspark.sql import types as T
 
 from cdclake.operators import sync
 from cdclake.operators.loading import PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec
-from cdclake.session import run_dir
-from cdclake.sinks.lake import _hadoop
+from cdclake.session import materialize, run_dir
+from cdclake.sinks import fs
 
 _SQL_TYPES = {"VARCHAR(255)": T.StringType(), "DECIMAL(10,2)": T.DecimalType(10, 2), "INTEGER": T.IntegerType()}
 
@@ -33,11 +34,6 @@ class LoadJob:
     quarantine_path: str
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop(spark, path)
-    return bool(fs.exists(p))
-
-
 def _table_schema(spec: LoadSpec) -> T.StructType:
     return T.StructType([T.StructField("id", T.LongType(), False)] +
                         [T.StructField(c, _SQL_TYPES[t], True) for c, t in spec.columns])
@@ -45,39 +41,47 @@ def _table_schema(spec: LoadSpec) -> T.StructType:
 
 def prepare(spark: SparkSession, jobs: list[LoadJob]) -> None:
     """Check that every file of lines exists, then create missing keyed tables."""
-    missing = [j.lines_path for j in jobs if not _exists(spark, j.lines_path)]
+    missing = [j.lines_path for j in jobs if not fs.exists(spark, j.lines_path)]
     if missing:
         raise FileNotFoundError(f"missing input lines: {', '.join(missing)}")
     for j in jobs:
-        if not _exists(spark, j.table_path):
+        if not fs.exists(spark, j.table_path):
             spark.createDataFrame([], _table_schema(j.spec)).write.parquet(j.table_path)
 
 
 def _plan(spark: SparkSession, job: LoadJob, per_file: bool) -> tuple[DataFrame, DataFrame, int]:
     lines = spark.read.parquet(job.lines_path)
     table = spark.read.parquet(job.table_path)
-    classified = sync.classify(lines, table, job.spec, per_file).checkpoint()
+    classified = materialize(sync.classify(lines, table, job.spec, per_file), run_dir(spark, f"outcomes-{job.spec.table}"))
     top = table.agg(F.max("id")).first()[0] or 0
     typed = table.schema
     rows = sync.inserted_rows(classified, job.spec, int(top))
+    # ``rows`` reads only the checkpointed outcomes, never the table it is appended to.
     rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields], "file_name")
-    return classified, rows.checkpoint(), int(top)
+    return classified, rows, int(top)
+
+
+def _each(jobs: list[LoadJob], load) -> list[DataFrame]:
+    # Tables are independent, so their loads are submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        return list(pool.map(load, jobs))
+
+
+def _load_once(spark: SparkSession, job: LoadJob) -> DataFrame:
+    classified, rows, _ = _plan(spark, job, per_file=False)
+    sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
+    rows.drop("file_name").write.mode("append").parquet(job.table_path)
+    return classified.groupBy().agg(
+        F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
+        F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected")) \
+        .select(F.lit(job.spec.table).alias("table_name"),
+                F.coalesce("inserted", F.lit(0)).alias("inserted"), F.coalesce("rejected", F.lit(0)).alias("rejected"))
 
 
 def sync_tables(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
     """Load every table once over all its lines; (table_name, inserted, rejected) per table."""
     prepare(spark, jobs)
-    reports = []
-    for job in jobs:
-        classified, rows, _ = _plan(spark, job, per_file=False)
-        sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
-        rows.drop("file_name").write.mode("append").parquet(job.table_path)
-        reports.append(classified.groupBy().agg(
-            F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
-            F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected"))
-            .select(F.lit(job.spec.table).alias("table_name"),
-                    F.coalesce("inserted", F.lit(0)).alias("inserted"), F.coalesce("rejected", F.lit(0)).alias("rejected")))
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, _each(jobs, lambda job: _load_once(spark, job)))
 
 
 def sync_file_by_file(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
@@ -88,18 +92,19 @@ def sync_file_by_file(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
     new rows are then appended in file order.
     """
     prepare(spark, jobs)
-    reports = []
-    for job in jobs:
-        classified, rows, _ = _plan(spark, job, per_file=True)
-        sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
-        files = [r[0] for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
-        for name in files:
-            rows.filter(F.col("file_name") == name).drop("file_name").write.mode("append").parquet(job.table_path)
-        reports.append(classified.groupBy("file_name").agg(
-            F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
-            F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected"))
-            .select(F.lit(job.spec.table).alias("table_name"), "file_name", "inserted", "rejected"))
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, _each(jobs, lambda job: _load_by_file(spark, job)))
+
+
+def _load_by_file(spark: SparkSession, job: LoadJob) -> DataFrame:
+    classified, rows, _ = _plan(spark, job, per_file=True)
+    sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
+    files = [r[0] for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in files:
+        rows.filter(F.col("file_name") == name).drop("file_name").write.mode("append").parquet(job.table_path)
+    return classified.groupBy("file_name").agg(
+        F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
+        F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected")) \
+        .select(F.lit(job.spec.table).alias("table_name"), "file_name", "inserted", "rejected")
 
 
 SEED_LOADS = ((USERS_SPEC, "csv_users", "db_users"), (PRODUCTS_SPEC, "csv_products", "db_products"),

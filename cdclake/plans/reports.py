@@ -17,8 +17,10 @@ from cdclake.operators import capture, history, loading, profiles, sketches, top
 from cdclake.operators.envelopes import decode_latest, entity_events, flatten
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.sinks.tables import read_current, replace_table, write_table
+from cdclake.functions.scalar import text_to_decimal
 from cdclake.session import run_dir
 from cdclake.sources.catalog import SchemaCatalog
+from cdclake.streaming import ingest
 from cdclake.sources.tables import (CHANGE_TOPICS, HEARTBEAT_TOPIC, PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, USERS_TOPIC,
                                     read_table, topic_records)
 
@@ -74,7 +76,8 @@ def table_row_counts(spark, tables_dir):
 
 # ---------------------------------------------------------------- change events
 
-def _dump(spark, tables_dir, day):
+def product_dump(spark, tables_dir, day):
+    """The rows of the product dump taken on ``day``."""
     return read_table(spark, tables_dir, "product_dumps").filter(F.col("dump_date") == F.lit(day)) \
         .select("id", "name", "price", "category")
 
@@ -86,7 +89,8 @@ def cdc_snapshot(spark, tables_dir):
 
 def cdc_changes(spark, tables_dir, old=OLD_DUMP, new=NEW_DUMP):
     """Net inserts, updates and deletes (each delete followed by a tombstone) between two product dumps."""
-    return capture.changes_between(_dump(spark, tables_dir, old), _dump(spark, tables_dir, new), capture.PRODUCTS)
+    return capture.changes_between(product_dump(spark, tables_dir, old), product_dump(spark, tables_dir, new),
+                                   capture.PRODUCTS)
 
 
 def apply_product_changes(spark, tables_dir, old=OLD_DUMP, new=NEW_DUMP):
@@ -94,11 +98,11 @@ def apply_product_changes(spark, tables_dir, old=OLD_DUMP, new=NEW_DUMP):
 
     The stored result equals the newer dump row for row.
     """
-    base = _dump(spark, tables_dir, old)
+    base = product_dump(spark, tables_dir, old)
     root = run_dir(spark, "apply_product_changes")
     write_table(spark, base, f"{root}/products")
     current = read_current(spark, f"{root}/products")
-    changes = capture.changes_between(current, _dump(spark, tables_dir, new), capture.PRODUCTS)
+    changes = capture.changes_between(current, product_dump(spark, tables_dir, new), capture.PRODUCTS)
     merged = capture.apply_changes(current, changes, capture.PRODUCTS)
     return replace_table(spark, merged, f"{root}/products")
 
@@ -262,9 +266,8 @@ def heartbeat_gaps(spark, tables_dir, max_gap_ms=3_600_000):
 def products_history(spark, tables_dir):
     """The products topic decoded and enriched in one batch: the history rows
     (typed columns, lineage, price band) that the streaming ingest appends."""
-    from cdclake.streaming.ingest import PRODUCTS, enriched_records, history_rows
     records = topic_records(spark, tables_dir, [PRODUCTS_TOPIC])
-    return history_rows(enriched_records(records, catalog(spark, tables_dir), PRODUCTS))
+    return ingest.history_rows(ingest.enriched_records(records, catalog(spark, tables_dir), ingest.PRODUCTS))
 
 
 def topic_decode_latest(spark, tables_dir, topic=HEARTBEAT_TOPIC):
@@ -304,26 +307,27 @@ def quarantine_corrupt_records(spark, tables_dir):
 
 # ---------------------------------------------------------------- state from the log
 
-def _events(spark, tables_dir, topic):
-    records = topic_records(spark, tables_dir, [topic], ["value"])
+def _events(spark, tables_dir, topic, distinct: bool = True):
+    records = topic_records(spark, tables_dir, [topic], ["value"], distinct=distinct)
     return entity_events(decode_latest(records, catalog(spark, tables_dir), topic))
 
 
 def materialize_current_products(spark, tables_dir):
     """The current products table rebuilt from the products change history."""
-    return history.current_state(_events(spark, tables_dir, PRODUCTS_TOPIC), history.product_columns())
+    # The last event per id is picked by log position, so repeated copies cannot change it.
+    return history.current_state(_events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False),
+                                 history.product_columns())
 
 
 def materialize_current_users(spark, tables_dir):
     """The current users table rebuilt from the users change history."""
-    return history.current_state(_events(spark, tables_dir, USERS_TOPIC),
+    return history.current_state(_events(spark, tables_dir, USERS_TOPIC, distinct=False),
                                  {"name": F.col("after.name"), "email": F.col("after.email")})
 
 
 def materialize_current_transactions(spark, tables_dir):
     """The current transactions table rebuilt from the transactions change history."""
-    from cdclake.functions.scalar import text_to_decimal
-    return history.current_state(_events(spark, tables_dir, TRANSACTIONS_TOPIC), {
+    return history.current_state(_events(spark, tables_dir, TRANSACTIONS_TOPIC, distinct=False), {
         "user_id": F.col("after.user_id").cast("bigint"),
         "amount": text_to_decimal(F.col("after.amount"), 10, 2),
         "currency": F.col("after.currency")})
@@ -334,7 +338,8 @@ def upsert_changes_into_products(spark, tables_dir):
     root = run_dir(spark, "upsert_changes_into_products")
     write_table(spark, read_table(spark, tables_dir, "db_products"), f"{root}/products")
     table = read_current(spark, f"{root}/products")
-    merged = history.upsert(table, _events(spark, tables_dir, PRODUCTS_TOPIC), history.product_columns(False))
+    merged = history.upsert(table, _events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False),
+                            history.product_columns(False))
     return replace_table(spark, merged, f"{root}/products")
 
 
@@ -351,5 +356,5 @@ def user_email_history(spark, tables_dir):
 def reconcile_products_with_topic(spark, tables_dir):
     """Products whose initial snapshot record and stored row disagree."""
     return history.reconcile(read_table(spark, tables_dir, "db_products"),
-                             _events(spark, tables_dir, PRODUCTS_TOPIC))
+                             _events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False))
 

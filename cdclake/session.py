@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -63,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    This cuts the lineage: later steps (and retries after a lost executor)
+    start from the written files instead of recomputing, and writing to a
+    table that ``df`` was read from cannot change what was materialized.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

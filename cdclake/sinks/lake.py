@@ -21,6 +21,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cdclake.sinks import fs
+
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
@@ -30,41 +32,8 @@ class SchemaConflict(ValueError):
     """A batch changes the type of an existing column."""
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _hadoop(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _hadoop(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def table_schema(spark: SparkSession, table: str) -> T.StructType | None:
-    text = _read_text(spark, f"{table}/{SCHEMA_FILE}")
+    text = fs.read_text(spark, f"{table}/{SCHEMA_FILE}")
     return T.StructType.fromJson(json.loads(text)) if text else None
 
 
@@ -99,7 +68,7 @@ def append_batch(batch: DataFrame, table: str, writer: str, batch_id: int, fmt:
     if new_schema != current:
         # Widen the table schema first: a crash before the data lands leaves only
         # a column that reads as NULL, never data that readers cannot see.
-        _write_text(spark, f"{table}/{SCHEMA_FILE}", new_schema.json())
+        fs.write_text(spark, f"{table}/{SCHEMA_FILE}", new_schema.json())
     batch.write.mode("overwrite").parquet(f"{table}/{writer}-{batch_id:012d}")
 
 
@@ -110,8 +79,7 @@ def read_lake(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFram
     schema = table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no lake table at {table}")
-    fs, p = _hadoop(spark, f"{table}/*-*")
-    batches = [s.getPath().toString() for s in (fs.globStatus(p) or [])]
+    batches = fs.glob(spark, f"{table}/*-*")
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*batches)

@@ -11,32 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from cdclake.sinks import fs
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
+_PREFIX = "v"
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of the table, oldest first."""
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+    names = fs.committed_folders(spark, path, _PREFIX)
+    return sorted(int(n[len(_PREFIX):]) for n in names if n[len(_PREFIX):].isdigit())
 
 
 def version_path(path: str, version: int) -> str:

@@ -27,18 +27,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    The archive may hold a record more than once as identical rows; a position
-    identifies a record.  Select only the columns a job needs before calling
-    this, so the shuffle carries no more than that.
+    The archive may hold a record more than once, always as identical rows, so
+    dropping repeated rows keeps one row per position; it runs as a hash
+    aggregate, where keeping one row per position by key alone would need a
+    sort-based one for the binary columns.  Select only the columns a job needs
+    (the position included) before calling this, so the shuffle carries no
+    more than that.
     """
-    return df.dropDuplicates(list(POSITION))
+    missing = [c for c in POSITION if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct records need the position columns; missing {missing}")
+    return df.distinct()
 
 
 def topic_records(spark: SparkSession, tables_dir: str, topics: Iterable[str] | None = None,
-                  columns: Iterable[str] | None = None) -> DataFrame:
-    """Distinct records of the archive, optionally limited to some topics and columns.
+                  columns: Iterable[str] | None = None, distinct: bool = True) -> DataFrame:
+    """Records of the archive, optionally limited to some topics and columns.
 
-    The topic filter and the column list reach the Parquet scan.
+    The topic filter and the column list reach the Parquet scan.  With
+    ``distinct=False`` repeated copies are kept, for jobs whose result does not
+    change when a record appears twice (such as picking the last event per key).
     """
     df = read_table(spark, tables_dir, "topic_records")
     if topics is not None:
@@ -46,4 +54,4 @@ def topic_records(spark: SparkSession, tables_dir: str, topics: Iterable[str] |
     if columns is not None:
         wanted = list(dict.fromkeys([*POSITION, *columns]))
         df = df.select(*wanted)
-    return distinct_records(df)
+    return distinct_records(df) if distinct else df

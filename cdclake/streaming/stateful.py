@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.operators.envelopes import decode_heads, decode_latest, decodable, entity_events, last_events
-from cdclake.sinks.lake import _hadoop, append_batch, writer_id
+from cdclake.functions.scalar import text_to_decimal
+from cdclake.sinks import fs
+from cdclake.sinks.lake import append_batch, writer_id
 from cdclake.sinks.tables import read_current, replace_table, versions
+from cdclake.session import materialize
 from cdclake.sources.catalog import SchemaCatalog
 
 log = logging.getLogger(__name__)
@@ -51,21 +55,19 @@ def merge_into_state(spark: SparkSession, events: DataFrame, state_path: str, bu
     row back.  Only touched hash buckets are read and rewritten.
     """
     latest = last_events(events).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    fs, p = _hadoop(spark, state_path)
-    if fs.exists(p):
+    if fs.exists(spark, state_path):
         touched = [r[0] for r in latest.select("bucket").distinct().collect()]
         old = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
         latest = old.unionByName(latest)
         latest = last_events(latest.drop("bucket")).withColumn(
             "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    merged = latest.checkpoint()
+    merged = materialize(latest, f"{state_path}_staging/{uuid.uuid4().hex}")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
         .parquet(state_path)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current rows: ids whose last event is not a delete."""
-    from cdclake.functions.scalar import text_to_decimal
     state = spark.read.parquet(state_path)
     return state.filter(F.col("op") != "d").select(
         F.col("id").cast("bigint").alias("id"), F.col("after.name").alias("name"),
