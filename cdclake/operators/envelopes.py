@@ -54,6 +54,17 @@ def decode_key_ids(df: DataFrame, catalog: SchemaCatalog, column: str = "key") -
     return decoded.select(*cols, F.when(F.col("reason").isNull(), F.col("__key.id")).alias("key_id"))
 
 
+def skip_tombstones(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records with a value, tombstones as topic/partition/offset/key).
+
+    Downstream decoding receives the first; the second reports which keys
+    deletes removed.
+    """
+    values = records.filter(F.col("value").isNotNull())
+    tombs = records.filter(F.col("value").isNull()).select("topic", "partition", "offset", "key")
+    return values, tombs
+
+
 def decodable(df: DataFrame) -> DataFrame:
     """Rows whose value decoded (tombstones and undecodable values removed)."""
     return df.filter(F.col("value").isNotNull() & F.col("reason").isNull())

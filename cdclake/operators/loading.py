@@ -57,22 +57,28 @@ def read_csv_files(spark, paths: list[str] | str, columns: list[str] | None = No
     """
     df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False) \
         .option("nullValue", None).csv(paths)
-    df = df.withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)) \
+    # A file may be split across tasks in any order, so lines are ordered by
+    # the split's start in the file, then by position inside the split.
+    df = df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
+        .withColumn("__block", F.col("_metadata.file_block_start")) \
         .withColumn("__mono", F.monotonically_increasing_id())
-    df = with_running_sum(df, keys=["file_name"], order=["__mono"], bucket=F.floor(F.col("__mono") / (1 << 33)),
+    df = with_running_sum(df, keys=["file_name"], order=["__block", "__mono"], bucket=F.col("__block"),
                           value=F.lit(1), out="line_no")
-    business = columns or [c for c in df.columns if c not in ("file_name", "line_no", "__mono")]
+    business = columns or [c for c in df.columns if c not in ("file_name", "line_no", "__mono", "__block")]
     return df.select("file_name", F.col("line_no").cast("bigint"), *business)
 
 
-def infer_types(lines: DataFrame, table: str) -> DataFrame:
-    """SQL type of every business column, from all its cells.
+def infer_types(lines: DataFrame, table: str, sample_rows: int | None = None) -> DataFrame:
+    """SQL type of every business column, from all its cells (or the first
+    ``sample_rows`` lines in file order).
 
     INTEGER: no NULL and every cell a whole number; DECIMAL(10,2): every non-NULL
     cell a number, or all NULL; BOOLEAN: no NULL and every cell true/false in any
-    case; otherwise VARCHAR(255).
+    case; otherwise VARCHAR(255).  Dates are not recognised.
     """
     cols = [c for c in lines.columns if c not in LINE]
+    if sample_rows is not None:
+        lines = lines.orderBy(*LINE).limit(sample_rows)
     scanned = scan_lines(lines, cols)
     aggs = []
     for c in cols:
@@ -161,10 +167,15 @@ def key_violations(lines: DataFrame, key: str, table: str) -> DataFrame:
         .select(F.lit(table).alias("table_name"), "file_name", "key_value", "lines")
 
 
+def key_scan(table: DataFrame, key: str) -> DataFrame:
+    """Only the natural key of a keyed table, distinct (the scan reads one column)."""
+    return table.select(key).distinct()
+
+
 def new_lines(lines: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Lines (NULL tokens mapped) whose key is not NULL and not in the table."""
     scanned = scan_lines(lines)
-    existing = table.select(F.col(key).alias("__k")).distinct()
+    existing = key_scan(table, key).withColumnRenamed(key, "__k")
     return scanned.filter(F.col(key).isNotNull()) \
         .join(existing, scanned[key] == existing["__k"], "left_anti")
 

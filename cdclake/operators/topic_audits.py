@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdclake.functions.avro import frame_schema_id
-from cdclake.operators.envelopes import decode_heads, decode_key_ids, decode_latest, decodable
+from cdclake.operators.envelopes import decode_heads, decode_key_ids, decode_latest, decodable, skip_tombstones
 from cdclake.operators.ordered import with_previous
 from cdclake.sources.catalog import SchemaCatalog
 
@@ -78,7 +78,7 @@ def compact(records: DataFrame) -> DataFrame:
 
 def tombstones(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     """Tombstones with their key bytes and the id decoded from the key."""
-    tomb = records.filter(F.col("value").isNull()).select("topic", "partition", "offset", "key")
+    _, tomb = skip_tombstones(records)
     return decode_key_ids(tomb, catalog).withColumnRenamed("key_id", "id")
 
 

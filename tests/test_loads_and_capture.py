@@ -147,3 +147,26 @@ def test_bucketed_scans_equal_plain_windows(spark, rows, width):
     got_next = with_next(got_prev, ["k"], ["o"], bucket, ["v"])
     got = with_running_sum(got_next, ["k"], ["o"], bucket, "v", "s")
     assert {(r.k, r.o): (r.prev_v, r.next_v, r.s) for r in got.collect()} == want
+
+
+def test_header_csv_files_become_numbered_lines(spark, tmp_path):
+    from cdclake.operators.loading import read_csv_files, scan_lines
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    # Made-up CSV files for the test: a quoted comma, a NULL token and a blank cell.
+    (folder / "products_0001.csv").write_text('name,price,category\nPen,9.99,Office\n"Desk, big",200.00,NA\nLamp,,Home')
+    (folder / "products_0002.csv").write_text("name,price,category\nCup,1.00,Kitchen\n")
+    got = [tuple(r) for r in scan_lines(read_csv_files(spark, str(folder))).orderBy("file_name", "line_no").collect()]
+    assert got == [("products_0001.csv", 1, "Pen", "9.99", "Office"),
+                   ("products_0001.csv", 2, "Desk, big", "200.00", None),
+                   ("products_0001.csv", 3, "Lamp", None, "Home"),
+                   ("products_0002.csv", 1, "Cup", "1.00", "Kitchen")]
+
+
+def test_route_names_topics_and_filters_tables(spark):
+    events = spark.createDataFrame([("public", "products", 1), ("public", "secrets", 2), ("sales", "products", 3)],
+                                   "schema string, table string, id int")
+    routed = capture.route(events, ["public.products", "sales.products"])
+    assert sorted((r.id, r.topic) for r in routed.collect()) == [(1, "pg_server.public.products"),
+                                                                 (3, "pg_server.sales.products")]
+    assert capture.topic_name("pg_server", "public", "users") == "pg_server.public.users"
