@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cdclake.functions.scalar import text_to_decimal
 from cdclake.operators.envelopes import last_events
-from cdclake.operators.ordered import with_next, with_previous, with_running_sum
+from cdclake.operators.ordered import ordered_scan, with_previous, with_running_sum
 
 # Width of the log-sequence ranges an id's events are cut into for ordered walks.
 LSN_BUCKET = 1 << 24
@@ -69,9 +69,8 @@ def price_history(events: DataFrame) -> DataFrame:
     ends_open = (F.col("op") == "d") & open_before
     marks = ev.withColumn("__start", F.coalesce(starts, F.lit(False))) \
         .filter(F.col("__start") | F.coalesce(ends_open, F.lit(False)))
-    marks = with_next(marks, keys=["id"], order=ORDER, bucket=_lsn_bucket(), cols=["ts_ms"])
-    marks = with_running_sum(marks, keys=["id"], order=ORDER, bucket=_lsn_bucket(),
-                             value=F.col("__start").cast("int"), out="version_no")
+    marks = ordered_scan(marks, keys=["id"], order=ORDER, bucket=_lsn_bucket(), next=["ts_ms"],
+                         sums={"version_no": F.col("__start").cast("int")})
     versions = marks.filter(F.col("__start"))
     return versions.select(
         "id", F.col("version_no").cast("int"), "price",
