@@ -149,3 +149,19 @@ def normalize_key(c: Column | str) -> Column:
 def decimal_text(c: Column | str) -> Column:
     """Decimal carried as exact text with its scale, e.g. 800.00 -> '800.00'."""
     return _col(c).cast("string")
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    ts = _col(ts)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC ('YYYY-MM-DD HH:MM:SS')."""
+    return F.lit(f"{text}+00:00").cast("timestamp")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdclake.functions.avro import frame_schema_id
+from cdclake.functions.scalar import utc_date, utc_hour
 from cdclake.operators.envelopes import decode_heads, decode_key_ids, decode_latest, decodable, skip_tombstones
 from cdclake.operators.ordered import with_previous
 from cdclake.sources.catalog import SchemaCatalog
@@ -118,7 +119,7 @@ def _kind(decoded: DataFrame) -> Column:
 def change_counts_by_op(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     """Records per topic, UTC day and kind (op, tombstone or undecodable)."""
     heads = decode_heads(records.select("topic", "partition", "offset", "value", "timestamp"), catalog)
-    return heads.groupBy("topic", F.to_date("timestamp").alias("day"), _kind(heads).alias("kind")) \
+    return heads.groupBy("topic", utc_date("timestamp").alias("day"), _kind(heads).alias("kind")) \
         .agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -132,7 +133,7 @@ def _lagged(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
 def hourly_change_counts(records: DataFrame, catalog: SchemaCatalog, late_ms: int = 600_000) -> DataFrame:
     """Decodable events per topic and hour of their capture time, with how many arrived late."""
     ev = _lagged(records, catalog).filter(F.col("ts_ms").isNotNull())
-    return ev.groupBy("topic", F.date_trunc("hour", F.timestamp_millis("ts_ms")).alias("hour_start")).agg(
+    return ev.groupBy("topic", utc_hour(F.timestamp_millis("ts_ms")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum((F.col("lag_ms") > late_ms).cast("bigint")).alias("late"))
 

@@ -17,7 +17,7 @@ from cdclake.operators import capture, history, loading, profiles, sketches, top
 from cdclake.operators.envelopes import decode_latest, entity_events, flatten
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.sinks.tables import read_current, replace_table, write_table
-from cdclake.functions.scalar import text_to_decimal
+from cdclake.functions.scalar import text_to_decimal, utc_timestamp
 from cdclake.session import run_dir
 from cdclake.sources.catalog import SchemaCatalog
 from cdclake.streaming import ingest
@@ -173,9 +173,9 @@ def dedupe_redelivered_records(spark, tables_dir):
 
 
 def replay_from_time(spark, tables_dir, since="2026-03-15 00:00:00"):
-    """The change topics from each partition's first offset at or after ``since``."""
+    """The change topics from each partition's first offset at or after ``since`` (UTC)."""
     records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["timestamp"])
-    return topic_audits.replay_from_time(records, F.lit(since).cast("timestamp"))
+    return topic_audits.replay_from_time(records, utc_timestamp(since))
 
 
 def compact_topic_archive(spark, tables_dir):

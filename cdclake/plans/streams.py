@@ -8,12 +8,10 @@ a fresh folder of the session's shared folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.functions.scalar import long_to_int, text_to_decimal
+from cdclake.functions.scalar import long_to_int, text_to_decimal, utc_timestamp
 from cdclake.operators.envelopes import decode_latest
 from cdclake.plans.reports import catalog
 from cdclake.session import run_dir
@@ -25,7 +23,8 @@ from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, read_table
 from cdclake.streaming import ingest, stateful
 from cdclake.streaming.sources import store_stream
 
-EVOLUTION_CUTOVER = dt.datetime(2026, 3, 21)
+# Records stamped from this UTC time on carry the added column.
+EVOLUTION_CUTOVER = "2026-03-21 00:00:00"
 
 
 def stage_store(spark, tables_dir, root: str, topics=None, records_per_file: int = 0) -> str:
@@ -134,7 +133,7 @@ def lake_append_evolving(spark, tables_dir):
         text_to_decimal(F.col("data.after.price"), 10, 2).alias("price_decimal"),
         F.col("data.after.sku").alias("sku"), "timestamp")
     table = f"{root}/lake/products"
-    cut = F.lit(EVOLUTION_CUTOVER).cast("timestamp")
+    cut = utc_timestamp(EVOLUTION_CUTOVER)
     first = full.filter(F.col("timestamp") < cut).drop("timestamp", "sku")
     second = full.filter(F.col("timestamp") >= cut).drop("timestamp")
     append_batch(first, table, "evolve", 0)
