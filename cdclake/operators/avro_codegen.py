@@ -1,0 +1,194 @@
+"""Generated Avro readers: straight-line Python for one (writer, reader) schema pair.
+
+A generic reader walks the schema tree for every value; here the walk happens
+once, producing source code that reads the writer's layout and builds the
+reader's shape directly (writer-only fields are skipped, reader-only fields
+take their defaults).  One-byte variable-length integers, by far the most
+common, are read inline.
+"""
+
+from __future__ import annotations
+
+import struct
+
+from cdclake.sources.catalog import type_name
+
+
+class AvroDecodeError(ValueError):
+    pass
+
+
+def _long_tail(buf, pos, b):
+    """Rest of a variable-length integer whose first byte ``b`` had the continuation bit."""
+    n = b & 0x7F
+    shift = 7
+    while True:
+        if shift > 63:
+            raise AvroDecodeError("varint longer than 10 bytes")
+        b = buf[pos]
+        pos += 1
+        n |= (b & 0x7F) << shift
+        if b < 0x80:
+            return (n >> 1) ^ -(n & 1), pos
+        shift += 7
+
+
+def _fail(message):
+    raise AvroDecodeError(message)
+
+
+class _Gen:
+    def __init__(self):
+        self.lines: list[str] = []
+        self.n = 0
+        self.consts: dict[str, object] = {}
+
+    def var(self, stem="v"):
+        self.n += 1
+        return f"{stem}{self.n}"
+
+    def emit(self, indent, text):
+        self.lines.append("    " * indent + text)
+
+    def const(self, value):
+        name = f"c{len(self.consts)}"
+        self.consts[name] = value
+        return name
+
+    def long(self, indent, target):
+        b = self.var("b")
+        self.emit(indent, f"{b} = buf[pos]; pos += 1")
+        self.emit(indent, f"if {b} < 128: {target} = ({b} >> 1) ^ -({b} & 1)")
+        self.emit(indent, f"else: {target}, pos = _long_tail(buf, pos, {b})")
+
+    def sized(self, indent, target, text):
+        n, end = self.var("n"), self.var("e")
+        self.long(indent, n)
+        self.emit(indent, f"{end} = pos + {n}")
+        self.emit(indent, f"if {n} < 0 or {end} > size: _fail('length runs past the end of the value')")
+        if text:
+            self.emit(indent, f"{target} = str(buf[pos:{end}], 'utf-8'); pos = {end}")
+        else:
+            self.emit(indent, f"{target} = bytes(buf[pos:{end}]); pos = {end}")
+
+    def read(self, indent, writer, reader, target):
+        """Code reading one ``writer`` datum into ``target`` shaped as ``reader``
+        (``reader`` None: discard; ``True``: writer shape)."""
+        kind = type_name(writer)
+        sink = target if reader is not None else "_"
+        if kind == "null":
+            self.emit(indent, f"{sink} = None")
+        elif kind == "boolean":
+            b = self.var("b")
+            self.emit(indent, f"{b} = buf[pos]; pos += 1")
+            self.emit(indent, f"if {b} > 1: _fail('invalid boolean byte')")
+            self.emit(indent, f"{sink} = {b} == 1")
+        elif kind in ("int", "long"):
+            self.long(indent, sink)
+        elif kind == "float":
+            self.emit(indent, f"{sink} = _unpack_f(buf, pos)[0]; pos += 4")
+        elif kind == "double":
+            self.emit(indent, f"{sink} = _unpack_d(buf, pos)[0]; pos += 8")
+        elif kind == "string":
+            self.sized(indent, sink, text=True)
+        elif kind == "bytes":
+            self.sized(indent, sink, text=False)
+        elif kind == "record":
+            self.record(indent, writer, reader, target)
+        elif kind == "union":
+            self.union(indent, writer, reader, target)
+        else:
+            raise AvroDecodeError(f"cannot read {kind!r}")
+
+    def record(self, indent, writer, reader, target):
+        r_rec = _record_of(reader) if reader not in (None, True) else None
+        if reader not in (None, True) and r_rec is None:
+            raise AvroDecodeError("reader expects no record where the writer has one")
+        if reader is True:
+            wanted = {f["name"]: True for f in writer["fields"]}
+        elif reader is None:
+            wanted = {}
+        else:
+            wanted = {f["name"]: f["type"] for f in r_rec["fields"]}
+        values = {}
+        for f in writer["fields"]:
+            if f["name"] in wanted:
+                v = self.var()
+                values[f["name"]] = v
+                self.read(indent, f["type"], wanted[f["name"]], v)
+            else:
+                self.read(indent, f["type"], None, "_")
+        if reader is None:
+            return
+        fields = writer["fields"] if reader is True else r_rec["fields"]
+        parts = []
+        for f in fields:
+            if f["name"] in values:
+                parts.append(f"{f['name']!r}: {values[f['name']]}")
+            elif "default" in f:
+                parts.append(f"{f['name']!r}: {self.const(f['default'])}")
+            else:
+                raise AvroDecodeError(f"reader field {f['name']!r} has no writer field and no default")
+        self.emit(indent, f"{target} = {{{', '.join(parts)}}}")
+
+    def union(self, indent, writer, reader, target):
+        idx = self.var("i")
+        self.long(indent, idx)
+        branches = writer["branches"]
+        for i, branch in enumerate(branches):
+            self.emit(indent, f"{'if' if i == 0 else 'elif'} {idx} == {i}:")
+            if reader in (None, True):
+                self.read(indent + 1, branch, reader, target)
+            else:
+                self.read(indent + 1, branch, _branch_for(branch, reader), target)
+        self.emit(indent, f"else: _fail('union index out of range')")
+
+
+def _record_of(node):
+    if type_name(node) == "record":
+        return node
+    if type_name(node) == "union":
+        recs = [b for b in node["branches"] if type_name(b) == "record"]
+        return recs[0] if recs else None
+    return None
+
+
+def _branch_for(writer_branch, reader):
+    """The reader type a writer union branch resolves to."""
+    kind = type_name(writer_branch)
+    if type_name(reader) != "union":
+        return reader
+    if kind == "record":
+        rec = _record_of(reader)
+        if rec is None:
+            raise AvroDecodeError("reader union has no record branch")
+        return rec
+    for b in reader["branches"]:
+        if type_name(b) == kind:
+            return b
+    if kind == "null":
+        raise AvroDecodeError("reader union has no null branch")
+    return next(b for b in reader["branches"] if b != "null")
+
+
+def compile_decoder(writer, reader=None):
+    """A function ``decode(buf) -> value`` for exactly one datum starting at byte 5.
+
+    ``reader`` None decodes into the writer's shape.  Raises ``AvroDecodeError``
+    for malformed values, including bytes left after the datum.
+    """
+    gen = _Gen()
+    gen.read(1, writer, True if reader is None else reader, "out")
+    source = "def decode(buf):\n    pos = 5\n    size = len(buf)\n" + "\n".join(gen.lines) + \
+        "\n    if pos != size: _fail(f'{size - pos} bytes left after the datum')\n    return out\n"
+    scope = {"_long_tail": _long_tail, "_fail": _fail, "_unpack_f": struct.Struct("<f").unpack_from,
+             "_unpack_d": struct.Struct("<d").unpack_from, **gen.consts}
+    exec(compile(source, "<avro-decoder>", "exec"), scope)
+    decode = scope["decode"]
+
+    def safe(buf):
+        try:
+            return decode(buf)
+        except (IndexError, struct.error, UnicodeDecodeError) as exc:
+            raise AvroDecodeError(f"{type(exc).__name__}: {exc}") from None
+    return safe

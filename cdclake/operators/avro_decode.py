@@ -1,10 +1,10 @@
 """Decoding framed Avro values inside Spark tasks.
 
 A framed value is byte 0x00, a 4-byte big-endian schema id, then one Avro binary
-datum written with that schema.  Spark's own Avro functions are not on the class
-path here, so the payload is decoded in Arrow batches by ``mapInArrow``: the
-framing checks, the schema lookup and everything after decoding stay in Spark;
-only the datum walk runs in Python, over records, unions and primitive types.
+datum written with that schema.  Spark's own Avro functions are a separate
+package, so the payload is decoded in Arrow batches by ``mapInArrow`` with
+readers generated per schema pair (``avro_codegen``); everything before and
+after decoding stays in Spark.  Records, unions and primitive types are read.
 
 Each value is read with its writer schema (the id in its frame, which must be
 registered under ``<topic><suffix>``) and then mapped by field name into a reader
@@ -15,199 +15,19 @@ their defaults.  Undecodable values are reported, never silently dropped.
 from __future__ import annotations
 
 import json
-import struct
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cdclake.sources.catalog import SchemaCatalog, parse_schema, spark_type, type_name
+from cdclake.operators.avro_codegen import AvroDecodeError, compile_decoder
+from cdclake.sources.catalog import SchemaCatalog, parse_schema, spark_type
 
 # Reasons an undecodable value is rejected, in the order they are checked.
 REASONS = ("short", "magic", "unknown_schema", "bad_payload")
 
 
-class AvroDecodeError(ValueError):
-    pass
-
-
-def _read_long(buf: bytes, pos: int):
-    b = buf[pos]
-    pos += 1
-    n = b & 0x7F
-    shift = 7
-    while b & 0x80:
-        if shift > 63:
-            raise AvroDecodeError("varint longer than 10 bytes")
-        b = buf[pos]
-        pos += 1
-        n |= (b & 0x7F) << shift
-        shift += 7
-    return (n >> 1) ^ -(n & 1), pos
-
-
-def _read_null(buf, pos):
-    return None, pos
-
-
-def _read_boolean(buf, pos):
-    v = buf[pos]
-    if v > 1:
-        raise AvroDecodeError(f"invalid boolean byte {v}")
-    return v == 1, pos + 1
-
-
-def _read_float(buf, pos):
-    return struct.unpack_from("<f", buf, pos)[0], pos + 4
-
-
-def _read_double(buf, pos):
-    return struct.unpack_from("<d", buf, pos)[0], pos + 8
-
-
-def _read_bytes(buf, pos):
-    n, pos = _read_long(buf, pos)
-    end = pos + n
-    if n < 0 or end > len(buf):
-        raise AvroDecodeError("length runs past the end of the value")
-    return bytes(buf[pos:end]), end
-
-
-def _read_string(buf, pos):
-    n, pos = _read_long(buf, pos)
-    end = pos + n
-    if n < 0 or end > len(buf):
-        raise AvroDecodeError("length runs past the end of the value")
-    return bytes(buf[pos:end]).decode("utf-8"), end
-
-
-_PRIMITIVE_READERS = {
-    "null": _read_null, "boolean": _read_boolean, "int": _read_long, "long": _read_long,
-    "float": _read_float, "double": _read_double, "bytes": _read_bytes, "string": _read_string,
-}
-
-
-def compile_reader(node):
-    """A function ``(buf, pos) -> (value, pos)`` reading one datum of ``node``."""
-    kind = type_name(node)
-    if kind in _PRIMITIVE_READERS:
-        return _PRIMITIVE_READERS[kind]
-    if kind == "record":
-        fields = [(f["name"], compile_reader(f["type"])) for f in node["fields"]]
-
-        def read_record(buf, pos):
-            out = {}
-            for name, read in fields:
-                out[name], pos = read(buf, pos)
-            return out, pos
-        return read_record
-    if kind == "union":
-        branches = [compile_reader(b) for b in node["branches"]]
-        count = len(branches)
-
-        def read_union(buf, pos):
-            index, pos = _read_long(buf, pos)
-            if index < 0 or index >= count:
-                raise AvroDecodeError(f"union index {index} out of range")
-            return branches[index](buf, pos)
-        return read_union
-    raise AvroDecodeError(f"cannot read {kind!r}")
-
-
-def _record_branches(node):
-    if type_name(node) == "record":
-        return [node]
-    if type_name(node) == "union":
-        return [b for b in node["branches"] if type_name(b) == "record"]
-    return []
-
-
-def compile_resolver(writer, reader):
-    """A function mapping a value decoded with ``writer`` to the shape of ``reader``.
-
-    Records are matched field by field on names; a reader field missing from the
-    writer takes its default and fails resolution when it has none.
-    """
-    w_recs, r_recs = _record_branches(writer), _record_branches(reader)
-    if not r_recs:
-        return None
-    if not w_recs:
-        raise AvroDecodeError("writer has no record where the reader expects one")
-    w_rec, r_rec = w_recs[0], r_recs[0]
-    w_fields = {f["name"]: f for f in w_rec["fields"]}
-    plan = []
-    for f in r_rec["fields"]:
-        name = f["name"]
-        if name in w_fields:
-            plan.append((name, True, compile_resolver(w_fields[name]["type"], f["type"])))
-        elif "default" in f:
-            plan.append((name, False, f["default"]))
-        else:
-            raise AvroDecodeError(f"reader field {name!r} has no writer field and no default")
-
-    def resolve(value):
-        if value is None:
-            return None
-        out = {}
-        for name, from_writer, how in plan:
-            if from_writer:
-                v = value[name]
-                out[name] = how(v) if how is not None and v is not None else v
-            else:
-                out[name] = how
-        return out
-    return resolve
-
-
-def decode_datum(payload: bytes, reader_fn):
-    """Decode exactly one datum; trailing bytes make the value invalid."""
-    try:
-        value, pos = reader_fn(payload, 0)
-    except (IndexError, struct.error, UnicodeDecodeError, AvroDecodeError) as exc:
-        raise AvroDecodeError(f"{type(exc).__name__}: {exc}") from None
-    if pos != len(payload):
-        raise AvroDecodeError(f"{len(payload) - pos} bytes left after the datum")
-    return value
-
-
-def frame_schema_id(value: bytes | None):
-    """Schema id named by a frame, or None when the value is too short or not framed."""
-    if value is None or len(value) < 5 or value[0] != 0:
-        return None
-    return int.from_bytes(value[1:5], "big", signed=True)
-
-
-def check_frame(value: bytes, subject: str, registered: dict):
-    """(reason, schema id) for a framed value; reason is None when the frame is usable."""
-    if len(value) < 5:
-        return "short", None
-    if value[0] != 0:
-        return "magic", None
-    sid = int.from_bytes(value[1:5], "big", signed=True)
-    if (subject, sid) not in registered:
-        return "unknown_schema", sid
-    return None, sid
-
-
-class _Codecs:
-    """Per-process cache of compiled readers and resolvers."""
-
-    def __init__(self, registered: dict, reader_json: str | None):
-        self.registered = registered
-        self.reader = parse_schema(reader_json) if reader_json else None
-        self.readers = {}
-        self.resolvers = {}
-
-    def reader_for(self, subject, sid):
-        key = (subject, sid)
-        if key not in self.readers:
-            writer = parse_schema(self.registered[key])
-            self.readers[key] = compile_reader(writer)
-            self.resolvers[key] = compile_resolver(writer, self.reader) if self.reader is not None else None
-        return self.readers[key], self.resolvers[key]
-
-
 def _json_ready(value):
     if isinstance(value, dict):
         return {k: _json_ready(v) for k, v in value.items()}
@@ -246,37 +66,58 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
     value_idx = df.columns.index(column)
     topic_idx = df.columns.index(topic_col)
 
+    messages = {"short": "value shorter than the 5-byte frame"}
+
     def run(batches):
-        codecs = _Codecs(registered, reader)
+        # (topic, schema id) -> (data decoder, JSON decoder), or None when not registered
+        decoders = {}
+
+        def decoders_for(topic, sid):
+            key = (topic, sid)
+            if key not in decoders:
+                json_text = registered.get((f"{topic}{suffix}", sid))
+                if json_text is None:
+                    decoders[key] = None
+                else:
+                    writer = parse_schema(json_text)
+                    # Without a reader or JSON output the value is still decoded, to validate it.
+                    decoders[key] = (compile_decoder(writer, reader_tree) if reader_tree is not None else None,
+                                     compile_decoder(writer) if as_json or reader_tree is None else None)
+            return decoders[key]
+
         for batch in batches:
             values = batch.column(value_idx).to_pylist()
             topics = batch.column(topic_idx).to_pylist()
-            sids, reasons, errors, datas, payloads = [], [], [], [], []
-            for value, topic in zip(values, topics):
-                sid = reason = error = data = payload = None
-                if value is not None:
-                    subject = f"{topic}{suffix}"
-                    reason, sid = check_frame(value, subject, registered)
-                    if reason is not None:
-                        error = {"short": "value shorter than the 5-byte frame",
-                                 "magic": f"first byte is {value[0]:#04x}, not 0x00",
-                                 "unknown_schema": f"schema id {sid} is not registered for {subject}"}[reason]
-                    else:
-                        read, resolve = codecs.reader_for(subject, sid)
-                        try:
-                            decoded = decode_datum(memoryview(value)[5:], read)
-                        except AvroDecodeError as exc:
-                            reason, error = "bad_payload", f"payload does not match schema {sid}: {exc}"
-                        else:
-                            if resolve is not None:
-                                data = resolve(decoded)
-                            if as_json:
-                                payload = json.dumps(_json_ready(decoded), ensure_ascii=False)
-                sids.append(sid)
-                reasons.append(reason)
-                errors.append(error)
-                datas.append(data)
-                payloads.append(payload)
+            n = len(values)
+            sids, reasons, errors = [None] * n, [None] * n, [None] * n
+            datas, payloads = [None] * n, [None] * n
+            for i, (value, topic) in enumerate(zip(values, topics)):
+                if value is None:
+                    continue
+                if len(value) < 5:
+                    reasons[i], errors[i] = "short", messages["short"]
+                    continue
+                if value[0] != 0:
+                    reasons[i], errors[i] = "magic", f"first byte is {value[0]:#04x}, not 0x00"
+                    continue
+                sid = int.from_bytes(value[1:5], "big", signed=True)
+                sids[i] = sid
+                fns = decoders_for(topic, sid)
+                if fns is None:
+                    reasons[i] = "unknown_schema"
+                    errors[i] = f"schema id {sid} is not registered for {topic}{suffix}"
+                    continue
+                to_data, to_json = fns
+                try:
+                    if to_data is not None:
+                        datas[i] = to_data(value)
+                    if to_json is not None:
+                        plain = to_json(value)
+                        if as_json:
+                            payloads[i] = json.dumps(_json_ready(plain), ensure_ascii=False)
+                except AvroDecodeError as exc:
+                    datas[i] = payloads[i] = None
+                    reasons[i], errors[i] = "bad_payload", f"payload does not match schema {sid}: {exc}"
             cols = [sids, reasons, errors]
             if reader_tree is not None:
                 cols.append(datas)

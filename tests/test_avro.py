@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cdclake.functions.avro import avro_binary, framed_sql, frame_schema_id, zigzag_varint
-from cdclake.operators.avro_decode import compile_reader, decode_datum, decode_frames
+from avro_reference import compile_reader, decode_datum
+from cdclake.operators.avro_decode import decode_frames
 from cdclake.sources.catalog import SchemaCatalog, parse_schema
 
 # A trimmed product envelope (no source block); its byte vectors below were
@@ -120,3 +121,21 @@ def test_varint_edges(spark):
     reader = compile_reader("long")
     got = [decode_datum(r[0], reader) for r in df.select(zigzag_varint("v")).collect()]
     assert got == values
+
+
+def test_generated_decoders_match_the_reference_reader():
+    from cdclake.operators.avro_codegen import AvroDecodeError, compile_decoder
+    v1, v2 = parse_schema(ENVELOPE_V1), parse_schema(ENVELOPE_V2)
+    for payload, writer in ((INSERT_PAYLOAD, v1), (DELETE_PAYLOAD, v1), (SNAPSHOT_V2_PAYLOAD, v2)):
+        value = bytes(5) + bytes.fromhex(payload)
+        want = decode_datum(bytes.fromhex(payload), compile_reader(writer))
+        assert compile_decoder(writer)(value) == want
+        resolved = compile_decoder(writer, v2)(value)
+        if want["after"] is not None:
+            assert resolved["after"] == {**want["after"], "sku": want["after"].get("sku")}
+        older = compile_decoder(writer, v1)(value)
+        assert older["after"] is None or "sku" not in older["after"]
+    with pytest.raises(AvroDecodeError):
+        compile_decoder(v1)(bytes(5) + bytes.fromhex(INSERT_PAYLOAD)[:7])
+    with pytest.raises(AvroDecodeError):
+        compile_decoder(v1)(bytes(5) + bytes.fromhex(INSERT_PAYLOAD) + b"\x00")

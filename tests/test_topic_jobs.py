@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
-from cdclake.operators.avro_decode import compile_reader, compile_resolver, decode_datum
+from avro_reference import compile_reader, compile_resolver, decode_datum
 from cdclake.plans import reports
 from cdclake.sources.catalog import parse_schema
 
