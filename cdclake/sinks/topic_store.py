@@ -26,7 +26,9 @@ def publish(df: DataFrame, root: str, records_per_file: int = 0) -> None:
     """Append records to the store, laid out by topic and sorted by position
     inside each file.  ``records_per_file`` caps file size so a stream over the
     store can take small micro-batches."""
-    out = df.select(*RECORD_COLUMNS).repartition("topic", "partition") \
+    # Range partitioning on the full position keeps each file sorted and
+    # contiguous in offsets while splitting a very busy partition over many tasks.
+    out = df.select(*RECORD_COLUMNS).repartitionByRange("topic", "partition", "offset") \
         .sortWithinPartitions("topic", "partition", "offset")
     writer = out.write.mode("append").partitionBy("topic")
     if records_per_file:
