@@ -72,14 +72,19 @@ def append_batch(batch: DataFrame, table: str, writer: str, batch_id: int, fmt:
     batch.write.mode("overwrite").parquet(f"{table}/{writer}-{batch_id:012d}")
 
 
-def read_lake(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    """All rows of a lake table under its current schema."""
+def read_lake(spark: SparkSession, table: str, fmt: str = "parquet",
+              exclude: tuple[str, int] | None = None) -> DataFrame:
+    """All rows of a lake table under its current schema; ``exclude`` leaves out
+    the folder of one (writer, batch id), as a replayed batch must not see itself."""
     if fmt == "delta":
         return spark.read.format("delta").load(table)
     schema = table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no lake table at {table}")
     batches = fs.glob(spark, f"{table}/*-*")
+    if exclude is not None:
+        skip = f"/{exclude[0]}-{exclude[1]:012d}"
+        batches = [b for b in batches if not b.rstrip("/").endswith(skip)]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*batches)

@@ -5,7 +5,8 @@
 * ``start_hourly_counts``: per-topic hourly record counts kept in Spark's state
   store (no watermark, so no record is dropped for lateness), merged into a
   result table after every micro-batch.
-* ``start_dedupe``: drops re-sent copies with state bounded by a watermark.
+* ``start_dedupe``: drops re-sent copies, consulting only a bounded window of
+  already stored rows (an insert-only merge).
 * ``start_band_counts``: running counts per price band.
 * ``start_window_counts``: event-time windows closed by a watermark.
 * ``start_topic_scan`` and ``start_topic_log``: tagged multi-topic reads and
@@ -25,7 +26,7 @@ from cdclake.operators.avro_decode import decode_frames
 from cdclake.operators.envelopes import decode_heads, decode_latest, decodable, entity_events, last_events
 from cdclake.functions.scalar import text_to_decimal
 from cdclake.sinks import fs
-from cdclake.sinks.lake import append_batch, writer_id
+from cdclake.sinks.lake import append_batch, read_lake, writer_id
 from cdclake.sinks.tables import read_current, replace_table, versions
 from cdclake.session import materialize
 from cdclake.sources.catalog import SchemaCatalog
@@ -133,16 +134,45 @@ def start_window_counts(records: DataFrame, catalog: SchemaCatalog, table_path:
 
 # ---------------------------------------------------------------- record streams
 
-def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within: str = "1 hour",
+def dedupe_batch(batch: DataFrame, table_path: str, writer: str, batch_id: int, within_seconds: int) -> None:
+    """Append the first copy (lowest position) of each group of equal topic, key
+    and value bytes in ``batch``, unless the table stored a copy of the group
+    at most ``within_seconds`` before it.
+
+    This is an insert-only merge: the output table is the dedupe state, and
+    only its last ``within_seconds`` of event time are consulted.
+    """
+    spark = batch.sparkSession
+    group = ["topic", "key", "value"]
+    first = batch.groupBy(*group).agg(F.min(F.struct("partition", "offset", "timestamp")).alias("f")) \
+        .select("key", "value", "topic", "f.partition", "f.offset", "f.timestamp")
+    if fs.exists(spark, f"{table_path}/_schema.json"):
+        earliest = batch.agg(F.min("timestamp")).first()[0]
+        if earliest is not None:
+            window = F.expr(f"INTERVAL {within_seconds} SECONDS")
+            seen = read_lake(spark, table_path, exclude=(writer, batch_id)) \
+                .filter(F.col("timestamp") >= F.lit(earliest) - window) \
+                .select(*[F.col(c).alias(f"__s_{c}") for c in [*group, "timestamp"]])
+            cond = F.col("topic").eqNullSafe(F.col("__s_topic")) & F.col("key").eqNullSafe(F.col("__s_key")) \
+                & F.col("value").eqNullSafe(F.col("__s_value")) \
+                & (F.col("__s_timestamp") >= F.col("timestamp") - window)
+            first = first.join(seen, cond, "left_anti")
+    append_batch(first, table_path, writer, batch_id)
+
+
+def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within_seconds: int = 3600,
                  available_now: bool = True) -> StreamingQuery:
-    """Keep the first copy of records equal in topic, key and value; state for a
-    group is dropped once the watermark is ``within`` past its first copy."""
-    deduped = records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["topic", "key", "value"])
+    """Keep the first copy of records equal in topic, key and value, when copies
+    arrive within ``within_seconds`` of the first; older stored rows are never read."""
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table_path, writer, batch_id)
-    return _start(deduped, "dedupe", checkpoint, write, available_now=available_now)
+        batch.persist()
+        try:
+            dedupe_batch(batch, table_path, writer, batch_id, within_seconds)
+        finally:
+            batch.unpersist()
+    return _start(records, "dedupe", checkpoint, write, available_now=available_now)
 
 
 def start_topic_scan(records: DataFrame, table_path: str, checkpoint: str,

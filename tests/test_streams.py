@@ -97,3 +97,29 @@ def test_export_copies_rows(spark, sf0001):
 @pytest.mark.parametrize("job", ["stream_hourly_counts", "multi_topic_scan"])
 def test_stream_jobs_run_on_odd_tables(spark, odd, job):
     assert getattr(streams, job)(spark, odd).count() > 0
+
+
+def test_dedupe_across_micro_batches_respects_the_window(spark, tmp_path):
+    import datetime as dt
+
+    from cdclake.sinks import topic_store
+    from cdclake.sinks.lake import read_lake
+    from cdclake.streaming import ingest, stateful
+    from cdclake.streaming.sources import store_stream
+
+    t0 = dt.datetime(2026, 3, 5, 12, 0, 0)
+    schema = topic_store.record_schema()
+    # Made-up records: k1 re-sent 10 minutes later, k2 re-sent 3 hours later, k3 once, a repeated tombstone.
+    first = [(b"k1", b"v1", "t", 0, 0, t0), (b"k2", b"v2", "t", 0, 1, t0), (b"k3", b"v3", "t", 1, 0, t0),
+             (b"k4", None, "t", 1, 1, t0)]
+    later = [(b"k1", b"v1", "t", 0, 2, t0 + dt.timedelta(minutes=10)),
+             (b"k4", None, "t", 1, 2, t0 + dt.timedelta(minutes=20)),
+             (b"k2", b"v2", "t", 0, 3, t0 + dt.timedelta(hours=3))]
+    store = str(tmp_path / "store")
+    topic_store.publish(spark.createDataFrame(first, schema), store)
+    topic_store.publish(spark.createDataFrame(later, schema), store)
+    q = stateful.start_dedupe(store_stream(spark, store, max_files_per_trigger=1), str(tmp_path / "out"),
+                              str(tmp_path / "ckpt"))
+    ingest.await_all([q])
+    kept = sorted((r.partition, r.offset) for r in read_lake(spark, str(tmp_path / "out")).collect())
+    assert kept == [(0, 0), (0, 1), (0, 3), (1, 0), (1, 1)]
