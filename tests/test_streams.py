@@ -123,3 +123,27 @@ def test_dedupe_across_micro_batches_respects_the_window(spark, tmp_path):
     ingest.await_all([q])
     kept = sorted((r.partition, r.offset) for r in read_lake(spark, str(tmp_path / "out")).collect())
     assert kept == [(0, 0), (0, 1), (0, 3), (1, 0), (1, 1)]
+
+
+def test_one_failing_stream_stops_the_others(spark, sf0001, tmp_path):
+    from cdclake.plans.reports import catalog
+    from cdclake.plans.streams import stage_store
+    from cdclake.streaming import ingest
+    from cdclake.streaming.sources import store_stream
+
+    store = stage_store(spark, sf0001, str(tmp_path / "store"), records_per_file=50)
+    cat = catalog(spark, sf0001)
+
+    def fail(batch_id):
+        raise RuntimeError("made-up sink failure for the test")
+
+    queries = []
+    for name, table in ingest.INGEST_TABLES.items():
+        hook = fail if name == "users" else None
+        queries.append(ingest.start_ingest(
+            store_stream(spark, store, [table.topic], max_files_per_trigger=1), cat, table,
+            str(tmp_path / "lake" / name), str(tmp_path / "quarantine" / name), str(tmp_path / "ckpt" / name),
+            available_now=False, on_written=hook))
+    with pytest.raises(Exception, match="made-up sink failure"):
+        ingest.await_all(queries)
+    assert not any(q.isActive for q in queries)
