@@ -50,7 +50,7 @@ def email_domain_counts(spark, tables_dir):
 
 
 def currency_code_audit(spark, tables_dir):
-    """Stored currency values with the USD flag's verdict and a shape check."""
+    """Stored currency values with the strict USD flag, a shape check and a canonical form."""
     return profiles.currency_code_audit(read_table(spark, tables_dir, "db_transactions"))
 
 

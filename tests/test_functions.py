@@ -1,5 +1,7 @@
 """Column functions on hand-made edge cases, including odd values."""
 
+# Every value below is made up for the tests.
+
 from __future__ import annotations
 
 from decimal import Decimal
