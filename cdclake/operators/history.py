@@ -92,18 +92,29 @@ def email_changes(events: DataFrame) -> DataFrame:
                           F.timestamp_millis("ts_ms").alias("changed_at"))
 
 
-def reconcile(table: DataFrame, snapshot_events: DataFrame) -> DataFrame:
-    """Ids whose snapshot image and stored row disagree, or exist on one side only."""
+def reconcile(table: DataFrame, snapshot_events: DataFrame, columns: dict[str, tuple[str, Column]] | None = None
+              ) -> DataFrame:
+    """Ids whose snapshot image and stored row disagree, or exist on one side only.
+
+    ``columns`` maps a stored column to (SQL type to compare as, expression over
+    the snapshot's ``a`` image); by default the products columns.
+    """
+    columns = columns or {
+        "name": ("string", F.col("a.name")),
+        "price": ("decimal(10,2)", text_to_decimal(F.col("a.price"), 10, 2)),
+        "category": ("string", F.col("a.category")),
+    }
     snap = snapshot_events.filter(F.col("op") == "r").withColumn("id", F.col("after.id"))
     latest = snap.groupBy("id").agg(F.max_by(F.col("after"), F.struct("lsn", "offset", "partition")).alias("a")) \
         .select(F.col("id").cast("bigint").alias("id"), F.lit(True).alias("__topic"),
-                F.col("a.name").alias("t_name"), text_to_decimal(F.col("a.price"), 10, 2).alias("t_price"),
-                F.col("a.category").alias("t_category"))
+                *[expr.cast(kind).alias(f"t_{c}") for c, (kind, expr) in columns.items()])
     stored = table.select(F.col("id").cast("bigint").alias("id"), F.lit(True).alias("__table"),
-                          "name", F.col("price").cast("decimal(10,2)").alias("price"), "category")
+                          *[F.col(c).cast(kind).alias(c) for c, (kind, _) in columns.items()])
     j = stored.join(latest, "id", "full_outer")
-    same = F.col("name").eqNullSafe(F.col("t_name")) & F.col("price").eqNullSafe(F.col("t_price")) \
-        & F.col("category").eqNullSafe(F.col("t_category"))
+    same = None
+    for c in columns:
+        eq = F.col(c).eqNullSafe(F.col(f"t_{c}"))
+        same = eq if same is None else same & eq
     status = F.when(F.col("__topic").isNull(), F.lit("missing_in_topic")) \
         .when(F.col("__table").isNull(), F.lit("missing_in_table")) \
         .when(~same, F.lit("different"))

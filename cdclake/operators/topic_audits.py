@@ -149,6 +149,12 @@ def capture_lags(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     return _lagged(records, catalog).filter(F.col("lag_ms").isNotNull()).select("topic", "lag_ms")
 
 
+def capture_lags_by_position(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
+    """(topic, partition, hour_start, lag_ms) for every decodable change record with a capture time."""
+    return _lagged(records, catalog).filter(F.col("lag_ms").isNotNull()).select(
+        "topic", "partition", utc_hour(F.timestamp_millis("ts_ms")).alias("hour_start"), "lag_ms")
+
+
 def hot_keys(records: DataFrame, catalog: SchemaCatalog, k: int = 10, spread: int = 64) -> DataFrame:
     """The ``k`` ids with most records per topic (ties to the smaller id).
 

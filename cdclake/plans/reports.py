@@ -263,6 +263,30 @@ def heartbeat_gaps(spark, tables_dir, max_gap_ms=3_600_000):
 
 # ---------------------------------------------------------------- decoding
 
+def partition_lag_by_hour(spark, tables_dir):
+    """Delivery delay per topic partition and capture hour (records, approximate
+    median and 99th percentile), to tell a slow partition from a slow topic."""
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    lags = topic_audits.capture_lags_by_position(records, catalog(spark, tables_dir))
+    return sketches.approx_quantiles(lags, ["topic", "partition", "hour_start"], "lag_ms",
+                                     {"p50_ms": 0.5, "p99_ms": 0.99})
+
+
+def _history(spark, tables_dir, table):
+    records = topic_records(spark, tables_dir, [table.topic])
+    return ingest.history_rows(ingest.enriched_records(records, catalog(spark, tables_dir), table))
+
+
+def transactions_history(spark, tables_dir):
+    """The transactions topic decoded and enriched in one batch (amount band, USD flag, lineage)."""
+    return _history(spark, tables_dir, ingest.TRANSACTIONS)
+
+
+def users_history(spark, tables_dir):
+    """The users topic decoded and enriched in one batch (email domain, name length, lineage)."""
+    return _history(spark, tables_dir, ingest.USERS)
+
+
 def products_history(spark, tables_dir):
     """The products topic decoded and enriched in one batch: the history rows
     (typed columns, lineage, price band) that the streaming ingest appends."""
@@ -353,6 +377,22 @@ def user_email_history(spark, tables_dir):
     return history.email_changes(_events(spark, tables_dir, USERS_TOPIC))
 
 
+def reconcile_users_with_topic(spark, tables_dir):
+    """Users whose initial snapshot record and stored row disagree."""
+    return history.reconcile(read_table(spark, tables_dir, "db_users"),
+                             _events(spark, tables_dir, USERS_TOPIC, distinct=False),
+                             {"name": ("string", F.col("a.name")), "email": ("string", F.col("a.email"))})
+
+
+def reconcile_transactions_with_topic(spark, tables_dir):
+    """Transactions whose initial snapshot record and stored row disagree."""
+    return history.reconcile(read_table(spark, tables_dir, "db_transactions"),
+                             _events(spark, tables_dir, TRANSACTIONS_TOPIC, distinct=False),
+                             {"user_id": ("bigint", F.col("a.user_id")),
+                              "amount": ("decimal(10,2)", text_to_decimal(F.col("a.amount"), 10, 2)),
+                              "currency": ("string", F.col("a.currency"))})
+
+
 def reconcile_products_with_topic(spark, tables_dir):
     """Products whose initial snapshot record and stored row disagree."""
     return history.reconcile(read_table(spark, tables_dir, "db_products"),

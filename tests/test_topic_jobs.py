@@ -280,3 +280,19 @@ def test_flatten_envelope_rows(spark, sf001, archive):
     df = reports.flatten_envelope(spark, sf001)
     assert df.columns[:7] == ["message_key", "before", "after", "source", "op", "ts_ms", "transaction"]
     assert {(r.partition, r.offset) for r in df.collect()} == want
+
+
+def test_reconcile_products_with_topic(spark, sf001, archive):
+    snapshot = {}
+    for rid, evs in _events(archive, PRODUCTS).items():
+        snaps = [d for _, d in evs if d["op"] == "r"]
+        if snaps:
+            a = snaps[-1]["after"]
+            snapshot[rid] = (a["name"], money(a["price"]), a["category"])
+    stored = {r["id"]: (r["name"], r["price"], r["category"])
+              for r in pq.read_table(f"{sf001}/db_products.parquet").to_pylist()}
+    want = {rid: "missing_in_topic" for rid in stored.keys() - snapshot.keys()}
+    want.update({rid: "missing_in_table" for rid in snapshot.keys() - stored.keys()})
+    want.update({rid: "different" for rid in stored.keys() & snapshot.keys() if stored[rid] != snapshot[rid]})
+    got = {r.id: r.status for r in reports.reconcile_products_with_topic(spark, sf001).collect()}
+    assert got == want
