@@ -39,7 +39,7 @@ def _json_ready(value):
 def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value",
                   topic_col: str = "topic", suffix: str = "-value",
                   reader: str | dict | None = None, as_json: bool = False,
-                  data_col: str = "data") -> DataFrame:
+                  data_col: str = "data", keep_column: bool | None = None) -> DataFrame:
     """Decode the framed Avro in ``column`` of every row.
 
     Adds ``schema_id`` (int, from the frame), ``reason`` (one of ``REASONS`` or
@@ -48,7 +48,13 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
     ``as_json`` a ``payload`` column holds the value as JSON text under its writer
     schema.  A NULL value (tombstone) gives NULL everywhere.  Runs unchanged on
     streaming DataFrames.
+
+    Decoding ``value`` adds a ``tombstone`` flag and, unless ``keep_column``,
+    leaves the value bytes out of the result so they do not travel back from
+    Python; other decoded columns are kept by default.
     """
+    if keep_column is None:
+        keep_column = column != "value"
     registered = catalog.registered()
     if isinstance(reader, (dict, list)):
         reader = json.dumps(reader)
@@ -60,7 +66,10 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
         extra.append(T.StructField(data_col, spark_type(reader_tree), True))
     if as_json:
         extra.append(T.StructField("payload", T.StringType(), True))
-    out_schema = T.StructType(list(df.schema.fields) + extra)
+    if column == "value":
+        extra.insert(0, T.StructField("tombstone", T.BooleanType(), False))
+    kept_fields = [f for f in df.schema.fields if keep_column or f.name != column]
+    out_schema = T.StructType(kept_fields + extra)
     arrow_types = [to_arrow_type(f.dataType) for f in extra]
     names = [f.name for f in extra]
     value_idx = df.columns.index(column)
@@ -118,12 +127,14 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
                 except AvroDecodeError as exc:
                     datas[i] = payloads[i] = None
                     reasons[i], errors[i] = "bad_payload", f"payload does not match schema {sid}: {exc}"
-            cols = [sids, reasons, errors]
+            cols = [[v is None for v in values]] if column == "value" else []
+            cols += [sids, reasons, errors]
             if reader_tree is not None:
                 cols.append(datas)
             if as_json:
                 cols.append(payloads)
-            arrays = list(batch.columns) + [pa.array(c, type=t) for c, t in zip(cols, arrow_types)]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(batch.schema.names) + names)
+            keep = [i for i in range(batch.num_columns) if keep_column or i != value_idx]
+            arrays = [batch.column(i) for i in keep] + [pa.array(c, type=t) for c, t in zip(cols, arrow_types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=[batch.schema.names[i] for i in keep] + names)
 
     return df.mapInArrow(run, out_schema)

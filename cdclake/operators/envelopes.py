@@ -67,7 +67,7 @@ def skip_tombstones(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decodable(df: DataFrame) -> DataFrame:
     """Rows whose value decoded (tombstones and undecodable values removed)."""
-    return df.filter(F.col("value").isNotNull() & F.col("reason").isNull())
+    return df.filter(~F.col("tombstone") & F.col("reason").isNull())
 
 
 def flatten(decoded: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def flatten(decoded: DataFrame) -> DataFrame:
 
     Undecodable records are dropped; tombstones keep a row of NULL envelope fields.
     """
-    kept = decoded.filter(F.col("value").isNull() | F.col("reason").isNull())
+    kept = decoded.filter(F.col("tombstone") | F.col("reason").isNull())
     return kept.select(
         F.col("key").alias("message_key"),
         *[F.col("data").getField(f).alias(f) for f in ENVELOPE_FIELDS],

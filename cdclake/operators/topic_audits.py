@@ -112,7 +112,7 @@ def schema_version_usage(records: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def _kind(decoded: DataFrame) -> Column:
-    return F.when(F.col("value").isNull(), F.lit("tombstone")) \
+    return F.when(F.col("tombstone"), F.lit("tombstone")) \
         .when(F.col("reason").isNull(), F.col("data.op")).otherwise(F.lit("undecodable"))
 
 

@@ -303,7 +303,7 @@ def topic_decode_latest(spark, tables_dir, topic=HEARTBEAT_TOPIC):
         F.lit("record at partition "), F.col("partition").cast("string"), F.lit(" offset "),
         F.col("offset").cast("string"), F.lit(" does not decode: "), F.col("error")))
     # A filter is never pruned, so every record is checked before any row is returned.
-    checked = decoded.filter(F.when(F.col("value").isNotNull() & F.col("reason").isNotNull(), failure)
+    checked = decoded.filter(F.when(~F.col("tombstone") & F.col("reason").isNotNull(), failure)
                              .otherwise(F.lit(True)))
     return checked.select(F.col("key").alias("message_key"), "data", "topic", "partition", "offset", "timestamp")
 
@@ -324,7 +324,7 @@ def topic_decode_tolerant(spark, tables_dir):
 def quarantine_corrupt_records(spark, tables_dir):
     """Change records whose values do not decode, with the reason, written to a quarantine."""
     records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value"]).filter(F.col("value").isNotNull())
-    decoded = decode_frames(records, catalog(spark, tables_dir))
+    decoded = decode_frames(records, catalog(spark, tables_dir), keep_column=True)
     bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
     return write_table(spark, bad, f"{run_dir(spark, 'quarantine_corrupt_records')}/quarantine")
 

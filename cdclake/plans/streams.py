@@ -126,7 +126,7 @@ def lake_append_evolving(spark, tables_dir):
     root = run_dir(spark, "lake_append_evolving")
     records = topic_store.read(spark, stage_store(spark, tables_dir, f"{root}/store", [PRODUCTS_TOPIC]),
                                [PRODUCTS_TOPIC])
-    decoded = decode_latest(records, cat, PRODUCTS_TOPIC).filter(F.col("value").isNull() | F.col("reason").isNull())
+    decoded = decode_latest(records, cat, PRODUCTS_TOPIC).filter(F.col("tombstone") | F.col("reason").isNull())
     full = decoded.select(
         F.col("partition").cast("int").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         long_to_int(F.col("data.after.id")).alias("product_id"),

@@ -48,7 +48,7 @@ def enriched_records(records: DataFrame, catalog: SchemaCatalog, table: IngestTa
     """History rows of ``table`` with the decode status: ``__ok`` (decoded or
     tombstone) and the quarantine fields prefixed ``__q_``."""
     decoded = decode_latest(records.filter(F.col("topic") == table.topic), catalog, table.topic)
-    ok = (F.col("value").isNull() | F.col("reason").isNull()).alias("__ok")
+    ok = (F.col("tombstone") | F.col("reason").isNull()).alias("__ok")
     return decoded.select(*table.columns(), ok, *[F.col(c).alias(f"__q_{c}") for c in QUARANTINE_COLUMNS])
 
 

@@ -194,9 +194,9 @@ def start_topic_log(records: DataFrame, catalog: SchemaCatalog, log_path: str, t
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            entries = batch.filter(F.col("value").isNotNull()).select(
+            entries = batch.filter(~F.col("tombstone")).select(
                 "topic", "partition", "offset", "payload", "error")
-            tombs = batch.filter(F.col("value").isNull()).select("topic", "partition", "offset", "key")
+            tombs = batch.filter(F.col("tombstone")).select("topic", "partition", "offset", "key")
             append_batch(entries, log_path, writer, batch_id)
             append_batch(tombs, tombstone_path, writer, batch_id)
         finally:
