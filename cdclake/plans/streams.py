@@ -77,9 +77,10 @@ def run_three_tables(spark, tables_dir, root: str) -> dict[str, str]:
 def run_three_table_streams(spark, tables_dir):
     """The three ingest streams run together; rows held by each output table at the end."""
     paths = run_three_tables(spark, tables_dir, run_dir(spark, "run_three_table_streams"))
-    parts = [read_lake(spark, p).select(F.lit(n).alias("sink")) for n, p in paths.items()]
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allrows.groupBy("sink").agg(F.count(F.lit(1)).alias("rows"))
+    # A global count gives one row per table, also for an empty table.
+    parts = [read_lake(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("sink"), "rows")
+             for n, p in paths.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 class InjectedStop(RuntimeError):

@@ -16,5 +16,6 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str)
     for name, df in tables.items():
         target = f"{dest.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(target)
-        parts.append(spark.read.parquet(target).select(F.lit(name).alias("table_name")))
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+        copied = spark.read.schema(df.schema).parquet(target)
+        parts.append(copied.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    return reduce(DataFrame.unionByName, parts)

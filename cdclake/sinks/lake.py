@@ -51,6 +51,13 @@ def merged_schema(current: T.StructType | None, incoming: T.StructType) -> T.Str
     return T.StructType(list(current.fields) + added)
 
 
+def ensure_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Create an empty lake table with ``schema`` unless the table exists, so a
+    query that never receives a record still leaves a readable (empty) table."""
+    if table_schema(spark, table) is None:
+        fs.write_text(spark, f"{table}/{SCHEMA_FILE}", schema.json())
+
+
 def writer_id(checkpoint_location: str) -> str:
     """A stable identity for the query that owns a checkpoint."""
     return hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:12]

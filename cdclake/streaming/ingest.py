@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.enrich import product_columns, transaction_columns, user_columns
 from cdclake.operators.envelopes import decode_latest
-from cdclake.sinks.lake import append_batch, writer_id
+from cdclake.sinks.lake import append_batch, ensure_table, writer_id
 from cdclake.sources.catalog import SchemaCatalog
 from cdclake.sources.tables import PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, USERS_TOPIC
 
@@ -85,6 +85,9 @@ def start_ingest(records: DataFrame, catalog: SchemaCatalog, table: IngestTable,
                  fmt: str = "parquet") -> StreamingQuery:
     """Start the ingest query of one table over a stream of topic records."""
     enriched = enriched_records(records, catalog, table)
+    spark = records.sparkSession
+    ensure_table(spark, table_path, history_rows(enriched).schema)
+    ensure_table(spark, quarantine_path, quarantined(enriched).schema)
     writer = writer_id(checkpoint)
     stream = enriched.writeStream.queryName(f"ingest_{table.name}_{writer}") \
         .option("checkpointLocation", checkpoint) \

@@ -20,19 +20,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.operators.envelopes import decode_heads, decode_latest, decodable, entity_events, last_events
 from cdclake.functions.scalar import text_to_decimal
 from cdclake.sinks import fs
-from cdclake.sinks.lake import append_batch, read_lake, writer_id
+from cdclake.sinks.lake import append_batch, ensure_table, read_lake, writer_id
 from cdclake.sinks.tables import read_current, replace_table, versions
 from cdclake.session import materialize
 from cdclake.sources.catalog import SchemaCatalog
 
 log = logging.getLogger(__name__)
 
+RECORD_ORDER = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
 # Hash buckets of the current-state table; a micro-batch rewrites only the
 # buckets its ids fall in.
 STATE_BUCKETS = 64
@@ -67,8 +70,17 @@ def merge_into_state(spark: SparkSession, events: DataFrame, state_path: str, bu
         .parquet(state_path)
 
 
+STATE_COLUMNS = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("price", T.DecimalType(10, 2)), T.StructField("category", T.StringType()),
+    T.StructField("sku", T.StringType()), T.StructField("last_op", T.StringType()),
+    T.StructField("last_ts_ms", T.LongType())])
+
+
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current rows: ids whose last event is not a delete."""
+    """Current rows: ids whose last event is not a delete (empty before any event)."""
+    if not fs.glob(spark, f"{state_path}/bucket=*"):
+        return spark.createDataFrame([], STATE_COLUMNS)
     state = spark.read.parquet(state_path)
     return state.filter(F.col("op") != "d").select(
         F.col("id").cast("bigint").alias("id"), F.col("after.name").alias("name"),
@@ -87,6 +99,11 @@ def start_current_state(records: DataFrame, catalog: SchemaCatalog, topic: str,
 
 # ---------------------------------------------------------------- counts
 
+def _ensure_result(spark: SparkSession, result_path: str, schema: T.StructType) -> None:
+    if not versions(spark, result_path):
+        replace_table(spark, spark.createDataFrame([], schema), result_path)
+
+
 def _merge_counts(batch: DataFrame, result_path: str, keys: list[str]) -> None:
     spark = batch.sparkSession
     if versions(spark, result_path):
@@ -99,6 +116,7 @@ def start_hourly_counts(records: DataFrame, result_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     counts = records.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records")).select("topic", F.col("w.start").alias("window_start"), "records")
+    _ensure_result(records.sparkSession, result_path, counts.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _merge_counts(batch, result_path, ["topic", "window_start"])
@@ -108,6 +126,7 @@ def start_hourly_counts(records: DataFrame, result_path: str, checkpoint: str,
 def start_band_counts(rows: DataFrame, result_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     counts = rows.groupBy("price_category").agg(F.count(F.lit(1)).alias("rows"))
+    _ensure_result(rows.sparkSession, result_path, counts.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _merge_counts(batch, result_path, ["price_category"])
@@ -125,6 +144,7 @@ def start_window_counts(records: DataFrame, catalog: SchemaCatalog, table_path:
     counts = events.withWatermark("event_time", watermark).groupBy("topic", F.window("event_time", window).alias("w")) \
         .agg(F.count(F.lit(1)).alias("events")) \
         .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
+    ensure_table(records.sparkSession, table_path, counts.schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -164,6 +184,7 @@ def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within_se
                  available_now: bool = True) -> StreamingQuery:
     """Keep the first copy of records equal in topic, key and value, when copies
     arrive within ``within_seconds`` of the first; older stored rows are never read."""
+    ensure_table(records.sparkSession, table_path, records.select(*RECORD_ORDER).schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -177,6 +198,7 @@ def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within_se
 
 def start_topic_scan(records: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
+    ensure_table(records.sparkSession, table_path, records.schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -189,6 +211,9 @@ def start_topic_log(records: DataFrame, catalog: SchemaCatalog, log_path: str, t
     """Decode every non-tombstone record with its own writer schema into a log
     of JSON payloads or errors; tombstones go to their own log with their key."""
     decoded = decode_frames(records, catalog, as_json=True)
+    spark = records.sparkSession
+    ensure_table(spark, log_path, decoded.select("topic", "partition", "offset", "payload", "error").schema)
+    ensure_table(spark, tombstone_path, decoded.select("topic", "partition", "offset", "key").schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:

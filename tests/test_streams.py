@@ -147,3 +147,15 @@ def test_one_failing_stream_stops_the_others(spark, sf0001, tmp_path):
     with pytest.raises(Exception, match="made-up sink failure"):
         ingest.await_all(queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_streams_over_an_empty_topic_leave_empty_tables(spark, sf0001, tmp_path):
+    tables = tmp_path / "tables"
+    for t in ("subject_schemas", "db_products", "db_users", "db_transactions", "product_dumps"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(str(tables / f"{t}.parquet"))
+    spark.read.parquet(f"{sf0001}/topic_records.parquet").filter(F.col("topic") == "__heartbeat.pg_server") \
+        .write.parquet(str(tables / "topic_records.parquet"))
+    assert streams.stream_products_to_lake(spark, str(tables)).count() == 0
+    assert streams.stream_current_state(spark, str(tables)).count() == 0
+    counts = {r.sink: r.rows for r in streams.run_three_table_streams(spark, str(tables)).collect()}
+    assert counts == {"products": 0, "transactions": 0, "users": 0}
