@@ -1,6 +1,7 @@
 """Run one job from the command line and print (or write) its result.
 
     python -m cdclake <job> <tables_dir> [--master local[*]] [--work <shared folder>] [--out <parquet path>]
+    python -m cdclake list
 
 ``--work`` sets ``spark.checkpoint.dir`` when the cluster configuration does not.
 """
@@ -16,21 +17,29 @@ MODULES = (reports, publishing, loads, streams)
 
 def find_job(name: str):
     for module in MODULES:
-        job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
-            return job
+        if name in module.__all__:
+            return getattr(module, name)
     raise SystemExit(f"unknown job {name!r}")
 
 
+def job_names() -> list[str]:
+    return sorted(name for module in MODULES for name in module.__all__)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="cdclake", description=__doc__.splitlines()[0])
-    parser.add_argument("job")
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", help="a job name, or 'list'")
+    parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--master", default=None)
     parser.add_argument("--work", default=None, help="shared folder for checkpoints and outputs")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
+    if args.job == "list":
+        print("\n".join(job_names()))
+        return
+    if not args.tables_dir:
+        parser.error("tables_dir is required")
 
     from pyspark.sql import SparkSession
 

@@ -129,3 +129,10 @@ def sync_seed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_file_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same load run once per CSV file in file-name order."""
     return sync_file_by_file(spark, _seed_jobs(spark, tables_dir, "sync_file_sequence"))
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+__all__ = [
+    "sync_seed_tables",
+    "sync_file_sequence",
+]

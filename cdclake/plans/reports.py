@@ -398,3 +398,57 @@ def reconcile_products_with_topic(spark, tables_dir):
     return history.reconcile(read_table(spark, tables_dir, "db_products"),
                              _events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False))
 
+
+# The jobs of this module, each a function of (spark, tables_dir).
+__all__ = [
+    "price_band_distribution",
+    "amount_band_by_currency",
+    "email_domain_counts",
+    "currency_code_audit",
+    "near_duplicate_keys",
+    "orphan_transaction_check",
+    "table_row_counts",
+    "cdc_snapshot",
+    "cdc_changes",
+    "apply_product_changes",
+    "csv_scan",
+    "csv_infer_schema",
+    "coerce_csv_rows",
+    "key_constraint_check",
+    "new_rows_by_key",
+    "assign_serial_ids",
+    "partition_offset_audit",
+    "timestamp_regressions",
+    "dedupe_redelivered_records",
+    "replay_from_time",
+    "compact_topic_archive",
+    "tombstone_report",
+    "delete_without_tombstone_check",
+    "schema_version_usage",
+    "change_counts_by_op",
+    "hourly_change_counts",
+    "late_record_report",
+    "capture_lag_stats",
+    "approx_capture_lag_quantiles",
+    "approx_distinct_keys_per_topic",
+    "approx_heavy_keys",
+    "hot_key_report",
+    "heartbeat_gaps",
+    "partition_lag_by_hour",
+    "transactions_history",
+    "users_history",
+    "products_history",
+    "topic_decode_latest",
+    "flatten_envelope",
+    "topic_decode_tolerant",
+    "quarantine_corrupt_records",
+    "materialize_current_products",
+    "materialize_current_users",
+    "materialize_current_transactions",
+    "upsert_changes_into_products",
+    "product_price_history",
+    "user_email_history",
+    "reconcile_users_with_topic",
+    "reconcile_transactions_with_topic",
+    "reconcile_products_with_topic",
+]

@@ -215,3 +215,22 @@ def log_change_topics(spark, tables_dir, topics=CHANGE_TOPICS, start="earliest")
                                  f"{root}/log", f"{root}/tombstones", f"{root}/checkpoint")
     ingest.await_all([q])
     return read_lake(spark, f"{root}/log")
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+__all__ = [
+    "stream_products_to_lake",
+    "stream_transactions_to_lake",
+    "stream_users_to_lake",
+    "run_three_table_streams",
+    "resume_stream_after_crash",
+    "export_lake_tables",
+    "lake_append_evolving",
+    "stream_current_state",
+    "stream_hourly_counts",
+    "stream_dedupe",
+    "stream_price_band_counts",
+    "stream_watermarked_window_counts",
+    "multi_topic_scan",
+    "log_change_topics",
+]
