@@ -170,3 +170,31 @@ def test_route_names_topics_and_filters_tables(spark):
     assert sorted((r.id, r.topic) for r in routed.collect()) == [(1, "pg_server.public.products"),
                                                                  (3, "pg_server.sales.products")]
     assert capture.topic_name("pg_server", "public", "users") == "pg_server.public.users"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.integers(1, 40), st.tuples(st.sampled_from(["a", "b", " b", "B"]),
+                                                     st.one_of(st.none(), st.decimals("-20", "2000", places=2)),
+                                                     st.one_of(st.none(), st.sampled_from(["x", "y"])))),
+       st.dictionaries(st.integers(1, 40), st.tuples(st.sampled_from(["a", "b", " b", "B"]),
+                                                     st.one_of(st.none(), st.decimals("-20", "2000", places=2)),
+                                                     st.one_of(st.none(), st.sampled_from(["x", "y"])))))
+def test_applying_the_diff_gives_the_new_table(spark, old_rows, new_rows):
+    ddl = "id bigint, name string, price decimal(10,2), category string"
+    old = spark.createDataFrame([(k, *v) for k, v in old_rows.items()], ddl)
+    new = spark.createDataFrame([(k, *v) for k, v in new_rows.items()], ddl)
+    changes = capture.changes_between(old, new, capture.PRODUCTS)
+    applied = capture.apply_changes(old, changes, capture.PRODUCTS)
+    assert sorted(map(tuple, applied.collect()), key=repr) == sorted(((k, *v) for k, v in new_rows.items()), key=repr)
+    ops = {}
+    for r in changes.collect():
+        ops.setdefault(r.id, []).append(r.op)
+    for k in set(old_rows) | set(new_rows):
+        if k not in old_rows:
+            assert ops[k] == ["c"]
+        elif k not in new_rows:
+            assert sorted(ops[k], key=str) == sorted(["d", None], key=str)
+        elif old_rows[k] == new_rows[k]:
+            assert k not in ops
+        else:
+            assert ops[k] == ["u"]

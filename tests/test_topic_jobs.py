@@ -296,3 +296,18 @@ def test_reconcile_products_with_topic(spark, sf001, archive):
     want.update({rid: "different" for rid in stored.keys() & snapshot.keys() if stored[rid] != snapshot[rid]})
     got = {r.id: r.status for r in reports.reconcile_products_with_topic(spark, sf001).collect()}
     assert got == want
+
+
+def test_utc_buckets_do_not_depend_on_the_session_zone(spark, sf001):
+    def snapshot():
+        hours = sorted((r.topic, r.hour_start, r.events) for r in reports.hourly_change_counts(spark, sf001).collect())
+        days = sorted((r.topic, r.day, r.kind, r.records) for r in reports.change_counts_by_op(spark, sf001).collect())
+        return hours, days, reports.replay_from_time(spark, sf001).count()
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted[1:] == utc[1:]
+    assert [(t, n) for t, _, n in shifted[0]] == [(t, n) for t, _, n in utc[0]]
