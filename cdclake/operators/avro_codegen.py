@@ -192,3 +192,144 @@ def compile_decoder(writer, reader=None):
         except (IndexError, struct.error, UnicodeDecodeError) as exc:
             raise AvroDecodeError(f"{type(exc).__name__}: {exc}") from None
     return safe
+
+
+# ---------------------------------------------------------------- column output
+
+def _layout(reader, slots: list):
+    """Assign a column slot to every leaf of the reader and a validity slot to
+    every record; returns the layout tree."""
+    kind = type_name(reader)
+    rec = _record_of(reader)
+    if rec is not None and kind in ("record", "union"):
+        valid = len(slots)
+        slots.append(("valid", None))
+        fields = [(f["name"], _layout(f["type"], slots), f) for f in rec["fields"]]
+        return {"kind": "record", "valid": valid, "fields": fields, "node": reader}
+    slot = len(slots)
+    slots.append(("leaf", reader))
+    return {"kind": "leaf", "slot": slot, "node": reader}
+
+
+def _all_slots(layout):
+    if layout["kind"] == "leaf":
+        return [layout["slot"]]
+    out = [layout["valid"]]
+    for _, child, _ in layout["fields"]:
+        out += _all_slots(child)
+    return out
+
+
+class _ColumnGen(_Gen):
+    def null_fill(self, indent, layout):
+        for slot in _all_slots(layout):
+            self.emit(indent, f"s{slot} = {'False' if slot == layout.get('valid') or self.is_valid(slot) else 'None'}")
+
+    def is_valid(self, slot):
+        return self.slot_kinds[slot] == "valid"
+
+    def default_fill(self, indent, layout, default):
+        if layout["kind"] == "leaf":
+            self.emit(indent, f"s{layout['slot']} = {self.const(default)}")
+        elif default is None:
+            self.null_fill(indent, layout)
+        else:
+            raise AvroDecodeError("record defaults other than null are not supported")
+
+    def into(self, indent, writer, layout):
+        """Code reading one ``writer`` datum into the slots of ``layout``."""
+        kind = type_name(writer)
+        if layout["kind"] == "leaf":
+            if kind == "union":
+                idx = self.var("i")
+                self.long(indent, idx)
+                for i, branch in enumerate(writer["branches"]):
+                    self.emit(indent, f"{'if' if i == 0 else 'elif'} {idx} == {i}:")
+                    self.into(indent + 1, branch, layout)
+                self.emit(indent, "else: _fail('union index out of range')")
+            elif kind == "record":
+                raise AvroDecodeError("writer has a record where the reader expects a value")
+            else:
+                self.read(indent, writer, True, f"s{layout['slot']}")
+            return
+        if kind == "null":
+            self.null_fill(indent, layout)
+            return
+        if kind == "union":
+            idx = self.var("i")
+            self.long(indent, idx)
+            for i, branch in enumerate(writer["branches"]):
+                self.emit(indent, f"{'if' if i == 0 else 'elif'} {idx} == {i}:")
+                self.into(indent + 1, branch, layout)
+            self.emit(indent, "else: _fail('union index out of range')")
+            return
+        if kind != "record":
+            raise AvroDecodeError("writer has a value where the reader expects a record")
+        wanted = {name: (child, f) for name, child, f in layout["fields"]}
+        for f in writer["fields"]:
+            if f["name"] in wanted:
+                self.into(indent, f["type"], wanted[f["name"]][0])
+            else:
+                self.read(indent, f["type"], None, "_")
+        present = {f["name"] for f in writer["fields"]}
+        for name, (child, f) in wanted.items():
+            if name not in present:
+                if "default" not in f:
+                    raise AvroDecodeError(f"reader field {name!r} has no writer field and no default")
+                self.default_fill(indent, child, f["default"])
+        self.emit(indent, f"s{layout['valid']} = True")
+
+
+class ColumnReader:
+    """Reads values of any writer schema into column lists shaped by one reader schema.
+
+    ``decoder(writer)`` gives ``decode_into(buf, cols)``, which appends one value
+    to the column lists (or raises ``AvroDecodeError`` having appended nothing);
+    ``null_row(cols)`` appends a NULL value; ``to_arrow(cols)`` builds the struct
+    array.  ``arrow_type_of`` maps a reader leaf schema to its Arrow type.
+    """
+
+    def __init__(self, reader, arrow_type_of):
+        self.slots: list = []
+        self.layout = _layout(reader, self.slots)
+        self.kinds = [k for k, _ in self.slots]
+        self.arrow_type_of = arrow_type_of
+        self._null = [False if k == "valid" else None for k in self.kinds]
+
+    def columns(self) -> list[list]:
+        return [[] for _ in self.slots]
+
+    def null_row(self, cols) -> None:
+        for col, value in zip(cols, self._null):
+            col.append(value)
+
+    def decoder(self, writer):
+        gen = _ColumnGen()
+        gen.slot_kinds = self.kinds
+        gen.into(1, writer, self.layout)
+        appends = [f"    cols[{i}].append(s{i})" for i in range(len(self.slots))]
+        source = ("def decode_into(buf, cols):\n    pos = 5\n    size = len(buf)\n" + "\n".join(gen.lines) +
+                  "\n    if pos != size: _fail(f'{size - pos} bytes left after the datum')\n" + "\n".join(appends) + "\n")
+        scope = {"_long_tail": _long_tail, "_fail": _fail, "_unpack_f": struct.Struct("<f").unpack_from,
+                 "_unpack_d": struct.Struct("<d").unpack_from, **gen.consts}
+        exec(compile(source, "<avro-column-decoder>", "exec"), scope)
+        raw = scope["decode_into"]
+
+        def decode_into(buf, cols):
+            try:
+                raw(buf, cols)
+            except (IndexError, struct.error, UnicodeDecodeError) as exc:
+                raise AvroDecodeError(f"{type(exc).__name__}: {exc}") from None
+        return decode_into
+
+    def to_arrow(self, cols):
+        import pyarrow as pa
+
+        def build(node):
+            if node["kind"] == "leaf":
+                return pa.array(cols[node["slot"]], type=self.arrow_type_of(node["node"]))
+            children = [build(child) for _, child, _ in node["fields"]]
+            fields = [pa.field(name, arr.type) for (name, _, _), arr in zip(node["fields"], children)]
+            mask = pa.array([not v for v in cols[node["valid"]]], type=pa.bool_())
+            return pa.StructArray.from_arrays(children, fields=fields, mask=mask)
+        return build(self.layout)

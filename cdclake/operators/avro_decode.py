@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cdclake.operators.avro_codegen import AvroDecodeError, compile_decoder
+from cdclake.operators.avro_codegen import AvroDecodeError, ColumnReader, compile_decoder
 from cdclake.sources.catalog import SchemaCatalog, parse_schema, spark_type
 
 # Reasons an undecodable value is rejected, in the order they are checked.
@@ -70,7 +70,6 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
         extra.insert(0, T.StructField("tombstone", T.BooleanType(), False))
     kept_fields = [f for f in df.schema.fields if keep_column or f.name != column]
     out_schema = T.StructType(kept_fields + extra)
-    arrow_types = [to_arrow_type(f.dataType) for f in extra]
     names = [f.name for f in extra]
     value_idx = df.columns.index(column)
     topic_idx = df.columns.index(topic_col)
@@ -78,7 +77,10 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
     messages = {"short": "value shorter than the 5-byte frame"}
 
     def run(batches):
-        # (topic, schema id) -> (data decoder, JSON decoder), or None when not registered
+        # The reader's shape is fixed, so values are written straight into its columns.
+        columns = ColumnReader(reader_tree, lambda node: to_arrow_type(spark_type(node))) \
+            if reader_tree is not None else None
+        # (topic, schema id) -> (column decoder, plain decoder), or None when not registered
         decoders = {}
 
         def decoders_for(topic, sid):
@@ -90,51 +92,54 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
                 else:
                     writer = parse_schema(json_text)
                     # Without a reader or JSON output the value is still decoded, to validate it.
-                    decoders[key] = (compile_decoder(writer, reader_tree) if reader_tree is not None else None,
-                                     compile_decoder(writer) if as_json or reader_tree is None else None)
+                    decoders[key] = (columns.decoder(writer) if columns is not None else None,
+                                     compile_decoder(writer) if as_json or columns is None else None)
             return decoders[key]
 
         for batch in batches:
             values = batch.column(value_idx).to_pylist()
             topics = batch.column(topic_idx).to_pylist()
             n = len(values)
-            sids, reasons, errors = [None] * n, [None] * n, [None] * n
-            datas, payloads = [None] * n, [None] * n
+            sids, reasons, errors, payloads = [None] * n, [None] * n, [None] * n, [None] * n
+            data_cols = columns.columns() if columns is not None else None
             for i, (value, topic) in enumerate(zip(values, topics)):
                 if value is None:
-                    continue
-                if len(value) < 5:
+                    pass
+                elif len(value) < 5:
                     reasons[i], errors[i] = "short", messages["short"]
-                    continue
-                if value[0] != 0:
+                elif value[0] != 0:
                     reasons[i], errors[i] = "magic", f"first byte is {value[0]:#04x}, not 0x00"
-                    continue
-                sid = int.from_bytes(value[1:5], "big", signed=True)
-                sids[i] = sid
-                fns = decoders_for(topic, sid)
-                if fns is None:
-                    reasons[i] = "unknown_schema"
-                    errors[i] = f"schema id {sid} is not registered for {topic}{suffix}"
-                    continue
-                to_data, to_json = fns
-                try:
-                    if to_data is not None:
-                        datas[i] = to_data(value)
-                    if to_json is not None:
-                        plain = to_json(value)
-                        if as_json:
-                            payloads[i] = json.dumps(_json_ready(plain), ensure_ascii=False)
-                except AvroDecodeError as exc:
-                    datas[i] = payloads[i] = None
-                    reasons[i], errors[i] = "bad_payload", f"payload does not match schema {sid}: {exc}"
-            cols = [[v is None for v in values]] if column == "value" else []
-            cols += [sids, reasons, errors]
-            if reader_tree is not None:
-                cols.append(datas)
+                else:
+                    sid = int.from_bytes(value[1:5], "big", signed=True)
+                    sids[i] = sid
+                    fns = decoders_for(topic, sid)
+                    if fns is None:
+                        reasons[i] = "unknown_schema"
+                        errors[i] = f"schema id {sid} is not registered for {topic}{suffix}"
+                    else:
+                        to_columns, to_plain = fns
+                        try:
+                            if to_plain is not None:
+                                plain = to_plain(value)
+                                if as_json:
+                                    payloads[i] = json.dumps(_json_ready(plain), ensure_ascii=False)
+                            if to_columns is not None:
+                                to_columns(value, data_cols)
+                        except AvroDecodeError as exc:
+                            payloads[i] = None
+                            reasons[i], errors[i] = "bad_payload", f"payload does not match schema {sid}: {exc}"
+                # Every row leaves exactly one entry in the data columns.
+                if data_cols is not None and len(data_cols[0]) == i:
+                    columns.null_row(data_cols)
+            out = [pa.array([v is None for v in values], type=pa.bool_())] if column == "value" else []
+            out += [pa.array(sids, type=pa.int32()), pa.array(reasons, type=pa.string()),
+                    pa.array(errors, type=pa.string())]
+            if columns is not None:
+                out.append(columns.to_arrow(data_cols))
             if as_json:
-                cols.append(payloads)
+                out.append(pa.array(payloads, type=pa.string()))
             keep = [i for i in range(batch.num_columns) if keep_column or i != value_idx]
-            arrays = [batch.column(i) for i in keep] + [pa.array(c, type=t) for c, t in zip(cols, arrow_types)]
+            arrays = [batch.column(i) for i in keep] + out
             yield pa.RecordBatch.from_arrays(arrays, names=[batch.schema.names[i] for i in keep] + names)
 
     return df.mapInArrow(run, out_schema)

@@ -139,3 +139,26 @@ def test_generated_decoders_match_the_reference_reader():
         compile_decoder(v1)(bytes(5) + bytes.fromhex(INSERT_PAYLOAD)[:7])
     with pytest.raises(AvroDecodeError):
         compile_decoder(v1)(bytes(5) + bytes.fromhex(INSERT_PAYLOAD) + b"\x00")
+
+
+def test_column_reader_equals_nested_values():
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    from cdclake.operators.avro_codegen import AvroDecodeError, ColumnReader, compile_decoder
+    from cdclake.sources.catalog import spark_type
+    v1, v2 = parse_schema(ENVELOPE_V1), parse_schema(ENVELOPE_V2)
+    reader = ColumnReader(v2, lambda node: to_arrow_type(spark_type(node)))
+    cols, nested = reader.columns(), []
+    values = [(INSERT_PAYLOAD, v1), (DELETE_PAYLOAD, v1), (SNAPSHOT_V2_PAYLOAD, v2), (INSERT_PAYLOAD[:12], v1), (None, v1)]
+    for payload, writer in values:
+        value = None if payload is None else bytes(5) + bytes.fromhex(payload)
+        try:
+            if value is None:
+                raise AvroDecodeError("tombstone")
+            reader.decoder(writer)(value, cols)
+            nested.append(compile_decoder(writer, v2)(value))
+        except AvroDecodeError:
+            reader.null_row(cols)
+            nested.append(None)
+    assert reader.to_arrow(cols).equals(pa.array(nested, type=to_arrow_type(spark_type(v2))))
