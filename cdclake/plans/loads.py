@@ -112,12 +112,15 @@ SEED_LOADS = ((USERS_SPEC, "csv_users", "db_users"), (PRODUCTS_SPEC, "csv_produc
 
 
 def _seed_jobs(spark: SparkSession, tables_dir: str, job: str) -> list[LoadJob]:
+    """Load jobs over copies of the given keyed tables, made in this run's folder."""
     root = run_dir(spark, job)
-    jobs = []
-    for spec, csv, db in SEED_LOADS:
-        table_path = f"{root}/tables/{spec.table}"
-        spark.read.parquet(f"{tables_dir}/{db}.parquet").write.parquet(table_path)
-        jobs.append(LoadJob(spec, f"{tables_dir}/{csv}.parquet", table_path, f"{root}/quarantine/{spec.table}"))
+    jobs = [LoadJob(spec, f"{tables_dir}/{csv}.parquet", f"{root}/tables/{spec.table}",
+                    f"{root}/quarantine/{spec.table}") for spec, csv, _ in SEED_LOADS]
+    sources = {spec.table: f"{tables_dir}/{db}.parquet" for spec, _, db in SEED_LOADS}
+
+    def copy(job: LoadJob) -> None:
+        spark.read.parquet(sources[job.spec.table]).write.parquet(job.table_path)
+    _each(jobs, copy)
     return jobs
 
 
