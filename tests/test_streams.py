@@ -159,3 +159,21 @@ def test_streams_over_an_empty_topic_leave_empty_tables(spark, sf0001, tmp_path)
     assert streams.stream_current_state(spark, str(tables)).count() == 0
     counts = {r.sink: r.rows for r in streams.run_three_table_streams(spark, str(tables)).collect()}
     assert counts == {"products": 0, "transactions": 0, "users": 0}
+
+
+def test_ingest_previews_rows_of_each_batch(spark, sf0001, tmp_path, caplog):
+    import logging
+
+    from cdclake.plans.reports import catalog
+    from cdclake.plans.streams import stage_store
+    from cdclake.streaming import ingest
+    from cdclake.streaming.sources import store_stream
+
+    store = stage_store(spark, sf0001, str(tmp_path / "store"), ["pg_server.public.users"])
+    with caplog.at_level(logging.INFO, logger="cdclake.streaming.ingest"):
+        q = ingest.start_ingest(store_stream(spark, store, ["pg_server.public.users"]), catalog(spark, sf0001),
+                                ingest.USERS, str(tmp_path / "lake"), str(tmp_path / "quarantine"),
+                                str(tmp_path / "ckpt"), preview_rows=3)
+        ingest.await_all([q])
+    previews = [r for r in caplog.records if "Row(" in r.getMessage()]
+    assert 0 < len(previews) <= 3
