@@ -1,8 +1,10 @@
 """Health checks and reports over the topic archive.
 
-Every job here starts from distinct records (one per topic, partition and
-offset) and aggregates with partial (map-side) aggregation, so a hot key,
-partition or topic never has to fit in one task.
+A record may appear more than once in the archive, always as identical rows.
+Jobs that only need a few columns of the decoded value decode the raw rows (a
+narrow step) and de-duplicate positions afterwards on those few columns, so the
+shuffle never carries the payload bytes.  Aggregations are partial (map-side),
+so a hot key, partition or topic never has to fit in one task.
 """
 
 from __future__ import annotations
@@ -104,9 +106,10 @@ def delete_without_tombstone(records: DataFrame, catalog: SchemaCatalog) -> Data
 
 def schema_version_usage(records: DataFrame, schemas: DataFrame) -> DataFrame:
     """Records per topic and frame schema id (NULL for unreadable frames), with
-    that id's registered version."""
-    counts = records.filter(F.col("value").isNotNull()) \
-        .groupBy("topic", frame_schema_id("value").alias("schema_id")).agg(F.count(F.lit(1)).alias("records"))
+    that id's registered version.  ``records`` may repeat positions."""
+    ids = records.filter(F.col("value").isNotNull()) \
+        .select("topic", "partition", "offset", frame_schema_id("value").alias("schema_id")).distinct()
+    counts = ids.groupBy("topic", "schema_id").agg(F.count(F.lit(1)).alias("records"))
     versions = schemas.select("schema_id", "version")
     return counts.join(versions, "schema_id", "left").select("topic", "schema_id", "version", "records")
 
@@ -117,17 +120,20 @@ def _kind(decoded: DataFrame) -> Column:
 
 
 def change_counts_by_op(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
-    """Records per topic, UTC day and kind (op, tombstone or undecodable)."""
+    """Records per topic, UTC day and kind (op, tombstone or undecodable).
+    ``records`` may repeat positions."""
     heads = decode_heads(records.select("topic", "partition", "offset", "value", "timestamp"), catalog)
-    return heads.groupBy("topic", utc_date("timestamp").alias("day"), _kind(heads).alias("kind")) \
-        .agg(F.count(F.lit(1)).alias("records"))
+    kinds = heads.select("topic", "partition", "offset", utc_date("timestamp").alias("day"),
+                         _kind(heads).alias("kind")).distinct()
+    return kinds.groupBy("topic", "day", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _lagged(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
+    """Decodable records with capture time and delivery delay, one row per position."""
     heads = decode_heads(records.select("topic", "partition", "offset", "value", "timestamp"), catalog)
     return decodable(heads).select(
         "topic", "partition", "offset", "timestamp", F.col("data.ts_ms").alias("ts_ms"),
-        (F.unix_millis("timestamp") - F.col("data.ts_ms")).alias("lag_ms"))
+        (F.unix_millis("timestamp") - F.col("data.ts_ms")).alias("lag_ms")).distinct()
 
 
 def hourly_change_counts(records: DataFrame, catalog: SchemaCatalog, late_ms: int = 600_000) -> DataFrame:

@@ -200,31 +200,31 @@ def delete_without_tombstone_check(spark, tables_dir):
 
 def schema_version_usage(spark, tables_dir):
     """Records per topic and writer schema id, exposing unknown ids and unreadable frames."""
-    return topic_audits.schema_version_usage(topic_records(spark, tables_dir, columns=["value"]),
+    return topic_audits.schema_version_usage(topic_records(spark, tables_dir, columns=["value"], distinct=False),
                                              read_table(spark, tables_dir, "subject_schemas"))
 
 
 def change_counts_by_op(spark, tables_dir):
     """Change records per topic, day and kind of change."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     return topic_audits.change_counts_by_op(records, catalog(spark, tables_dir))
 
 
 def hourly_change_counts(spark, tables_dir):
     """Decodable change events per topic and capture hour, with late arrivals."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     return topic_audits.hourly_change_counts(records, catalog(spark, tables_dir))
 
 
 def late_record_report(spark, tables_dir, threshold_ms=600_000):
     """Change records delivered more than ``threshold_ms`` after capture."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     return topic_audits.late_records(records, catalog(spark, tables_dir), threshold_ms)
 
 
 def capture_lag_stats(spark, tables_dir):
     """Exact capture-to-delivery delay per change topic: min, median, 99th percentile, max."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     lags = topic_audits.capture_lags(records, catalog(spark, tables_dir))
     q = sketches.exact_quantiles(lags, ["topic"], "lag_ms", {"p50_ms": 0.5, "p99_ms": 0.99})
     return q.select("topic", "records", F.col("min").alias("min_ms"), "p50_ms", "p99_ms", F.col("max").alias("max_ms"))
@@ -232,7 +232,7 @@ def capture_lag_stats(spark, tables_dir):
 
 def approx_capture_lag_quantiles(spark, tables_dir):
     """Approximate median, 90th and 99th percentile of delivery delay per change topic, in one pass."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     lags = topic_audits.capture_lags(records, catalog(spark, tables_dir))
     return sketches.approx_quantiles(lags, ["topic"], "lag_ms", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
 
@@ -266,7 +266,7 @@ def heartbeat_gaps(spark, tables_dir, max_gap_ms=3_600_000):
 def partition_lag_by_hour(spark, tables_dir):
     """Delivery delay per topic partition and capture hour (records, approximate
     median and 99th percentile), to tell a slow partition from a slow topic."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
     lags = topic_audits.capture_lags_by_position(records, catalog(spark, tables_dir))
     return sketches.approx_quantiles(lags, ["topic", "partition", "hour_start"], "lag_ms",
                                      {"p50_ms": 0.5, "p99_ms": 0.99})
@@ -323,9 +323,12 @@ def topic_decode_tolerant(spark, tables_dir):
 
 def quarantine_corrupt_records(spark, tables_dir):
     """Change records whose values do not decode, with the reason, written to a quarantine."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value"]).filter(F.col("value").isNotNull())
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value"], distinct=False) \
+        .filter(F.col("value").isNotNull())
     decoded = decode_frames(records, catalog(spark, tables_dir), keep_column=True)
-    bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+    # Positions are de-duplicated among the (few) failing records only.
+    bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason") \
+        .distinct()
     return write_table(spark, bad, f"{run_dir(spark, 'quarantine_corrupt_records')}/quarantine")
 
 
