@@ -70,13 +70,17 @@ def replay_from_time(records: DataFrame, since: Column) -> DataFrame:
 
 def compact(records: DataFrame) -> DataFrame:
     """Log compaction: newest record per (topic, key) by (partition, offset),
-    dropped when it is a tombstone; records without a key are all kept."""
+    dropped when it is a tombstone; records without a key are all kept.
+
+    ``records`` may repeat positions: the newest record per key is the same
+    whichever copy wins, so only the keyless records are de-duplicated.
+    """
     cols = records.columns
     keyed = records.filter(F.col("key").isNotNull())
     newest = keyed.groupBy("topic", "key").agg(
         F.max_by(F.struct(*cols), F.struct("partition", "offset")).alias("r")).select("r.*")
     kept = newest.filter(F.col("value").isNotNull())
-    return kept.unionByName(records.filter(F.col("key").isNull())).select(*cols)
+    return kept.unionByName(records.filter(F.col("key").isNull()).distinct()).select(*cols)
 
 
 def tombstones(records: DataFrame, catalog: SchemaCatalog) -> DataFrame:
@@ -90,8 +94,10 @@ def delete_without_tombstone(records: DataFrame, catalog: SchemaCatalog) -> Data
     tombstones with no earlier delete of that key."""
     heads = decode_heads(records.filter(F.col("value").isNotNull())
                          .select("topic", "partition", "offset", "key", "value"), catalog)
-    deletes = decodable(heads).filter(F.col("data.op") == "d").select("topic", "partition", "key", "offset")
-    tombs = records.filter(F.col("value").isNull()).select("topic", "partition", "key", "offset")
+    # ``records`` may repeat positions; only the small columns kept are de-duplicated.
+    deletes = decodable(heads).filter(F.col("data.op") == "d") \
+        .select("topic", "partition", "key", "offset").distinct()
+    tombs = records.filter(F.col("value").isNull()).select("topic", "partition", "key", "offset").distinct()
     k = ["topic", "partition", "key"]
     last_tomb = tombs.groupBy(*k).agg(F.max("offset").alias("last_tomb"))
     first_del = deletes.groupBy(*k).agg(F.min("offset").alias("first_del"))

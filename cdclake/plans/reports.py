@@ -180,7 +180,7 @@ def replay_from_time(spark, tables_dir, since="2026-03-15 00:00:00"):
 
 def compact_topic_archive(spark, tables_dir):
     """The archive compacted to the newest record per key, written as a new archive version."""
-    records = topic_records(spark, tables_dir)
+    records = topic_records(spark, tables_dir, distinct=False)
     compacted = topic_audits.compact(records)
     return write_table(spark, compacted, f"{run_dir(spark, 'compact_topic_archive')}/topic_records")
 
@@ -194,7 +194,7 @@ def tombstone_report(spark, tables_dir):
 
 def delete_without_tombstone_check(spark, tables_dir):
     """Deletes never followed by a tombstone and tombstones with no delete before them."""
-    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["key", "value"])
+    records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["key", "value"], distinct=False)
     return topic_audits.delete_without_tombstone(records, catalog(spark, tables_dir))
 
 
@@ -257,7 +257,7 @@ def hot_key_report(spark, tables_dir, k=10):
 
 def heartbeat_gaps(spark, tables_dir, max_gap_ms=3_600_000):
     """Stretches with no heartbeat for longer than ``max_gap_ms``."""
-    records = topic_records(spark, tables_dir, [HEARTBEAT_TOPIC], ["value"])
+    records = topic_records(spark, tables_dir, [HEARTBEAT_TOPIC], ["value"], distinct=False)
     return topic_audits.heartbeat_gaps(records, catalog(spark, tables_dir), HEARTBEAT_TOPIC, max_gap_ms)
 
 
@@ -372,12 +372,14 @@ def upsert_changes_into_products(spark, tables_dir):
 
 def product_price_history(spark, tables_dir):
     """Price versions of each product with validity intervals."""
-    return history.price_history(_events(spark, tables_dir, PRODUCTS_TOPIC))
+    # A repeated copy of an event never starts or ends a version, so copies need no de-duplication.
+    return history.price_history(_events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False))
 
 
 def user_email_history(spark, tables_dir):
     """Every email change of every user in the users change log."""
-    return history.email_changes(_events(spark, tables_dir, USERS_TOPIC))
+    # A repeated copy of an event repeats the email before it, so it is never a change.
+    return history.email_changes(_events(spark, tables_dir, USERS_TOPIC, distinct=False))
 
 
 def reconcile_users_with_topic(spark, tables_dir):
