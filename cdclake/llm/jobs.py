@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import quality_model, quality_rules
+from cdclake.llm import quality_model, quality_rules, simhash
+from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
 #: A document is predicted good from this score on.
@@ -38,3 +39,11 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     trees = quality_model.fit_quality(docs, read_table(spark, tables, "labels"), where=fold() != 0)
     return quality_model.score_quality(docs, trees, ["doc_id"]).select(
         "doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's fingerprint over 4-word shingles and its group at 4 bits or fewer."""
+    marked = simhash.with_fingerprints(read_table(spark, tables, "documents"), 4, ["doc_id"])
+    marked = materialize(marked, f"{run_dir(spark, 'fingerprints')}/documents")
+    return simhash.near_duplicate_groups(marked, 4).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
                     where: Column | None = None) -> DataFrame:
-    """At most ``max_rows`` texts of ``docs`` with a 0/1 ``label``, as columns ``text`` and ``label``.
+    """Texts of at most ``max_rows`` documents with a 0/1 ``label``, as columns ``doc_id, text, label``.
 
     Labels are drawn in the order of a hash of their ``doc_id``, so the same
     input gives the same sample at any partitioning.  Rows without id or label
@@ -20,4 +20,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         known = known.where(where)
     drawn = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # the drawn labels are at most max_rows pairs of numbers, so they fit every executor
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def one_row_each(sample: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, without the id: of documents that share one, the row that sorts first."""
+    values = F.struct(*[c for c in sample.columns if c != "doc_id"])
+    return sample.groupBy("doc_id").agg(F.min(values).alias("row")).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cdclake.llm import boosting
 from cdclake.llm.batches import map_texts
-from cdclake.llm.labelled import labelled_sample
+from cdclake.llm.labelled import labelled_sample, one_row_each
 from cdclake.llm.textstats import FEATURES, feature_matrix
 
 #: Labelled documents used for fitting, at most.
@@ -39,7 +39,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", wher
                 max_rows: int = TRAINING_ROWS) -> boosting.Trees:
     """Trees fitted on at most ``max_rows`` labelled documents; ``where`` restricts them by ``doc_id``."""
     sample = labelled_sample(docs, labels, label, max_rows, where)
-    rows = document_features(sample, ["label"]).toPandas()
+    rows = one_row_each(document_features(sample, ["doc_id", "label"])).toPandas()
     # tasks finish in any order; sorting makes the fitted sums the same every time
     x = np.array(rows["features"].tolist(), dtype=np.float64).reshape(-1, len(FEATURES))
     y = rows["label"].to_numpy(dtype=np.float64)

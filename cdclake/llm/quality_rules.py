@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cdclake.llm.batches import map_texts
 from cdclake.llm.boosting import cut_points
-from cdclake.llm.labelled import labelled_sample
+from cdclake.llm.labelled import labelled_sample, one_row_each
 from cdclake.llm.textstats import BYTE_CLASSES, Texts, rule_statistics
 
 #: Labelled documents used for learning, at most.
@@ -141,8 +141,8 @@ def with_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = TRAINING_ROWS) -> list[Rule]:
     """Rules that reject documents whose ``label`` is 0, from at most ``max_rows`` labelled documents."""
-    sample = with_statistics(labelled_sample(docs, labels, label, max_rows), ["label"])
-    rows = sample.selectExpr("label", *[f"double({sql}) AS {name}" for name, sql in MEASURES.items()]).toPandas()
+    sample = with_statistics(labelled_sample(docs, labels, label, max_rows), ["doc_id", "label"])
+    rows = one_row_each(sample).selectExpr("label", *[f"double({sql}) AS {name}" for name, sql in MEASURES.items()]).toPandas()
     rows = rows.sort_values(list(rows.columns)).reset_index(drop=True)
     return cover(rows[list(MEASURES)].to_numpy(dtype=np.float64), (rows["label"] == 0).to_numpy(), list(MEASURES))
 
