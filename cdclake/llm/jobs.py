@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import quality_model, quality_rules, simhash
+from cdclake.llm import decontaminate, quality_model, quality_rules, simhash
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
@@ -47,3 +47,10 @@ def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
     marked = materialize(marked, f"{run_dir(spark, 'fingerprints')}/documents")
     return simhash.near_duplicate_groups(marked, 4).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's overlap with benchmark items, in windows of 13 words."""
+    found = decontaminate.find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", decontaminate.hit_words().alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), decontaminate.contaminated().alias("contaminated"))
