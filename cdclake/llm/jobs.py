@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import decontaminate, quality_model, quality_rules, simhash
+from cdclake.llm import byte_bpe, decontaminate, quality_model, quality_rules, simhash
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
@@ -54,3 +54,10 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     found = decontaminate.find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", "n_words", decontaminate.hit_words().alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), decontaminate.contaminated().alias("contaminated"))
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's token count and digests of its token ids and of the bytes they decode to."""
+    done = byte_bpe.encode_and_decode(read_table(spark, tables, "documents"), byte_bpe.read_vocabulary(), ["doc_id"])
+    return done.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
