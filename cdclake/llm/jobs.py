@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import byte_bpe, decontaminate, quality_model, quality_rules, simhash
+from cdclake.llm import byte_bpe, decontaminate, html_text, quality_model, quality_rules, simhash, warc
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
@@ -61,3 +61,17 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     done = byte_bpe.encode_and_decode(read_table(spark, tables, "documents"), byte_bpe.read_vocabulary(), ["doc_id"])
     return done.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract_text(read_table(spark, tables, "pages"), keep=["page_id", "url"]).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each web page as it is found in archives written without repeated payloads."""
+    folder = f"{run_dir(spark, 'archives')}/warc"
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+    records = materialize(warc.read_archives(spark, folder), f"{run_dir(spark, 'archives')}/records")
+    return warc.resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
