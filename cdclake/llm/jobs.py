@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import byte_bpe, decontaminate, html_text, quality_model, quality_rules, simhash, warc
+from cdclake.llm import byte_bpe, decontaminate, html_text, language_model, licenses, quality_model, quality_rules, simhash, warc
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
@@ -75,3 +75,19 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     warc.write_archives(read_table(spark, tables, "pages"), folder)
     records = materialize(warc.read_archives(spark, folder), f"{run_dir(spark, 'archives')}/records")
     return warc.resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log10 probability under a word model and a byte model; fold 1 never serves for counting."""
+    docs = read_table(spark, tables, "documents")
+    corpus = language_model.count_corpus(docs.where(~fold().eqNullSafe(F.lit(1))))
+    return language_model.score_texts(docs, corpus, ["doc_id"]).select(
+        "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), F.col("byte_score").alias("score"))
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's license phrases and similar notices."""
+    return licenses.scan_licenses(read_table(spark, tables, "documents"), ["doc_id"]).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", F.concat_ws(",", "base_labels").alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"), "score")

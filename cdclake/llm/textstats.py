@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _rng = np.random.default_rng(20240229)
-BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_CODE = _rng.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 BASE, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 IS_SPACE = np.zeros(256, bool)
