@@ -9,19 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import byte_bpe, decontaminate, html_text, language_model, licenses, quality_model, quality_rules, simhash, warc
+from cdclake.llm import byte_bpe, decontaminate, html_text, language_model, licenses, personal_data, quality_model, quality_rules, simhash, warc
+from cdclake.llm.labelled import fold
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
 
-#: A document is predicted good from this score on.
-GOOD_FROM = 0.3
-
-
-def fold(column: str = "doc_id", folds: int = 5):
-    """The hold-out fold of a document: its id's checksum modulo ``folds``."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
-
-
 def quality_rule_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's text statistics, the fixed base rules and the verdict of the learned rules."""
     docs = read_table(spark, tables, "documents")
@@ -38,7 +30,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     trees = quality_model.fit_quality(docs, read_table(spark, tables, "labels"), where=fold() != 0)
     return quality_model.score_quality(docs, trees, ["doc_id"]).select(
-        "doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+        "doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= quality_model.GOOD_FROM).cast("int").alias("predicted"))
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,3 +83,11 @@ def license_report(spark: SparkSession, tables: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, tables, "documents"), ["doc_id"]).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.concat_ws(",", "base_labels").alias("base_labels"),
         F.concat_ws(",", "labels").alias("labels"), "score")
+
+
+def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: counts of the fixed kinds and the places of all."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"), ["doc_id"])
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))

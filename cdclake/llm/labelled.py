@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fold(column: str = "doc_id", folds: int = 5) -> Column:
+    """The hold-out fold of a document: the checksum of its id modulo ``folds``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
                     where: Column | None = None) -> DataFrame:
     """Texts of at most ``max_rows`` documents with a 0/1 ``label``, as columns ``doc_id, text, label``.

@@ -22,6 +22,8 @@ from cdclake.llm.textstats import FEATURES, feature_matrix
 
 #: Labelled documents used for fitting, at most.
 TRAINING_ROWS = 20_000
+#: A document counts as good from this score on.
+GOOD_FROM = 0.3
 
 
 def document_features(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:

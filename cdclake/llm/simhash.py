@@ -95,12 +95,11 @@ def fingerprint_links(fingerprints: DataFrame, bits: int) -> DataFrame:
     return dealt.mapInArrow(link, "a bigint, b bigint")
 
 
-def near_duplicate_groups(fingerprinted: DataFrame, bits: int = 4) -> DataFrame:
-    """``fingerprinted(doc_id, fingerprint, ...)`` with ``component_id``: the smallest ``doc_id`` of a row's group.
+def fingerprint_groups(fingerprinted: DataFrame, bits: int = 4) -> DataFrame:
+    """``fingerprint, root, component_id`` of each distinct fingerprint in ``fingerprinted(doc_id, fingerprint, ...)``.
 
-    Repeated rows stay repeated.  Rows whose ``doc_id`` is NULL take part, but
-    name a group only if no other id can; then ``component_id`` is NULL.
-    The input is read more than once: pass a written table.
+    ``root`` is the same throughout a group; ``component_id`` is the group's
+    smallest ``doc_id``, or NULL if none of its rows has one.
     """
     folder = run_dir(fingerprinted.sparkSession, "simhash")
     firsts = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/distinct")
@@ -108,5 +107,25 @@ def near_duplicate_groups(fingerprinted: DataFrame, bits: int = 4) -> DataFrame:
     rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"), f"{folder}/groups")
-    return fingerprinted.drop("component_id").join(named, "fingerprint")
+    return materialize(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), f"{folder}/groups")
+
+
+def near_duplicate_groups(fingerprinted: DataFrame, bits: int = 4) -> DataFrame:
+    """``fingerprinted`` with ``component_id``; repeated rows stay repeated.
+
+    The input is read more than once: pass a written table.
+    """
+    groups = fingerprint_groups(fingerprinted, bits).drop("root")
+    return fingerprinted.drop("component_id").join(groups, "fingerprint")
+
+
+def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group: that with the smallest ``doc_id``, any one of them if several share it."""
+    folder = run_dir(docs.sparkSession, "unique-documents")
+    # row numbers are fixed by writing them
+    marked = with_fingerprints(docs, words_per_shingle).withColumn("__row", F.monotonically_increasing_id())
+    marked = materialize(marked, f"{folder}/marked")
+    groups = fingerprint_groups(marked.select("doc_id", "fingerprint"), bits).drop("component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "__row")
+    kept = marked.select("doc_id", "fingerprint", "__row").join(groups, "fingerprint").groupBy("root").agg(F.min(order)["__row"].alias("__row"))
+    return marked.join(kept.select("__row"), "__row", "left_semi").drop("__row", "fingerprint")
