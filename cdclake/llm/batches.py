@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -32,7 +32,7 @@ def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) ->
 
 
 def map_texts(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[str, pa.Array]],
-              added: T.StructType, keep: list[str] | None = None) -> DataFrame:
+              added: T.StructType, keep: list[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` (or its columns ``keep``) with the columns ``compute`` makes of each slice of texts.
 
     ``compute`` gets an Arrow string array (nulls included) and returns one
@@ -45,7 +45,7 @@ def map_texts(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, slice_bytes):
                 made = compute(part.column(0))
                 yield pa.RecordBatch.from_arrays(part.columns[1:] + [made[n] for n in added.names],
                                                  names=names + list(added.names))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -52,9 +52,13 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _columns(encoding: tiktoken.Encoding, texts: Iterator[list[int]]) -> tuple[list[bytes], list[bytes]]:
-    ids = list(texts)
-    return [np.array(i, "<u4").tobytes() for i in ids], [encoding.decode_bytes(i) for i in ids]
+def _columns(encoding: tiktoken.Encoding, texts: Iterable[list[int]]) -> tuple[list[bytes], list[bytes]]:
+    """Packed ids and decoded bytes; only one text's ids are held as Python numbers."""
+    packed, decoded = [], []
+    for ids in texts:
+        packed.append(np.array(ids, "<u4").tobytes())
+        decoded.append(encoding.decode_bytes(ids))
+    return packed, decoded
 
 
 def piece_starts(text: str, start: int = 0) -> np.ndarray:

@@ -32,6 +32,8 @@ from cdclake.session import materialize, run_dir
 WINDOW = 13
 #: Words of benchmark items searched for in one pass over the documents.
 BLOCK_WORDS = 2_000_000
+#: Text indexed at once.
+SHARD_BYTES = 8 << 20
 
 _LETTERS = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _TO_WORDS = bytes(b if b in _LETTERS else 0x20 for b in bytes(range(256)).lower())
@@ -141,7 +143,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
         if k:  # one block at a time holds the workers' memory
             out = materialize(out.withColumnsRenamed({"spans": "__spans", "item_ids": "__items"}), f"{folder}/block{k}")
         out = map_texts(out, "text", lambda texts, p=phrases: p.search(texts.to_pylist()), added,
-                        list(dict.fromkeys([*names, "text", *(["__spans", "__items"] if k else [])])))
+                        list(dict.fromkeys([*names, "text", *(["__spans", "__items"] if k else [])])), SHARD_BYTES)
         if k:
             out = out.withColumns({"spans": F.expr(MERGE_SPANS), "item_ids": F.array_union("__items", "item_ids")}).drop("__spans", "__items")
     return out.select(*names, "n_words", "spans", F.array_sort("item_ids").alias("item_ids"))

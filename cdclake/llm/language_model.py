@@ -30,6 +30,8 @@ from cdclake.llm.textstats import Texts
 from cdclake.session import materialize, run_dir
 
 SHARE = 1 << 20
+#: Text whose counts leave a task together.
+COUNTED_BYTES = 8 << 20
 END_TOKEN = np.uint64(0)
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -55,7 +57,7 @@ def count_corpus(training: DataFrame) -> CorpusCounts:
     """Count tokens and bytes in context over all of ``training``'s texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, COUNTED_BYTES):
                 texts = Texts(part.column(0))
                 for kind, keys in ((ORDER, symbol_keys(texts)[0]), (-1, text_tokens(texts)[0])):
                     found, n = np.unique(keys, return_counts=True)
