@@ -102,9 +102,11 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     names = [c for c in (docs.columns if keep is None else keep) if c not in ("base", "spans")]
     marked = docs.select(*names, *([] if "text" in names else ["text"])).withColumn("base", base_spans(F.col("text")))
     marked = marked.withColumn("__ids", _identifiers(F.coalesce("text", F.lit("")), F.col("base")))
-    marked = marked.withColumn("__key", F.when(F.size("__ids") > 0, F.md5(F.col("text").cast("binary"))))
+    # texts without identifiers join nothing; a hash of the whole row spreads them
+    lone = F.xxhash64(*[c for c in marked.columns if c not in ("base", "__ids")]).cast("string")
+    marked = marked.withColumn("__key", F.when(F.size("__ids") > 0, F.md5(F.col("text").cast("binary"))).otherwise(lone))
     seen = marked.where(F.size("base") + F.size("__ids") > 0).select(
-        F.coalesce("__key", F.md5(F.col("text").cast("binary"))).alias("key"), F.explode(F.concat("base", "__ids")).alias("span"), "text")
+        F.md5(F.col("text").cast("binary")).alias("key"), F.explode(F.concat("base", "__ids")).alias("span"), "text")
     around = materialize(seen.select("key", "span", *_context(F.col("text"), F.col("span"))).distinct(), f"{folder}/seen")
     accepted = _bootstrap(around, folder)
     more = around.where(F.col("span.kind") == KINDS.index("id")).join(accepted, "value").groupBy("key").agg(F.collect_set("span").alias("__more"))
