@@ -36,22 +36,6 @@ def _json_ready(value):
     return value
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small batch input at least as many partitions as the cluster has cores.
-
-    Decoding is the costliest step per row; when the input comes in fewer splits
-    than there are cores (small inputs, one Parquet row group) it is spread
-    round-robin first.  Large inputs already arrive in many splits and are left
-    as they are, so no extra shuffle happens at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value",
                   topic_col: str = "topic", suffix: str = "-value",
                   reader: str | dict | None = None, as_json: bool = False,
@@ -71,7 +55,6 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
     """
     if keep_column is None:
         keep_column = column != "value"
-    df = spread(df)
     registered = catalog.registered()
     if isinstance(reader, (dict, list)):
         reader = json.dumps(reader)

@@ -56,5 +56,6 @@ def orphan_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows of each named table, repeats included."""
-    parts = [df.select(F.lit(name).alias("table_name"), F.lit(1).alias("x")) for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    # a global count gives a row for an empty table too
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

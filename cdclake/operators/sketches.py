@@ -5,18 +5,16 @@ histogram: a fixed number of equal-width buckets per group locates the bucket
 holding each target rank, then only the distinct values inside those buckets
 are ordered.  No task ever holds more than one bucket of distinct values.
 
-``heavy_keys`` keeps a Misra-Gries summary of ``capacity`` counters per input
-partition; summed summaries under-count any key by at most n / (capacity + 1).
+``heavy_keys`` reads frequent items from one mergeable sketch per group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cdclake.operators.topic_audits import rank_of
 
@@ -71,44 +69,16 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], column: str, rsd: floa
         F.count(F.lit(1)).alias("records"))
 
 
-def _misra_gries(capacity: int, group_col: str, item_col: str):
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            vc = pdf.groupby([group_col, item_col], sort=False).size()
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
-        by_group: dict = {}
-        for (g, item), c in counts.items():
-            by_group.setdefault(g, []).append((c, item))
-        out_g, out_i, out_c = [], [], []
-        for g, items in by_group.items():
-            items.sort(key=lambda t: t[0], reverse=True)
-            cut = items[capacity][0] if len(items) > capacity else 0
-            for c, item in items[:capacity]:
-                if c > cut:
-                    out_g.append(g)
-                    out_i.append(item)
-                    out_c.append(c - cut)
-        yield pd.DataFrame({group_col: out_g, item_col: out_i, "est": out_c})
-    return summarize
-
-
 def heavy_keys(df: DataFrame, group_col: str, item_col: str, report_share: float = 0.0075,
-               capacity: int = 1000) -> DataFrame:
-    """Items whose estimated share of their group reaches ``report_share``.
+               tracked: int = 10_000) -> DataFrame:
+    """Binary items whose estimated share of their group reaches ``report_share``.
 
     NULL items are not counted as items but count towards their group's rows.
-    Each input partition is summarised by at most ``capacity`` counters per group;
-    the summaries are summed per item.  Estimates are low by at most
-    rows / (capacity + 1).
+    One frequent-items sketch per group follows ``tracked`` items; no more than
+    ``1 / report_share`` items can reach the share, so that many are read from it.
     """
-    item_type = df.schema[item_col].dataType
-    group_type = df.schema[group_col].dataType
-    out = T.StructType([T.StructField(group_col, group_type), T.StructField(item_col, item_type),
-                        T.StructField("est", T.LongType())])
-    summaries = df.select(group_col, item_col).filter(F.col(item_col).isNotNull()).mapInPandas(_misra_gries(capacity, group_col, item_col), out)
-    est = summaries.groupBy(group_col, item_col).agg(F.sum("est").alias("est"))
-    totals = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"))
-    return est.join(totals, group_col).filter(F.col("est") >= F.col("rows") * F.lit(report_share)) \
-        .select(group_col, item_col, "est")
+    most = math.ceil(1 / report_share)
+    top = F.expr(f"approx_top_k(hex({item_col}), {most}, {tracked})").alias("top")
+    found = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"), top).select(group_col, "rows", F.explode("top").alias("t"))
+    return found.where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("rows") * report_share)) \
+        .select(group_col, F.unhex("t.item").alias(item_col), F.col("t.count").alias("est"))

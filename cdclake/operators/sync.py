@@ -5,14 +5,10 @@ Every line gets one outcome:
 * ``rejected`` when its key is NULL (or does not convert) or a cell is invalid
   for its declared type, or when it repeats a new key with different cells;
 * ``ignored`` when its key is already in the table, or it repeats the inserted
-  line of its key with equal cells (or, loading file by file, the key was
-  inserted by an earlier file);
+  line of its key with equal cells;
 * ``inserted`` for the first valid line of each new key by (file_name, line_no).
 
-Loading files one after another in name order, each seeing the rows of earlier
-files, gives the same outcomes as this single pass with ``per_file=True``:
-a key's first valid line is inserted by its file and later files only see a
-known key.  Inserted lines get ids after the table's largest id in
+Inserted lines get ids after the table's largest id in
 (file_name, line_no) order.
 """
 
@@ -27,7 +23,7 @@ from cdclake.operators.loading import LINE, LINE_BUCKET, LoadSpec, convert_cells
 from cdclake.operators.ordered import with_running_sum
 
 
-def classify(lines: DataFrame, table: DataFrame, spec: LoadSpec, per_file: bool = False) -> DataFrame:
+def classify(lines: DataFrame, table: DataFrame, spec: LoadSpec) -> DataFrame:
     """Lines with converted values and ``outcome`` / ``reason`` columns."""
     converted = convert_cells(scan_lines(lines, spec.names), spec)
     df = converted.select(*LINE, *spec.names, *[f"v_{c}" for c in spec.names],
@@ -35,20 +31,20 @@ def classify(lines: DataFrame, table: DataFrame, spec: LoadSpec, per_file: bool
     key = f"v_{spec.key}"
     df = df.withColumn("reason", F.when(F.col(key).isNull() & F.col("invalid_reason").isNull(),
                                         F.lit(f"{spec.key}: NULL key")).otherwise(F.col("invalid_reason")))
-    known = table.select(F.col(spec.key).cast(df.schema[key].dataType).alias("__known")).distinct()
-    df = df.join(known, df[key] == known["__known"], "left") \
-        .withColumn("known", F.col("__known").isNotNull()).drop("__known")
-    candidate = F.col("reason").isNull() & ~F.col("known")
-    firsts = df.filter(candidate).groupBy(key).agg(
+    # one row per new or known key of the valid lines, so each line is joined once
+    firsts = df.filter(F.col("reason").isNull()).groupBy(key).agg(
         F.min(F.struct(*LINE, *[F.col(c) for c in spec.names])).alias("first"))
+    stored = table.select(F.col(spec.key).alias("__known")).distinct()
+    # the line's key is cast to the stored type, which may be wider
+    firsts = firsts.join(stored, F.col(key).cast(table.schema[spec.key].dataType) == F.col("__known"), "left") \
+        .select(key, "first", F.col("__known").isNotNull().alias("known"))
     df = df.join(firsts, key, "left")
     is_first = (F.col("first.file_name") == F.col("file_name")) & (F.col("first.line_no") == F.col("line_no"))
     same_cells = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in spec.names])
-    other_file = F.col("first.file_name") != F.col("file_name") if per_file else F.lit(False)
     outcome = F.when(F.col("reason").isNotNull(), F.lit("rejected")) \
         .when(F.col("known"), F.lit("ignored")) \
         .when(is_first, F.lit("inserted")) \
-        .when(other_file | same_cells, F.lit("ignored")) \
+        .when(same_cells, F.lit("ignored")) \
         .otherwise(F.lit("rejected"))
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")) \
         .when(outcome == "rejected", F.lit(f"{spec.key}: repeated with different cells"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdclake.operators import sync
-from cdclake.operators.loading import PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec
+from cdclake.operators.loading import LINE, PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec
 from cdclake.session import materialize, run_dir
 from cdclake.sinks import fs
 
@@ -49,16 +49,22 @@ def prepare(spark: SparkSession, jobs: list[LoadJob]) -> None:
             spark.createDataFrame([], _table_schema(j.spec)).write.parquet(j.table_path)
 
 
-def _plan(spark: SparkSession, job: LoadJob, per_file: bool) -> tuple[DataFrame, DataFrame, int]:
-    lines = spark.read.parquet(job.lines_path)
+def _load(spark: SparkSession, job: LoadJob, lines: DataFrame) -> DataFrame:
+    """Load ``lines`` against the table as it is now; (inserted, rejected)."""
     table = spark.read.parquet(job.table_path)
-    classified = materialize(sync.classify(lines, table, job.spec, per_file), run_dir(spark, f"outcomes-{job.spec.table}"))
+    classified = materialize(sync.classify(lines, table, job.spec), run_dir(spark, f"outcomes-{job.spec.table}"))
     top = table.agg(F.max("id")).first()[0] or 0
     typed = table.schema
     rows = sync.inserted_rows(classified, job.spec, int(top))
-    # ``rows`` reads only the checkpointed outcomes, never the table it is appended to.
-    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields], "file_name")
-    return classified, rows, int(top)
+    # ``rows`` reads only the written outcomes, never the table it is appended to.
+    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields])
+    rejected = sync.rejected_lines(classified)
+    if fs.exists(spark, job.quarantine_path):  # a repeated load quarantines no line twice
+        rejected = rejected.join(spark.read.parquet(job.quarantine_path).select(*LINE), list(LINE), "left_anti")
+    materialize(rejected, run_dir(spark, f"rejected-{job.spec.table}")).write.mode("append").parquet(job.quarantine_path)
+    rows.write.mode("append").parquet(job.table_path)
+    count = lambda outcome: F.count(F.when(F.col("outcome") == outcome, 1))
+    return classified.agg(count("inserted").alias("inserted"), count("rejected").alias("rejected"))
 
 
 def _each(jobs: list[LoadJob], load) -> list[DataFrame]:
@@ -68,14 +74,7 @@ def _each(jobs: list[LoadJob], load) -> list[DataFrame]:
 
 
 def _load_once(spark: SparkSession, job: LoadJob) -> DataFrame:
-    classified, rows, _ = _plan(spark, job, per_file=False)
-    sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
-    rows.drop("file_name").write.mode("append").parquet(job.table_path)
-    return classified.groupBy().agg(
-        F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
-        F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected")) \
-        .select(F.lit(job.spec.table).alias("table_name"),
-                F.coalesce("inserted", F.lit(0)).alias("inserted"), F.coalesce("rejected", F.lit(0)).alias("rejected"))
+    return _load(spark, job, spark.read.parquet(job.lines_path)).select(F.lit(job.spec.table).alias("table_name"), "inserted", "rejected")
 
 
 def sync_tables(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
@@ -87,24 +86,19 @@ def sync_tables(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
 def sync_file_by_file(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
     """Load each table file by file in file-name order, each file seeing the rows
     of the files before it; (table_name, file_name, inserted, rejected) per file.
-
-    Outcomes come from one pass (see ``cdclake.operators.sync``); each file's
-    new rows are then appended in file order.
     """
     prepare(spark, jobs)
     return reduce(DataFrame.unionByName, _each(jobs, lambda job: _load_by_file(spark, job)))
 
 
 def _load_by_file(spark: SparkSession, job: LoadJob) -> DataFrame:
-    classified, rows, _ = _plan(spark, job, per_file=True)
-    sync.rejected_lines(classified).write.mode("append").parquet(job.quarantine_path)
-    files = [r[0] for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in files:
-        rows.filter(F.col("file_name") == name).drop("file_name").write.mode("append").parquet(job.table_path)
-    return classified.groupBy("file_name").agg(
-        F.sum((F.col("outcome") == "inserted").cast("bigint")).alias("inserted"),
-        F.sum((F.col("outcome") == "rejected").cast("bigint")).alias("rejected")) \
-        .select(F.lit(job.spec.table).alias("table_name"), "file_name", "inserted", "rejected")
+    lines = spark.read.parquet(job.lines_path)
+    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    loaded = [_load(spark, job, lines.filter(F.col("file_name").eqNullSafe(name))).select(
+        F.lit(job.spec.table).alias("table_name"), F.lit(name).cast("string").alias("file_name"), "inserted", "rejected") for name in files]
+    if not loaded:
+        return spark.createDataFrame([], "table_name string, file_name string, inserted bigint, rejected bigint")
+    return reduce(DataFrame.unionByName, loaded)
 
 
 SEED_LOADS = ((USERS_SPEC, "csv_users", "db_users"), (PRODUCTS_SPEC, "csv_products", "db_products"),

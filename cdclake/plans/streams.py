@@ -74,9 +74,13 @@ def run_three_tables(spark, tables_dir, root: str) -> dict[str, str]:
     return paths
 
 
-def run_three_table_streams(spark, tables_dir):
-    """The three ingest streams run together; rows held by each output table at the end."""
-    paths = run_three_tables(spark, tables_dir, run_dir(spark, "run_three_table_streams"))
+def run_three_table_streams(spark, tables_dir, root: str | None = None):
+    """The three ingest streams run together; rows held by each output table at the end.
+
+    With the ``root`` of an earlier run the streams resume from their checkpoints
+    and take only records that are new in the archive.
+    """
+    paths = run_three_tables(spark, tables_dir, root or run_dir(spark, "run_three_table_streams"))
     # A global count gives one row per table, also for an empty table.
     parts = [read_lake(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("sink"), "rows")
              for n, p in paths.items()]
@@ -87,10 +91,16 @@ class InjectedStop(RuntimeError):
     """Raised on purpose right after a batch is written, before its commit."""
 
 
-def resume_stream_after_crash(spark, tables_dir, records_per_file: int = 400, crash_batch: int = 1):
+def resume_stream_after_crash(spark, tables_dir, records_per_file: int | None = None, crash_batch: int = 1):
     """Stop the products stream after a batch is written but before it is committed,
-    restart it from the same checkpoint, and count how often each record was stored."""
+    restart it from the same checkpoint, and count how often each record was stored.
+
+    The topic is cut into eight files or more, two to a batch, at every size.
+    """
     root = run_dir(spark, "resume_stream_after_crash")
+    records = read_table(spark, tables_dir, "topic_records").filter(F.col("topic") == PRODUCTS_TOPIC).count()
+    records_per_file = records_per_file or max(1, records // 8)
+    crash_batch = crash_batch if records > 2 else 0
     store = stage_store(spark, tables_dir, f"{root}/store", [PRODUCTS_TOPIC], records_per_file)
     cat = catalog(spark, tables_dir)
     paths = (f"{root}/lake/products", f"{root}/quarantine/products", f"{root}/checkpoints/products")
@@ -106,6 +116,9 @@ def resume_stream_after_crash(spark, tables_dir, records_per_file: int = 400, cr
     except Exception as exc:
         if "InjectedStop" not in str(exc):
             raise
+    else:
+        if records:
+            raise RuntimeError(f"the stream ended before batch {crash_batch}, so nothing was stopped")
     second = ingest.start_ingest(store_stream(spark, store, [PRODUCTS_TOPIC], max_files_per_trigger=2), cat,
                                  ingest.PRODUCTS, *paths)
     ingest.await_all([second])

@@ -21,18 +21,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "cdclake",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster, pass the cluster's master and leave ``checkpoint_dir`` unset so
-    the shared folder named by ``spark.checkpoint.dir`` is used.
+    the shared folder named by ``spark.checkpoint.dir`` is used; leave
+    ``shuffle_partitions`` unset too, so the cluster's own setting holds.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra_conf or {}).items():
@@ -46,12 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, stores and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under ``spark.sql.warehouse.dir`` is used,
-    which is shared storage wherever tables are shared; it also becomes the
-    context's checkpoint folder so ``DataFrame.checkpoint`` works.
+    When neither is set, a local session uses a folder under
+    ``spark.sql.warehouse.dir``; a cluster needs the setting, because its machines
+    do not share their own folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_cdclake_work"
         log.warning("spark.checkpoint.dir is not set; using %s", path)

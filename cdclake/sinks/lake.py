@@ -88,7 +88,8 @@ def read_lake(spark: SparkSession, table: str, fmt: str = "parquet",
     schema = table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no lake table at {table}")
-    batches = fs.glob(spark, f"{table}/*-*")
+    # a batch counts from the moment its job has committed
+    batches = [marker.rsplit("/", 1)[0] for marker in fs.glob(spark, f"{table}/*-*/_SUCCESS")]
     if exclude is not None:
         skip = f"/{exclude[0]}-{exclude[1]:012d}"
         batches = [b for b in batches if not b.rstrip("/").endswith(skip)]

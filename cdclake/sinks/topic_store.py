@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdclake.sinks import fs
 from cdclake.sources.tables import POSITION, TOPIC_RECORD_DDL, distinct_records
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -38,8 +39,12 @@ def publish(df: DataFrame, root: str, records_per_file: int = 0) -> None:
 
 def publish_archive(archive: DataFrame, root: str, records_per_file: int = 0) -> None:
     """Load an archive export (which may repeat records) into a store: one
-    record per position, as a broker holds it."""
-    publish(distinct_records(archive.select(*RECORD_COLUMNS)), root, records_per_file)
+    record per position, as a broker holds it.  Positions the store already
+    holds are left out, so publishing an archive again adds only what is new."""
+    spark, records = archive.sparkSession, distinct_records(archive.select(*RECORD_COLUMNS))
+    if fs.exists(spark, root):
+        records = records.join(read(spark, root).select(*POSITION), list(POSITION), "left_anti")
+    publish(records, root, records_per_file)
 
 
 def read(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

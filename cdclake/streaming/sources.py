@@ -8,14 +8,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.sinks.topic_store import RECORD_COLUMNS, record_schema
+from cdclake.sinks.topic_store import RECORD_COLUMNS, last_offsets, record_schema
 
 
 def store_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
                  start: str | dict | None = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of a topic store as a stream, each tagged with its topic.
 
-    ``start`` is ``'earliest'``, or a mapping ``{topic: {partition: offset}}``
+    ``start`` is ``'earliest'``, ``'latest'`` (only records published after this
+    call), or a mapping ``{topic: {partition: offset}}``
     of first offsets to deliver (partitions not named start at their earliest
     offset), like Kafka's ``startingOffsets``.
     """
@@ -25,6 +26,10 @@ def store_stream(spark: SparkSession, root: str, topics: Iterable[str] | None =
     df = reader.parquet(root).select(*RECORD_COLUMNS)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
+    if start == "latest":
+        start = {}
+        for row in last_offsets(spark, root, None if topics is None else list(topics)).collect():  # a row per partition
+            start.setdefault(row["topic"], {})[row["partition"]] = row["last_offset"] + 1
     return df.filter(start_condition(start))
 
 

@@ -63,9 +63,12 @@ def test_classify_first_line_wins_and_conflicts_are_rejected(spark):
     assert once == {("t1.csv", 1): "ignored", ("t1.csv", 2): "inserted", ("t1.csv", 3): "ignored",
                     ("t1.csv", 4): "rejected", ("t1.csv", 5): "rejected", ("t1.csv", 6): "inserted",
                     ("t2.csv", 1): "inserted", ("t2.csv", 2): "rejected"}
-    by_file = {(r.file_name, r.line_no): r.outcome
-               for r in sync.classify(lines, table, TRANSACTIONS_SPEC, per_file=True).collect()}
-    assert by_file[("t2.csv", 2)] == "ignored"
+    early = sync.classify(lines.filter("file_name = 't1.csv'"), table, TRANSACTIONS_SPEC)
+    grown = table.unionByName(sync.inserted_rows(early, TRANSACTIONS_SPEC, 1).drop("file_name", "line_no"))
+    later = sync.classify(lines.filter("file_name = 't2.csv'"), grown, TRANSACTIONS_SPEC)
+    assert {r.line_no: r.outcome for r in later.collect()}[2] == "ignored"
+    far = table.withColumn("user_id", F.lit(2**40)).unionByName(table)  # a stored key wider than a line's
+    assert {(r.file_name, r.line_no): r.outcome for r in sync.classify(lines, far, TRANSACTIONS_SPEC).collect()} == once
     ids = sync.inserted_rows(sync.classify(lines, table, TRANSACTIONS_SPEC), TRANSACTIONS_SPEC, 1)
     assert [(r.id, r.user_id) for r in ids.orderBy("id").collect()] == [(2, 8), (3, 3), (4, 9)]
 
@@ -73,7 +76,9 @@ def test_classify_first_line_wins_and_conflicts_are_rejected(spark):
 def test_seed_load_is_idempotent_and_file_sequence_adds_up(spark, sf001):
     jobs = loads._seed_jobs(spark, sf001, "idempotence")
     first = {r.table_name: r.inserted for r in loads.sync_tables(spark, jobs).collect()}
+    quarantined = [spark.read.parquet(j.quarantine_path).count() for j in jobs]
     second = {r.table_name: r.inserted for r in loads.sync_tables(spark, jobs).collect()}
+    assert [spark.read.parquet(j.quarantine_path).count() for j in jobs] == quarantined
     assert second == {"users": 0, "products": 0, "transactions": 0}
     per_file = {}
     for r in loads.sync_file_sequence(spark, sf001).collect():
@@ -198,3 +203,9 @@ def test_applying_the_diff_gives_the_new_table(spark, old_rows, new_rows):
             assert k not in ops
         else:
             assert ops[k] == ["u"]
+
+
+def test_row_counts_name_empty_tables(spark):
+    from cdclake.operators.profiles import row_counts
+    rows = row_counts({"none": spark.range(0), "three": spark.range(3)}).collect()
+    assert {r.table_name: r.rows for r in rows} == {"none": 0, "three": 3}

@@ -30,6 +30,41 @@ def test_three_streams_match_single_streams(spark, sf0001):
     assert counts["users"] == streams.stream_users_to_lake(spark, sf0001).count()
 
 
+def test_three_streams_resume_and_take_only_new_records(spark, sf0001, tmp_path):
+    archive = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    cut = archive.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    part, root = str(tmp_path / "part"), str(tmp_path / "root")
+    archive.filter(F.col("timestamp") < F.lit(cut)).write.parquet(f"{part}/topic_records.parquet")
+    spark.read.parquet(f"{sf0001}/subject_schemas.parquet").write.parquet(f"{part}/subject_schemas.parquet")
+    held = lambda tables: {r.sink: r.rows for r in streams.run_three_table_streams(spark, tables, root).collect()}
+    first = held(part)
+    assert held(part) == first
+    assert held(sf0001) == {r.sink: r.rows for r in streams.run_three_table_streams(spark, sf0001).collect()} != first
+
+
+def test_latest_start_skips_what_is_stored(spark, sf0001, tmp_path):
+    from cdclake.sinks import topic_store
+    from cdclake.streaming.sources import store_stream
+    archive = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    root = str(tmp_path / "store")
+    topic_store.publish_archive(archive, root)
+    stream = store_stream(spark, root, start="latest")
+    new = archive.withColumn("offset", F.col("offset") + 10**9).limit(7)
+    topic_store.publish_archive(new, root)
+    query = stream.writeStream.format("memory").queryName("latest").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("latest").count() == new.distinct().count()
+
+
+def test_readers_skip_a_batch_that_has_not_committed(spark, tmp_path):
+    from cdclake.sinks.lake import append_batch, read_lake
+    table = str(tmp_path / "lake")
+    append_batch(spark.range(3), table, "w", 0)
+    append_batch(spark.range(4), table, "w", 1)
+    (tmp_path / "lake" / "w-000000000001" / "_SUCCESS").rename(tmp_path / "marker")  # as if the job had not ended
+    assert read_lake(spark, table).count() == 3
+
+
 def test_restart_after_write_before_commit_stores_each_record_once(spark, sf001):
     result = streams.resume_stream_after_crash(spark, sf001, records_per_file=300, crash_batch=1)
     assert result.filter(F.col("copies") != 1).count() == 0
