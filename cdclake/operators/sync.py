@@ -64,3 +64,23 @@ def inserted_rows(classified: DataFrame, spec: LoadSpec, max_id: int) -> DataFra
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("outcome") == "rejected").select(*LINE, "reason")
+
+
+def ignored_edits(lines: DataFrame, table: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Where the last valid line of a stored key differs from the stored row, one row per column.
+
+    An insert-only load passes such edits over.  Values are compared after
+    conversion and shown as text.
+    """
+    converted = convert_cells(scan_lines(lines, spec.names), spec).withColumn("__reason", invalid_reason(spec))
+    key, others = F.col(f"v_{spec.key}"), [c for c in spec.names if c != spec.key]
+    last = converted.filter(F.col("__reason").isNull() & key.isNotNull()).groupBy(key.alias("__key")).agg(
+        F.max(F.struct(*LINE, *[F.col(f"v_{c}").alias(c) for c in others])).alias("line"))
+    stored = table.select(F.col(spec.key).alias("__stored"), F.struct(*others).alias("row"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"row.{c}").cast("string").alias("stored_value"),
+                               F.col(f"line.{c}").cast("string").alias("csv_value"),
+                               F.col(f"row.{c}").eqNullSafe(F.col(f"line.{c}")).alias("same")) for c in others])
+    edits = last.join(stored, F.col("__key").cast(table.schema[spec.key].dataType) == F.col("__stored")) \
+        .select(F.col("__key").cast("string").alias("key_value"), F.filter(pairs, lambda cell: ~cell["same"]).alias("cells"))
+    return edits.select("key_value", F.explode("cells").alias("cell")).select(
+        F.lit(spec.table).alias("table_name"), "key_value", "cell.column_name", "cell.stored_value", "cell.csv_value")

@@ -128,8 +128,16 @@ def sync_file_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_file_by_file(spark, _seed_jobs(spark, tables_dir, "sync_file_sequence"))
 
 
+def ignored_csv_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits to lines of stored users and products, which the insert-only loads leave out."""
+    return reduce(DataFrame.unionByName, [
+        sync.ignored_edits(spark.read.parquet(f"{tables_dir}/{csv}.parquet"), spark.read.parquet(f"{tables_dir}/{db}.parquet"), spec)
+        for spec, csv, db in SEED_LOADS if spec is not TRANSACTIONS_SPEC])
+
+
 # The jobs of this module, each a function of (spark, tables_dir).
 __all__ = [
     "sync_seed_tables",
     "sync_file_sequence",
+    "ignored_csv_edits",
 ]

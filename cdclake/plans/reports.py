@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdclake.operators import capture, history, loading, profiles, sketches, topic_audits
@@ -360,6 +360,21 @@ def materialize_current_transactions(spark, tables_dir):
         "currency": F.col("after.currency")})
 
 
+def transaction_totals_by_user(spark, tables_dir):
+    """Current spend per user and currency from the transactions log, beside the current users.
+
+    ``rule_kept`` tells whether the user has one current purchase, as the keyed load assumes.
+    """
+    totals = materialize_current_transactions(spark, tables_dir).groupBy("user_id", "currency").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(20,2)").alias("total"))
+    # by now a user has one row per currency, so no user is large
+    totals = totals.withColumn("user_purchases", F.sum("purchases").over(Window.partitionBy("user_id")))
+    users = materialize_current_users(spark, tables_dir).select(F.col("id").alias("__id"), "name", "email")
+    return totals.join(users, F.col("user_id") == F.col("__id"), "left").select(
+        "user_id", "currency", F.col("__id").isNotNull().alias("user_known"), "name", "email", "purchases", "total",
+        "user_purchases", (F.col("user_purchases") == 1).alias("rule_kept"))
+
+
 def upsert_changes_into_products(spark, tables_dir):
     """The products change history merged into a copy of the keyed products table, replaced atomically."""
     root = run_dir(spark, "upsert_changes_into_products")
@@ -450,6 +465,7 @@ __all__ = [
     "materialize_current_products",
     "materialize_current_users",
     "materialize_current_transactions",
+    "transaction_totals_by_user",
     "upsert_changes_into_products",
     "product_price_history",
     "user_email_history",

@@ -209,3 +209,12 @@ def test_row_counts_name_empty_tables(spark):
     from cdclake.operators.profiles import row_counts
     rows = row_counts({"none": spark.range(0), "three": spark.range(3)}).collect()
     assert {r.table_name: r.rows for r in rows} == {"none": 0, "three": 3}
+
+
+def test_ignored_edits_are_the_last_valid_line_of_a_stored_key(spark):
+    lines = [("p1.csv", 1, "tea", "12.5", "hot"), ("p2.csv", 1, "tea", "12.50", None), ("p2.csv", 2, "tea", "no price", "cold"),
+             ("p2.csv", 3, "mug", "3", "ware"), ("p2.csv", 4, "new", "1", "x"), ("p2.csv", 5, None, "1", "x")]
+    stored = [(1, "tea", Decimal("12.50"), "hot"), (2, "mug", None, "ware"), (3, "lid", Decimal("1.00"), None)]
+    got = sync.ignored_edits(spark.createDataFrame(lines, "file_name string, line_no bigint, name string, price string, category string"),
+                             spark.createDataFrame(stored, "id bigint, name string, price decimal(10,2), category string"), PRODUCTS_SPEC)
+    assert sorted(map(tuple, got.collect())) == [("products", "mug", "price", None, "3.00"), ("products", "tea", "category", "hot", None)]

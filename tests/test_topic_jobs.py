@@ -311,3 +311,19 @@ def test_utc_buckets_do_not_depend_on_the_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted[1:] == utc[1:]
     assert [(t, n) for t, _, n in shifted[0]] == [(t, n) for t, _, n in utc[0]]
+
+
+def test_transaction_totals_add_up(spark, sf001):
+    current = reports.materialize_current_transactions(spark, sf001).collect()
+    users = {r.id: (r.name, r.email) for r in reports.materialize_current_users(spark, sf001).collect()}
+    spent, per_user = defaultdict(list), Counter(r.user_id for r in current)
+    for r in current:
+        spent[r.user_id, r.currency].append(r.amount)
+    rows = reports.transaction_totals_by_user(spark, sf001).collect()
+    assert len(rows) == len(spent) and sum(r.purchases for r in rows) == len(current)
+    for r in rows:
+        amounts = spent[r.user_id, r.currency]
+        known = [a for a in amounts if a is not None]
+        assert (r.purchases, r.total) == (len(amounts), sum(known) if known else None)
+        assert (r.user_known, (r.name, r.email)) == (r.user_id in users, users.get(r.user_id, (None, None)))
+        assert (r.user_purchases, r.rule_kept) == (per_user[r.user_id], per_user[r.user_id] == 1)
