@@ -89,8 +89,7 @@ def base_spans(text: Column) -> Column:
 def _identifiers(text: Column, base: Column) -> Column:
     """Runs of letters and digits, four digits at least, that touch no base span."""
     found = _ranges(text, IDENTIFIER, "id", lambda m: F.length(_digits(m)) >= 4)
-    return F.when(text.rlike("[0-9]{2}|[0-9][a-z]"), F.filter(found, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-                  ).otherwise(F.array().cast(SPANS))
+    return F.filter(found, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -100,19 +99,24 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     folder = run_dir(docs.sparkSession, "personal-data")
     names = [c for c in (docs.columns if keep is None else keep) if c not in ("base", "spans")]
-    marked = docs.select(*names, *([] if "text" in names else ["text"])).withColumn("base", base_spans(F.col("text")))
-    marked = marked.withColumn("__ids", _identifiers(F.coalesce("text", F.lit("")), F.col("base")))
+    texts = docs.select(*names, *([] if "text" in names else ["text"]))
+    numbered = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
+    marked = texts.where(numbered).withColumn("base", base_spans(F.col("text")))
+    marked = marked.withColumn("__ids", _identifiers(F.col("text"), F.col("base")))
     # texts without identifiers join nothing; a hash of the whole row spreads them
     lone = F.xxhash64(*[c for c in marked.columns if c not in ("base", "__ids")]).cast("string")
-    marked = marked.withColumn("__key", F.when(F.size("__ids") > 0, F.md5(F.col("text").cast("binary"))).otherwise(lone))
-    seen = marked.where(F.size("base") + F.size("__ids") > 0).select(
-        F.md5(F.col("text").cast("binary")).alias("key"), F.explode(F.concat("base", "__ids")).alias("span"), "text")
+    key = F.md5(F.col("text").cast("binary"))
+    marked = marked.withColumn("__key", F.when(F.size("__ids") > 0, key).otherwise(lone))
+    # texts without a digit hold no identifier and may only add evidence, so their text is never shuffled
+    plain = texts.where(~numbered).withColumn("base", base_spans(F.col("text")))
+    spans = marked.select("text", F.concat("base", "__ids").alias("all")).unionByName(plain.select("text", F.col("base").alias("all")))
+    seen = spans.where(F.size("all") > 0).select(key.alias("key"), F.explode("all").alias("span"), "text")
     around = materialize(seen.select("key", "span", *_context(F.col("text"), F.col("span"))).distinct(), f"{folder}/seen")
     accepted = _bootstrap(around, folder)
     more = around.where(F.col("span.kind") == KINDS.index("id")).join(accepted, "value").groupBy("key").agg(F.collect_set("span").alias("__more"))
     out = marked.join(more.withColumnRenamed("key", "__key"), "__key", "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("__more", F.array().cast(SPANS))))
-    return out.select(*names, "base", spans.alias("spans"))
+    all_spans = F.array_sort(F.concat("base", F.coalesce("__more", F.array().cast(SPANS))))
+    return out.select(*names, "base", all_spans.alias("spans")).unionByName(plain.select(*names, "base", F.col("base").alias("spans")))
 
 
 def _context(text: Column, span: Column) -> list[Column]:
