@@ -26,6 +26,12 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:05d}"
 
 
+def next_version_path(spark: SparkSession, path: str) -> str:
+    """Where the next version goes: past every version folder, also one whose write was cut off."""
+    names = [folder.rsplit("/", 1)[1][len(_PREFIX):] for folder in fs.glob(spark, f"{path.rstrip('/')}/{_PREFIX}*")]
+    return version_path(path, max((int(n) for n in names if n.isdigit()), default=-1) + 1)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The table's newest committed version."""
     found = versions(spark, path)
@@ -39,8 +45,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
     ``df`` may read the current version: the new one goes to its own folder.
     """
-    found = versions(spark, path)
-    target = version_path(path, (found[-1] + 1) if found else 0)
+    target = next_version_path(spark, path)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

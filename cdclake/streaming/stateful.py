@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,7 @@ from cdclake.operators.envelopes import decode_heads, decode_latest, decodable,
 from cdclake.functions.scalar import text_to_decimal
 from cdclake.sinks import fs
 from cdclake.sinks.lake import append_batch, ensure_table, read_lake, writer_id
-from cdclake.sinks.tables import read_current, replace_table, versions
-from cdclake.session import materialize
+from cdclake.sinks.tables import next_version_path, read_current, replace_table, version_path, versions
 from cdclake.sources.catalog import SchemaCatalog
 
 log = logging.getLogger(__name__)
@@ -52,22 +50,31 @@ def _start(df: DataFrame, name: str, checkpoint: str, write, mode: str = "append
 
 # ---------------------------------------------------------------- current state
 
+def _state_buckets(spark: SparkSession, state_path: str) -> dict[int, str]:
+    """The newest committed folder of each hash bucket."""
+    newest = {}
+    for version in versions(spark, state_path):
+        for folder in fs.glob(spark, f"{version_path(state_path, version)}/bucket=*"):
+            newest[int(folder.rsplit("=", 1)[1])] = folder
+    return newest
+
+
 def merge_into_state(spark: SparkSession, events: DataFrame, state_path: str, buckets: int = STATE_BUCKETS) -> None:
     """Merge change events into a state table of the last event per id.
 
     The state keeps deletes too, so a late older event cannot bring a deleted
-    row back.  Only touched hash buckets are read and rewritten.
+    row back.  Only touched hash buckets are read; their new contents go to a
+    version folder of their own, which counts once it is complete, so a merge
+    that is cut off leaves the state as it was.
     """
-    latest = last_events(events).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    if fs.exists(spark, state_path):
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-        old = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
-        latest = old.unionByName(latest)
-        latest = last_events(latest.drop("bucket")).withColumn(
-            "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    merged = materialize(latest, f"{state_path}_staging/{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-        .parquet(state_path)
+    latest, bucket = last_events(events), F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    newest = _state_buckets(spark, state_path)
+    if newest:
+        touched = {r[0] for r in latest.select(bucket).distinct().collect()}
+        old = [folder for k, folder in newest.items() if k in touched]
+        if old:
+            latest = last_events(spark.read.schema(latest.schema).parquet(*old).unionByName(latest))
+    latest.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(next_version_path(spark, state_path))
 
 
 STATE_COLUMNS = T.StructType([
@@ -79,9 +86,10 @@ STATE_COLUMNS = T.StructType([
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current rows: ids whose last event is not a delete (empty before any event)."""
-    if not fs.glob(spark, f"{state_path}/bucket=*"):
+    folders = _state_buckets(spark, state_path).values()
+    if not folders:
         return spark.createDataFrame([], STATE_COLUMNS)
-    state = spark.read.parquet(state_path)
+    state = spark.read.parquet(*folders)
     return state.filter(F.col("op") != "d").select(
         F.col("id").cast("bigint").alias("id"), F.col("after.name").alias("name"),
         text_to_decimal(F.col("after.price"), 10, 2).alias("price"), F.col("after.category").alias("category"),
@@ -93,7 +101,11 @@ def start_current_state(records: DataFrame, catalog: SchemaCatalog, topic: str,
     events = entity_events(decode_latest(records.filter(F.col("topic") == topic), catalog, topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_state(batch.sparkSession, batch, state_path)
+        batch.persist()  # the touched buckets are found before the merge
+        try:
+            merge_into_state(batch.sparkSession, batch, state_path)
+        finally:
+            batch.unpersist()
     return _start(events, "current_state", checkpoint, write, available_now=available_now)
 
 

@@ -212,3 +212,26 @@ def test_ingest_previews_rows_of_each_batch(spark, sf0001, tmp_path, caplog):
         ingest.await_all([q])
     previews = [r for r in caplog.records if "Row(" in r.getMessage()]
     assert 0 < len(previews) <= 3
+
+
+def test_state_survives_a_merge_that_is_cut_off(spark, tmp_path):
+    from pathlib import Path
+
+    from cdclake.streaming import stateful
+    kind = "id bigint, op string, ts_ms bigint, after struct<name:string,price:string,category:string,sku:string>, seq struct<lsn:bigint>"
+    event = lambda i, op, lsn: (i, op, lsn, (f"name {lsn}", "1.00", None, None), (lsn,))
+    state = str(tmp_path / "state")
+    current = lambda: {r.id: r.name for r in stateful.read_state(spark, state).collect()}
+    stateful.merge_into_state(spark, spark.createDataFrame([event(i, "c", i) for i in range(9)], kind), state, buckets=2)
+    before = current()
+    assert before == {i: f"name {i}" for i in range(9)}
+    second = spark.createDataFrame([event(1, "u", 20), event(2, "d", 21), event(3, "u", 0)], kind)
+    stateful.merge_into_state(spark, second, state, buckets=2)
+    after = current()
+    assert after == {**{i: n for i, n in before.items() if i != 2}, 1: "name 20"}
+    # a write that stopped before its commit: data files without the marker
+    (marker,) = Path(state).glob("v00001/_SUCCESS")
+    marker.rename(tmp_path / "marker")
+    assert current() == before
+    stateful.merge_into_state(spark, second, state, buckets=2)
+    assert current() == after
