@@ -8,7 +8,7 @@ busy id does not turn into one very large task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdclake.functions.scalar import text_to_decimal
@@ -18,6 +18,8 @@ from cdclake.operators.ordered import ordered_scan, with_previous, with_running_
 # Width of the log-sequence ranges an id's events are cut into for ordered walks.
 LSN_BUCKET = 1 << 24
 ORDER = ["lsn", "offset", "partition"]
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
 def _lsn_bucket() -> Column:
@@ -92,6 +94,51 @@ def email_changes(events: DataFrame) -> DataFrame:
                           F.timestamp_millis("ts_ms").alias("changed_at"))
 
 
+def product_states_by_day(events: DataFrame) -> DataFrame:
+    """``id, day, state``: the deciding event of each product among those of one UTC day (days since 1970)."""
+    state = F.struct("seq", "op", text_to_decimal(F.col("after.price"), 10, 2).alias("price"), F.col("after.category").alias("category"))
+    return events.where("ts_ms is not null").select("id", F.floor(F.col("ts_ms") / DAY_MS).cast("int").alias("day"), state.alias("state")) \
+        .groupBy("id", "day").agg(F.max("state").alias("state"))
+
+
+def daily_category_prices(states: DataFrame) -> DataFrame:
+    """Products on sale at the end of each day, per category, from a written table of ``product_states_by_day``.
+
+    A product has at most one row per day there, so its own rows are few.
+    """
+    last_day = F.lit(states.agg(F.max("day")).first()[0]).cast("int")
+    own = Window.partitionBy("id").orderBy("day")
+    # a late event of an earlier log position changes nothing, hence the maximum so far
+    spans = states.select("day", F.max("state").over(own).alias("state"),
+                          F.coalesce(F.lead("day").over(own) - 1, last_day).alias("until"))
+    on_sale = spans.where("state.op <> 'd'").select(F.explode(F.sequence("day", "until")).alias("day"), "state.category", "state.price")
+    return on_sale.groupBy("day", "category").agg(
+        F.count(F.lit(1)).alias("products"), F.count("price").alias("priced"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"), F.sum("price").cast("decimal(20,2)").alias("total_price")) \
+        .withColumn("day", F.date_from_unix_date("day"))
+
+
+def purchases_with_buyer(purchase_events: DataFrame, user_events: DataFrame) -> DataFrame:
+    """Each created purchase with the buyer's state at that time: ``known``, ``deleted`` or ``unknown``.
+
+    Both logs are walked together in time order, cut into hours, so a buyer with
+    very many purchases is spread over tasks.
+    """
+    states = user_events.where("id is not null and ts_ms is not null").select(
+        F.col("id").cast("bigint").alias("user_id"), "ts_ms", F.lit(False).alias("bought"),
+        F.struct("seq", "op", F.col("after.name").alias("name"), F.col("after.email").alias("email")).alias("state"))
+    bought = last_events(purchase_events.where("op = 'c'")).select(
+        F.col("id").cast("bigint").alias("transaction_id"), F.col("after.user_id").cast("bigint").alias("user_id"),
+        text_to_decimal(F.col("after.amount"), 15, 2).alias("amount"), F.col("after.currency").alias("currency"),
+        "ts_ms", F.lit(True).alias("bought"))
+    walked = ordered_scan(states.unionByName(bought, allowMissingColumns=True), keys=["user_id"], order=["ts_ms", "bought"],
+                          bucket=F.floor(F.col("ts_ms") / HOUR_MS), maxima={"then": F.col("state")})
+    buyer = F.when(F.col("then").isNull(), "unknown").when(F.col("then.op") == "d", "deleted").otherwise("known")
+    return walked.where("bought").withColumn("buyer", buyer).select(
+        "transaction_id", "user_id", "amount", "currency", F.timestamp_millis("ts_ms").alias("purchased_at"), "buyer",
+        *[F.when(F.col("buyer") == "known", F.col(f"then.{c}")).alias(name) for c, name in (("name", "user_name"), ("email", "email"))])
+
+
 def reconcile(table: DataFrame, snapshot_events: DataFrame, columns: dict[str, tuple[str, Column]] | None = None
               ) -> DataFrame:
     """Ids whose snapshot image and stored row disagree, or exist on one side only.

@@ -18,7 +18,7 @@ from cdclake.operators.envelopes import decode_latest, entity_events, flatten
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.sinks.tables import read_current, replace_table, write_table
 from cdclake.functions.scalar import text_to_decimal, utc_timestamp
-from cdclake.session import run_dir
+from cdclake.session import materialize, run_dir
 from cdclake.sources.catalog import SchemaCatalog
 from cdclake.streaming import ingest
 from cdclake.sources.tables import (CHANGE_TOPICS, HEARTBEAT_TOPIC, PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, USERS_TOPIC,
@@ -397,6 +397,18 @@ def user_email_history(spark, tables_dir):
     return history.email_changes(_events(spark, tables_dir, USERS_TOPIC, distinct=False))
 
 
+def daily_category_prices(spark, tables_dir):
+    """The product range at the end of every day: products on sale and their prices per category."""
+    states = history.product_states_by_day(_events(spark, tables_dir, PRODUCTS_TOPIC, distinct=False))
+    return history.daily_category_prices(materialize(states, f"{run_dir(spark, 'daily_category_prices')}/states"))
+
+
+def purchases_with_buyer_as_of(spark, tables_dir):
+    """Each new purchase in the change log with the buyer's name and email at the time of the purchase."""
+    return history.purchases_with_buyer(_events(spark, tables_dir, TRANSACTIONS_TOPIC, distinct=False),
+                                        _events(spark, tables_dir, USERS_TOPIC, distinct=False))
+
+
 def reconcile_users_with_topic(spark, tables_dir):
     """Users whose initial snapshot record and stored row disagree."""
     return history.reconcile(read_table(spark, tables_dir, "db_users"),
@@ -469,6 +481,8 @@ __all__ = [
     "upsert_changes_into_products",
     "product_price_history",
     "user_email_history",
+    "daily_category_prices",
+    "purchases_with_buyer_as_of",
     "reconcile_users_with_topic",
     "reconcile_transactions_with_topic",
     "reconcile_products_with_topic",

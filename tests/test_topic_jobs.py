@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from avro_reference import compile_reader, compile_resolver, decode_datum
+from cdclake.operators import history
 from cdclake.plans import reports
 from cdclake.sources.catalog import parse_schema
 
@@ -224,6 +225,55 @@ def test_product_price_history(spark, sf001, archive):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_daily_category_prices(spark, sf001, archive):
+    day = lambda d: d["ts_ms"] // 86_400_000
+    products = _events(archive, PRODUCTS)
+    days = [day(d) for evs in products.values() for _, d in evs]
+    prices = defaultdict(list)
+    for evs in products.values():
+        for end in range(min(days), max(days) + 1):
+            past = [d for _, d in evs if day(d) <= end]
+            if past and past[-1]["op"] != "d":
+                after = past[-1]["after"]
+                prices[dt.date(1970, 1, 1) + dt.timedelta(end), after["category"]].append(money(after["price"]))
+    want = {}
+    for key, all_prices in prices.items():
+        known = [p for p in all_prices if p is not None]
+        want[key] = (len(all_prices), len(known), *((min(known), max(known), sum(known)) if known else (None,) * 3))
+    got = {(r.day, r.category): tuple(r)[2:] for r in reports.daily_category_prices(spark, sf001).collect()}
+    assert got == want
+
+
+def test_purchases_with_buyer_as_of(spark, sf001, archive):
+    users, want = _events(archive, USERS), {}
+    for rid, evs in _events(archive, "pg_server.public.transactions").items():
+        created = [d for _, d in evs if d["op"] == "c"]
+        if created:
+            after, at = created[-1]["after"], created[-1]["ts_ms"]
+            past = [d for _, d in users.get(after["user_id"], []) if d["ts_ms"] <= at]
+            buyer = "unknown" if not past else "deleted" if past[-1]["op"] == "d" else "known"
+            person = (past[-1]["after"]["name"], past[-1]["after"]["email"]) if buyer == "known" else (None, None)
+            want[rid] = (after["user_id"], after["currency"], at, buyer, *person)
+    rows = reports.purchases_with_buyer_as_of(spark, sf001).collect()
+    got = {r.transaction_id: (r.user_id, r.currency, round(r.purchased_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
+                              r.buyer, r.user_name, r.email) for r in rows}
+    assert len(rows) == len(want) and got == want
+    assert {"known", "deleted"} <= {r.buyer for r in rows}
+
+
+def test_buyer_is_unknown_before_the_first_user_event(spark):
+    head = "id bigint, op string, ts_ms bigint, seq struct<lsn:bigint,offset:bigint>"
+    hour = 3_600_000
+    users = spark.createDataFrame([(1, "c", 5 * hour, (1, 0), ("Ann", "a@x.org")), (1, "u", 9 * hour, (2, 0), ("Ann B", None)),
+                                   (None, "c", 0, (3, 0), ("Nobody", None))], f"{head}, after struct<name:string,email:string>")
+    bought = [(1, 5 * hour - 1), (1, 5 * hour), (1, 8 * hour), (1, 30 * hour), (2, 9 * hour), (None, 9 * hour), (1, None)]
+    purchases = spark.createDataFrame([(i, "c", at, (i, 0), (user, "1.005", "USD")) for i, (user, at) in enumerate(bought)],
+                                      f"{head}, after struct<user_id:bigint,amount:string,currency:string>")
+    got = {r.transaction_id: (r.buyer, r.user_name) for r in history.purchases_with_buyer(purchases, users).collect()}
+    unknown = ("unknown", None)
+    assert got == {0: unknown, 1: ("known", "Ann"), 2: ("known", "Ann"), 3: ("known", "Ann B"), 4: unknown, 5: unknown, 6: unknown}
+
+
 def test_heartbeat_gaps(spark, sf001, archive):
     beats = sorted({archive.decode(r)["ts_ms"] for r in archive.records
                     if r["topic"] == "__heartbeat.pg_server" and archive.decode(r) is not None})
