@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import argparse
 
-from cdclake.plans import loads, publishing, reports, streams
+from cdclake.plans import loads, publishing, reports, streams, upkeep
 
-MODULES = (reports, publishing, loads, streams)
+MODULES = (reports, publishing, loads, streams, upkeep)
 
 
 def find_job(name: str):

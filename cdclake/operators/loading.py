@@ -124,6 +124,8 @@ def convert_cells(df: DataFrame, spec: LoadSpec) -> DataFrame:
             else:
                 fits = F.abs(F.col(f"__r_{c}")) < F.lit(10 ** 8)
                 final.append(F.when(fits, F.col(f"__r_{c}").cast("decimal(10,2)")).alias(f"v_{c}"))
+        elif sql_type == "BOOLEAN":
+            final.append(F.when(F.lower(v) == "true", True).when(F.lower(v) == "false", False).alias(f"v_{c}"))
         else:
             final.append(F.when(~text_too_long(v), v).alias(f"v_{c}"))
     staged = df.select("*", *pieces).select("*", *rounded).select("*", *final)
@@ -137,6 +139,8 @@ def _reason(c: str, sql_type: str) -> str:
         return f"{c}: not a 32-bit integer"
     if sql_type.startswith("DECIMAL"):
         return f"{c}: not a decimal(10,2) value"
+    if sql_type == "BOOLEAN":
+        return f"{c}: neither true nor false"
     return f"{c}: longer than {MAX_TEXT_LENGTH} characters"
 
 

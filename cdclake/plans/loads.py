@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdclake.operators import sync
-from cdclake.operators.loading import LINE, PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec
+from cdclake.operators.loading import LINE, PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec, infer_types
 from cdclake.session import materialize, run_dir
 from cdclake.sinks import fs
 
-_SQL_TYPES = {"VARCHAR(255)": T.StringType(), "DECIMAL(10,2)": T.DecimalType(10, 2), "INTEGER": T.IntegerType()}
+_SQL_TYPES = {"VARCHAR(255)": T.StringType(), "DECIMAL(10,2)": T.DecimalType(10, 2), "INTEGER": T.IntegerType(),
+              "BOOLEAN": T.BooleanType()}
 
 
 @dataclass(frozen=True)
@@ -105,27 +106,57 @@ SEED_LOADS = ((USERS_SPEC, "csv_users", "db_users"), (PRODUCTS_SPEC, "csv_produc
               (TRANSACTIONS_SPEC, "csv_transactions", "db_transactions"))
 
 
-def _seed_jobs(spark: SparkSession, tables_dir: str, job: str) -> list[LoadJob]:
-    """Load jobs over copies of the given keyed tables, made in this run's folder."""
-    root = run_dir(spark, job)
+def table_spec(spark: SparkSession, lines_path: str, table_path: str, table: str, key: str) -> LoadSpec:
+    """How to load a table: by its own columns if it exists, else by the types of the cells of its lines."""
+    if fs.exists(spark, table_path):
+        names = {kind.simpleString(): name for name, kind in _SQL_TYPES.items()} | {"bigint": "INTEGER"}
+        columns = [(f.name, names[f.dataType.simpleString()]) for f in spark.read.parquet(table_path).schema if f.name != "id"]
+    else:
+        columns = [(r.column_name, r.sql_type) for r in infer_types(spark.read.parquet(lines_path), table).collect()]  # a row per column
+    return LoadSpec(table, tuple(columns), key)
+
+
+def create_tables_from_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Set up the keyed tables from the CSV lines alone: columns typed by their cells, then loaded.
+
+    Returns a row per column with its SQL type and the number of rows with a value in it.
+    With the ``root`` of an earlier run its tables keep their columns and take only new keys.
+    """
+    root, jobs = root or run_dir(spark, "create_tables_from_csv"), []
+    for given, csv, _ in SEED_LOADS:
+        lines, table = f"{tables_dir}/{csv}.parquet", f"{root}/tables/{given.table}"
+        jobs.append(LoadJob(table_spec(spark, lines, table, given.table, given.key), lines, table, f"{root}/quarantine/{given.table}"))
+    sync_tables(spark, jobs)
+    reports = []
+    for job in jobs:
+        columns = [F.struct(F.lit(job.spec.table).alias("table_name"), F.lit(i).alias("position"), F.lit(name).alias("column_name"),
+                            F.lit(kind).alias("sql_type"), F.count(name).alias("stored"))
+                   for i, (name, kind) in enumerate([("id", "SERIAL"), *job.spec.columns], 1)]
+        reports.append(spark.read.parquet(job.table_path).agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def seed_jobs(spark: SparkSession, tables_dir: str, root: str) -> list[LoadJob]:
+    """Load jobs over copies of the given keyed tables, made under ``root`` unless they are there."""
     jobs = [LoadJob(spec, f"{tables_dir}/{csv}.parquet", f"{root}/tables/{spec.table}",
                     f"{root}/quarantine/{spec.table}") for spec, csv, _ in SEED_LOADS]
     sources = {spec.table: f"{tables_dir}/{db}.parquet" for spec, _, db in SEED_LOADS}
 
     def copy(job: LoadJob) -> None:
-        spark.read.parquet(sources[job.spec.table]).write.parquet(job.table_path)
+        if not fs.exists(spark, f"{job.table_path}/_SUCCESS"):
+            spark.read.parquet(sources[job.spec.table]).write.parquet(job.table_path)
     _each(jobs, copy)
     return jobs
 
 
 def sync_seed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users, products and transactions lines loaded into copies of their keyed tables."""
-    return sync_tables(spark, _seed_jobs(spark, tables_dir, "sync_seed_tables"))
+    return sync_tables(spark, seed_jobs(spark, tables_dir, run_dir(spark, "sync_seed_tables")))
 
 
 def sync_file_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same load run once per CSV file in file-name order."""
-    return sync_file_by_file(spark, _seed_jobs(spark, tables_dir, "sync_file_sequence"))
+    return sync_file_by_file(spark, seed_jobs(spark, tables_dir, run_dir(spark, "sync_file_sequence")))
 
 
 def ignored_csv_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,4 +171,5 @@ __all__ = [
     "sync_seed_tables",
     "sync_file_sequence",
     "ignored_csv_edits",
+    "create_tables_from_csv",
 ]

@@ -36,9 +36,9 @@ def stage_store(spark, tables_dir, root: str, topics=None, records_per_file: int
     return root
 
 
-def _ingest_one(spark, tables_dir, name: str) -> DataFrame:
+def _ingest_one(spark, tables_dir, name: str, root: str | None = None) -> DataFrame:
     table = ingest.INGEST_TABLES[name]
-    root = run_dir(spark, f"stream_{name}_to_lake")
+    root = root or run_dir(spark, f"stream_{name}_to_lake")
     store = stage_store(spark, tables_dir, f"{root}/store", [table.topic])
     q = ingest.start_ingest(store_stream(spark, store, [table.topic]), catalog(spark, tables_dir), table,
                             f"{root}/lake/{name}", f"{root}/quarantine/{name}", f"{root}/checkpoints/{name}")
@@ -56,19 +56,24 @@ def stream_transactions_to_lake(spark, tables_dir):
     return _ingest_one(spark, tables_dir, "transactions")
 
 
-def stream_users_to_lake(spark, tables_dir):
+def stream_users_to_lake(spark, tables_dir, root: str | None = None):
     """Users change topic to its history table."""
-    return _ingest_one(spark, tables_dir, "users")
+    return _ingest_one(spark, tables_dir, "users", root)
 
 
-def run_three_tables(spark, tables_dir, root: str) -> dict[str, str]:
+def run_three_tables(spark, tables_dir, root: str, records_per_file: int = 0, files_per_batch: int | None = None) -> dict[str, str]:
     """Run the three ingest queries together; returns each output table's path."""
-    cat = catalog(spark, tables_dir)
-    store = stage_store(spark, tables_dir, f"{root}/store", CHANGE_TOPICS)
-    queries, paths = [], {}
+    stage_store(spark, tables_dir, f"{root}/store", CHANGE_TOPICS, records_per_file)
+    return ingest_store(spark, catalog(spark, tables_dir), root, files_per_batch)
+
+
+def ingest_store(spark, cat, root: str, files_per_batch: int | None = None) -> dict[str, str]:
+    """Take what is new in ``<root>/store`` into the three history tables under ``<root>/lake``."""
+    store, queries, paths = f"{root}/store", [], {}
     for name, table in ingest.INGEST_TABLES.items():
         paths[name] = f"{root}/lake/{name}"
-        queries.append(ingest.start_ingest(store_stream(spark, store, [table.topic]), cat, table, paths[name],
+        records = store_stream(spark, store, [table.topic], max_files_per_trigger=files_per_batch)
+        queries.append(ingest.start_ingest(records, cat, table, paths[name],
                                            f"{root}/quarantine/{name}", f"{root}/checkpoints/{name}"))
     ingest.await_all(queries)
     return paths

@@ -22,6 +22,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in (fs.globStatus(p) or [])]
 
 
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """Bytes of each file that matches ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    return [s.getLen() for s in (fs.globStatus(p) or [])]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created in this same run; never pass any other."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The file's text, or None when it does not exist."""
     fs, p = _fs(spark, path)

@@ -8,6 +8,10 @@ stored once.  Each batch is checked against the table schema before any of its
 rows is written: new columns are accepted (older rows read them as NULL), a
 column whose type changed is refused.
 
+A rewrite (``replace_batches``) puts its rows into a batch folder of its own and
+lists the folders it stands for in ``_replaced``.  The list counts from the moment
+the new folder has committed, so readers see the old rows or the new ones.
+
 Where Delta Lake is on the class path, ``format='delta'`` appends through its
 idempotent writer options instead.
 """
@@ -26,6 +30,7 @@ from cdclake.sinks import fs
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
+REWRITTEN = "rewritten-"
 
 
 class SchemaConflict(ValueError):
@@ -88,11 +93,44 @@ def read_lake(spark: SparkSession, table: str, fmt: str = "parquet",
     schema = table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no lake table at {table}")
-    # a batch counts from the moment its job has committed
-    batches = [marker.rsplit("/", 1)[0] for marker in fs.glob(spark, f"{table}/*-*/_SUCCESS")]
+    names = batches(spark, table)
     if exclude is not None:
-        skip = f"/{exclude[0]}-{exclude[1]:012d}"
-        batches = [b for b in batches if not b.rstrip("/").endswith(skip)]
-    if not batches:
+        names = [n for n in names if n != f"{exclude[0]}-{exclude[1]:012d}"]
+    return read_batches(spark, table, names)
+
+
+def _folders(spark: SparkSession, table: str) -> tuple[list[str], set[str]]:
+    """Committed batch folders, and those of them that a committed rewrite stands for."""
+    committed = [marker.rsplit("/", 2)[1] for marker in fs.glob(spark, f"{table}/*-*/_SUCCESS")]
+    lists = [fs.read_text(spark, f"{table}/_replaced/{name}.json") for name in committed if name.startswith(REWRITTEN)]
+    return committed, {name for text in lists for name in json.loads(text or "[]")}
+
+
+def batches(spark: SparkSession, table: str) -> list[str]:
+    """Names of the batch folders that hold the table's rows now."""
+    committed, replaced = _folders(spark, table)
+    return [name for name in committed if name not in replaced]
+
+
+def read_batches(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
+    """The rows of some batch folders under the table's schema."""
+    schema = table_schema(spark, table)
+    if not names:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*batches)
+    return spark.read.schema(schema).parquet(*[f"{table}/{name}" for name in names])
+
+
+def replace_batches(df: DataFrame, table: str, names: list[str]) -> None:
+    """Let the rows of ``df`` stand for the batch folders ``names``, in one commit.
+
+    ``df`` may read those folders.  Batches appended meanwhile stay, and a stream
+    that writes a replaced batch again after a crash adds nothing.  Replaced
+    folders stay in place for readers that started earlier.
+    """
+    spark = df.sparkSession
+    committed, replaced = _folders(spark, table)
+    # numbers are never used twice, also not that of a rewrite that was cut off
+    tried = [path.rsplit("-", 1)[1].removesuffix(".json") for path in fs.glob(spark, f"{table}/_replaced/{REWRITTEN}*.json")]
+    name = f"{REWRITTEN}{max(map(int, tried), default=-1) + 1:012d}"
+    fs.write_text(spark, f"{table}/_replaced/{name}.json", json.dumps(sorted(replaced | set(names))))
+    df.write.mode("errorifexists").parquet(f"{table}/{name}")

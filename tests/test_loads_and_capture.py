@@ -14,6 +14,7 @@ from cdclake.operators import capture, sync
 from cdclake.operators.loading import PRODUCTS_SPEC, TRANSACTIONS_SPEC, coerce, infer_types
 from cdclake.operators.ordered import with_next, with_previous, with_running_sum
 from cdclake.plans import loads, publishing, reports
+from cdclake.session import run_dir
 
 LINES = "file_name string, line_no bigint, name string, price string, category string"
 
@@ -74,7 +75,7 @@ def test_classify_first_line_wins_and_conflicts_are_rejected(spark):
 
 
 def test_seed_load_is_idempotent_and_file_sequence_adds_up(spark, sf001):
-    jobs = loads._seed_jobs(spark, sf001, "idempotence")
+    jobs = loads.seed_jobs(spark, sf001, run_dir(spark, "idempotence"))
     first = {r.table_name: r.inserted for r in loads.sync_tables(spark, jobs).collect()}
     quarantined = [spark.read.parquet(j.quarantine_path).count() for j in jobs]
     second = {r.table_name: r.inserted for r in loads.sync_tables(spark, jobs).collect()}
