@@ -192,7 +192,7 @@ def stream_dedupe(spark, tables_dir):
     store = stage_store(spark, tables_dir, f"{root}/store", CHANGE_TOPICS)
     q = stateful.start_dedupe(store_stream(spark, store, CHANGE_TOPICS), f"{root}/lake", f"{root}/checkpoint")
     ingest.await_all([q])
-    return read_lake(spark, f"{root}/lake").select(*topic_store.RECORD_COLUMNS)
+    return stateful.read_deduped(spark, f"{root}/lake")
 
 
 def stream_price_band_counts(spark, tables_dir):

@@ -5,8 +5,8 @@
 * ``start_hourly_counts``: per-topic hourly record counts kept in Spark's state
   store (no watermark, so no record is dropped for lateness), merged into a
   result table after every micro-batch.
-* ``start_dedupe``: drops re-sent copies, consulting only a bounded window of
-  already stored rows (an insert-only merge).
+* ``start_dedupe``: reduces re-sent copies to one per group; readers join the
+  groups that fell into several micro-batches.
 * ``start_band_counts``: running counts per price band.
 * ``start_window_counts``: event-time windows closed by a watermark.
 * ``start_topic_scan`` and ``start_topic_log``: tagged multi-topic reads and
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -166,46 +166,52 @@ def start_window_counts(records: DataFrame, catalog: SchemaCatalog, table_path:
 
 # ---------------------------------------------------------------- record streams
 
-def dedupe_batch(batch: DataFrame, table_path: str, writer: str, batch_id: int, within_seconds: int) -> None:
-    """Append the first copy (lowest position) of each group of equal topic, key
-    and value bytes in ``batch``, unless the table stored a copy of the group
-    at most ``within_seconds`` before it.
+COPY_OF = ["topic", "key", "value"]
 
-    This is an insert-only merge: the output table is the dedupe state, and
-    only its last ``within_seconds`` of event time are consulted.
+
+def _joined_copies(parts: DataFrame, gap: Column) -> DataFrame:
+    """Parts of groups of copies joined wherever one begins at most ``gap`` after those before it end."""
+    earlier = Window.partitionBy(*COPY_OF).orderBy("first_seen", "last_seen")
+    reach = F.max("last_seen").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.withColumn("__starts", F.coalesce(F.col("first_seen") > reach + gap, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("__group", F.sum("__starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*COPY_OF, "__group").agg(
+        F.min("kept").alias("kept"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).drop("__group")
+
+
+def copy_groups(records: DataFrame, within_seconds: int) -> DataFrame:
+    """One row per group of copies: records equal in topic, key and value, each at most ``within_seconds`` after the one before.
+
+    ``kept`` is the lowest position in the group, ``first_seen`` and ``last_seen`` its span.
+    Copies in one slice of that length always belong together, so they are
+    aggregated first and even a record sent endlessly leaves few rows to order.
     """
-    spark = batch.sparkSession
-    group = ["topic", "key", "value"]
-    first = batch.groupBy(*group).agg(F.min(F.struct("partition", "offset", "timestamp")).alias("f")) \
-        .select("key", "value", "topic", "f.partition", "f.offset", "f.timestamp")
-    if fs.exists(spark, f"{table_path}/_schema.json"):
-        earliest = batch.agg(F.min("timestamp")).first()[0]
-        if earliest is not None:
-            window = F.expr(f"INTERVAL {within_seconds} SECONDS")
-            seen = read_lake(spark, table_path, exclude=(writer, batch_id)) \
-                .filter(F.col("timestamp") >= F.lit(earliest) - window) \
-                .select(*[F.col(c).alias(f"__s_{c}") for c in [*group, "timestamp"]])
-            cond = F.col("topic").eqNullSafe(F.col("__s_topic")) & F.col("key").eqNullSafe(F.col("__s_key")) \
-                & F.col("value").eqNullSafe(F.col("__s_value")) \
-                & (F.col("__s_timestamp") >= F.col("timestamp") - window)
-            first = first.join(seen, cond, "left_anti")
-    append_batch(first, table_path, writer, batch_id)
+    slices = F.floor(F.unix_micros("timestamp") / (within_seconds * 1_000_000))
+    parts = records.groupBy(*COPY_OF, slices.alias("__slice")).agg(
+        F.min(F.struct("partition", "offset", "timestamp")).alias("kept"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).drop("__slice")
+    return _joined_copies(parts, F.make_dt_interval(secs=F.lit(within_seconds)))
 
 
 def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within_seconds: int = 3600,
                  available_now: bool = True) -> StreamingQuery:
-    """Keep the first copy of records equal in topic, key and value, when copies
-    arrive within ``within_seconds`` of the first; older stored rows are never read."""
-    ensure_table(records.sparkSession, table_path, records.select(*RECORD_ORDER).schema)
+    """Append the groups of copies of every micro-batch; ``read_deduped`` joins those that were cut apart.
+
+    The query keeps no state between micro-batches, and no record is too late.
+    """
+    wide = records.select(*RECORD_ORDER)
+    ensure_table(records.sparkSession, table_path, copy_groups(wide, within_seconds).schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            dedupe_batch(batch, table_path, writer, batch_id, within_seconds)
-        finally:
-            batch.unpersist()
-    return _start(records, "dedupe", checkpoint, write, available_now=available_now)
+        append_batch(copy_groups(batch, within_seconds), table_path, writer, batch_id)
+    return _start(wide, "dedupe", checkpoint, write, available_now=available_now)
+
+
+def read_deduped(spark: SparkSession, table_path: str, within_seconds: int = 3600) -> DataFrame:
+    """The first copy (lowest position) of every group, however the stream was cut into micro-batches."""
+    groups = _joined_copies(read_lake(spark, table_path), F.make_dt_interval(secs=F.lit(within_seconds)))
+    return groups.select("key", "value", "topic", "kept.partition", "kept.offset", "kept.timestamp")
 
 
 def start_topic_scan(records: DataFrame, table_path: str, checkpoint: str,

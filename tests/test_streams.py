@@ -138,7 +138,6 @@ def test_dedupe_across_micro_batches_respects_the_window(spark, tmp_path):
     import datetime as dt
 
     from cdclake.sinks import topic_store
-    from cdclake.sinks.lake import read_lake
     from cdclake.streaming import ingest, stateful
     from cdclake.streaming.sources import store_stream
 
@@ -156,10 +155,45 @@ def test_dedupe_across_micro_batches_respects_the_window(spark, tmp_path):
     q = stateful.start_dedupe(store_stream(spark, store, max_files_per_trigger=1), str(tmp_path / "out"),
                               str(tmp_path / "ckpt"))
     ingest.await_all([q])
-    kept = sorted((r.partition, r.offset) for r in read_lake(spark, str(tmp_path / "out")).collect())
+    kept = sorted((r.partition, r.offset) for r in stateful.read_deduped(spark, str(tmp_path / "out")).collect())
     assert kept == [(0, 0), (0, 1), (0, 3), (1, 0), (1, 1)]
 
 
+def test_dedupe_does_not_depend_on_the_cut_into_batches(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from cdclake.sinks import topic_store
+    from cdclake.sinks.lake import append_batch
+    from cdclake.streaming import stateful
+
+    # Made-up records: few keys, re-sent after up to two hours, positions in no order of time.
+    rng, t0 = random.Random(5), dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    minutes = {key: [0] for key in range(6)}
+    for times in minutes.values():
+        for _ in range(12):
+            times.append(times[-1] + rng.choice([0, 5, 59, 60, 61, 120]))
+    made = [(f"k{k}".encode(), None if k == 0 else b"v", "t", rng.randrange(3), t0 + dt.timedelta(minutes=m)) for k, ms in minutes.items() for m in ms]
+    rng.shuffle(made)
+    records = [(key, value, topic, part, offset, at) for offset, (key, value, topic, part, at) in enumerate(made)]
+    expected, groups = [], {}
+    for r in sorted(records, key=lambda r: r[5]):
+        group = groups.setdefault(r[0], [])
+        if group and r[5] - group[-1][5] > dt.timedelta(hours=1):
+            expected.append(min(group, key=lambda g: g[3:5]))
+            group.clear()
+        group.append(r)
+    expected += [min(g, key=lambda g: g[3:5]) for g in groups.values()]
+    for cuts in (1, 5):
+        table = str(tmp_path / f"out{cuts}")
+        for i in range(cuts):
+            batch = spark.createDataFrame(records[i::cuts], topic_store.record_schema())
+            append_batch(stateful.copy_groups(batch, 3600), table, "w", i)
+        kept = stateful.read_deduped(spark, table)
+        assert kept.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+        assert sorted((r.partition, r.offset) for r in kept.collect()) == sorted(r[3:5] for r in expected)
+
+
 def test_one_failing_stream_stops_the_others(spark, sf0001, tmp_path):
     from cdclake.plans.reports import catalog
     from cdclake.plans.streams import stage_store
