@@ -19,7 +19,7 @@ from cdclake.sinks import topic_store
 from cdclake.sinks.export import export_tables
 from cdclake.sinks.lake import SchemaConflict, append_batch, read_lake
 from cdclake.sinks.tables import read_current
-from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, read_table
+from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, distinct_records, read_table
 from cdclake.streaming import ingest, stateful
 from cdclake.streaming.sources import store_stream
 
@@ -206,13 +206,21 @@ def stream_price_band_counts(spark, tables_dir):
     return read_current(spark, f"{root}/counts")
 
 
-def stream_watermarked_window_counts(spark, tables_dir, watermark: str = "2 hours"):
-    """Change events per topic and hour of capture time; events later than the watermark are dropped."""
-    root = run_dir(spark, "stream_watermarked_window_counts")
-    store = stage_store(spark, tables_dir, f"{root}/store", CHANGE_TOPICS)
-    q = stateful.start_window_counts(store_stream(spark, store, CHANGE_TOPICS), catalog(spark, tables_dir),
-                                     f"{root}/lake", f"{root}/checkpoint", watermark=watermark)
-    ingest.await_all([q])
+def stream_watermarked_window_counts(spark, tables_dir, watermark: str = "2 hours", steps: int = 8):
+    """Change events per topic and hour of capture time; events later than the watermark are dropped.
+
+    The archive is replayed in ``steps`` parts in the order its records arrived, each
+    a micro-batch of the same query, so that an event is late if it was late then.
+    """
+    root, cat = run_dir(spark, "stream_watermarked_window_counts"), catalog(spark, tables_dir)
+    archive = read_table(spark, tables_dir, "topic_records").filter(F.col("topic").isin(list(CHANGE_TOPICS)))
+    cuts = archive.agg(F.percentile_approx("timestamp", [i / steps for i in range(1, steps)])).first()[0] or []
+    part = sum((F.coalesce(F.col("timestamp") > F.lit(cut), F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+    for step in range(len(cuts) + 1):
+        topic_store.publish(distinct_records(archive.filter(part == step).select(*topic_store.RECORD_COLUMNS)), f"{root}/store")
+        q = stateful.start_window_counts(store_stream(spark, f"{root}/store", CHANGE_TOPICS), cat,
+                                         f"{root}/lake", f"{root}/checkpoint", watermark=watermark)
+        ingest.await_all([q])
     return read_lake(spark, f"{root}/lake")
 
 

@@ -98,6 +98,28 @@ def test_window_counts_never_exceed_hourly_counts(spark, sf001):
     assert windowed and all(n <= hourly[k] for k, n in windowed.items())
 
 
+def test_windows_lose_exactly_the_late_events(spark, sf001):
+    from collections import Counter
+
+    from cdclake.operators.envelopes import decodable, decode_heads
+    from cdclake.sources.tables import CHANGE_TOPICS, topic_records
+    steps, hour, allowed = 4, 3_600_000, 7_200_000
+    archive = spark.read.parquet(f"{sf001}/topic_records.parquet").filter(F.col("topic").isin(list(CHANGE_TOPICS)))
+    cuts = archive.agg(F.percentile_approx("timestamp", [i / steps for i in range(1, steps)])).first()[0]
+    heads = decodable(decode_heads(topic_records(spark, sf001, CHANGE_TOPICS, ["value", "timestamp"]), reports.catalog(spark, sf001)))
+    events = heads.select("topic", F.col("data.ts_ms").alias("ms"), "timestamp").where("ms IS NOT NULL").collect()
+    mark, counts, late = 0, Counter(), 0
+    for step in range(steps):
+        arrived = [e for e in events if sum(e.timestamp > cut for cut in cuts) == step]
+        in_time = [e for e in arrived if (e.ms // hour + 1) * hour > mark]
+        late += len(arrived) - len(in_time)
+        counts.update((e.topic, e.ms // hour * hour) for e in in_time)
+        mark = max(mark, *(e.ms - allowed for e in arrived))
+    got = {(r.topic, r.ms): r.events for r in streams.stream_watermarked_window_counts(spark, sf001, steps=steps)
+           .withColumn("ms", F.unix_millis("window_start")).collect()}
+    assert late > 0 and got == {key: n for key, n in counts.items() if key[1] + hour <= mark}
+
+
 def test_topic_log_matches_tolerant_decode(spark, sf001):
     logged = {(r.topic, r.partition, r.offset): (r.payload is None, r.error is None)
               for r in streams.log_change_topics(spark, sf001).collect()}
