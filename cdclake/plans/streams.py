@@ -206,7 +206,7 @@ def stream_price_band_counts(spark, tables_dir):
     return read_current(spark, f"{root}/counts")
 
 
-def stream_watermarked_window_counts(spark, tables_dir, watermark: str = "2 hours", steps: int = 8):
+def stream_watermarked_window_counts(spark, tables_dir, watermark: str = "2 hours", steps: int = 4):
     """Change events per topic and hour of capture time; events later than the watermark are dropped.
 
     The archive is replayed in ``steps`` parts in the order its records arrived, each
