@@ -1,4 +1,4 @@
-"""Text jobs over the tables ``documents``, ``pages``, ``labels`` and ``benchmark``.
+"""Jobs over the tables ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each job is a function (spark, tables) that applies one operator of this package
 to a whole table and returns one row per input row.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdclake.llm import byte_bpe, decontaminate, html_text, language_model, licenses, personal_data, quality_model, quality_rules, simhash, warc
+from cdclake.llm import byte_bpe, decontaminate, html_text, language_model, licenses, personal_data, quality_model, quality_rules, simhash, similar_vectors, warc
 from cdclake.llm.labelled import fold
 from cdclake.session import materialize, run_dir
 from cdclake.sources.tables import read_table
@@ -91,3 +91,9 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def similar_vector_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's links to others of its label and its group; one vector of each group is kept."""
+    found = similar_vectors.near_duplicate_vectors(read_table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
