@@ -2,9 +2,9 @@
 
 A framed value is byte 0x00, a 4-byte big-endian schema id, then one Avro binary
 datum written with that schema.  Spark's own Avro functions are a separate
-package, so the payload is decoded in Arrow batches by ``mapInArrow`` with
-readers generated per schema pair (``avro_codegen``); everything before and
-after decoding stays in Spark.  Records, unions and primitive types are read.
+package, so payloads are decoded by ``mapInArrow``: the rows of an Arrow batch are
+grouped by their writer schema, and each group is read column by column
+(``avro_columns``).  Records, unions and primitive types are read.
 
 Each value is read with its writer schema (the id in its frame, which must be
 registered under ``<topic><suffix>``) and then mapped by field name into a reader
@@ -15,25 +15,76 @@ their defaults.  Undecodable values are reported, never silently dropped.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from cdclake.operators.avro_codegen import AvroDecodeError, ColumnReader, compile_decoder
-from cdclake.sources.catalog import SchemaCatalog, parse_schema, spark_type
+from cdclake.operators.avro_columns import ERRORS, PADDING, Datums, arrow_type
+from cdclake.sources.catalog import SchemaCatalog, UnsupportedSchema, parse_schema, spark_type
 
 # Reasons an undecodable value is rejected, in the order they are checked.
 REASONS = ("short", "magic", "unknown_schema", "bad_payload")
 
 
-def _json_ready(value):
-    if isinstance(value, dict):
-        return {k: _json_ready(v) for k, v in value.items()}
-    if isinstance(value, bytes):
-        return value.decode("latin-1")
-    return value
+class Frames:
+    """The framed values of one Arrow batch: where they lie, their schema ids, and what is wrong with them."""
+
+    def __init__(self, values: pa.Array, topics: pa.Array):
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset:values.offset + len(values) + 1]
+        body = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
+        self.data = np.concatenate([body, np.zeros(PADDING, np.uint8)])
+        self.starts, self.ends = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
+        self.given = values.is_valid().to_numpy(zero_copy_only=False)
+        self.reason = np.full(len(values), -1)
+        self.error, self.messages = np.full(len(values), -1), []
+        sizes, first = self.ends - self.starts, self.data[self.starts]
+        self.fail(self.given & (sizes < 5), "short", "value shorter than the 5-byte frame")
+        self.fail(self.given & (sizes >= 5) & (first != 0), "magic", "first byte is not 0x00")
+        self.framed = self.given & (self.reason < 0)
+        id_bytes = self.data[self.starts[:, None] + np.arange(1, 5)]
+        self.schema_ids = np.ascontiguousarray(id_bytes).view(">i4")[:, 0].astype(np.int64)
+        self.topics = topics.dictionary_encode()
+
+    def fail(self, rows: np.ndarray, reason: str, message: str) -> None:
+        """Mark rows (a mask or indices) as undecodable."""
+        self.reason[rows], self.error[rows] = REASONS.index(reason), len(self.messages)
+        self.messages.append(message)
+
+    def by_schema(self) -> Iterator[tuple[str | None, int, np.ndarray]]:
+        """Topic, schema id and rows of each group of equally written values."""
+        rows = np.flatnonzero(self.framed)
+        codes = self.topics.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        keys, group = np.unique(np.column_stack([codes[rows], self.schema_ids[rows]]), axis=0, return_inverse=True)
+        for k, (topic, schema_id) in enumerate(keys.tolist()):
+            yield self.topics.dictionary[topic].as_py() if topic >= 0 else None, schema_id, rows[group.reshape(-1) == k]
+
+    def status(self) -> list[pa.Array]:
+        """The columns ``schema_id``, ``reason`` and ``error``."""
+        pick = lambda texts, at: pa.array(texts, pa.string()).take(pa.array(at, mask=at < 0))
+        return [pa.array(self.schema_ids.astype(np.int32), mask=~self.framed), pick(list(REASONS), self.reason), pick(self.messages, self.error)]
+
+
+class Shape:
+    """One output column: values read so far in the shape of ``reader``, each with its row."""
+
+    def __init__(self, reader):
+        self.reader, self.parts, self.rows = reader, [], []
+
+    def take(self, n: int) -> pa.Array:
+        """The column over all ``n`` rows, NULL where none was read; starts anew."""
+        if not self.parts:
+            return pa.nulls(n, arrow_type(self.reader))
+        rows, place = np.concatenate(self.rows), np.full(n, -1)
+        place[rows[rows >= 0]] = np.flatnonzero(rows >= 0)
+        column = pa.concat_arrays(self.parts).take(pa.array(place, mask=place < 0))
+        self.parts, self.rows = [], []
+        return column
 
 
 def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value",
@@ -55,91 +106,61 @@ def decode_frames(df: DataFrame, catalog: SchemaCatalog, *, column: str = "value
     """
     if keep_column is None:
         keep_column = column != "value"
-    registered = catalog.registered()
+    registered = {key: text for key, text in catalog.registered().items() if key[0].endswith(suffix)}
+    writers = {key: tree for key, text in registered.items() if (tree := readable_schema(text)) is not None}
     if isinstance(reader, (dict, list)):
         reader = json.dumps(reader)
-    reader_tree = parse_schema(reader) if reader else None
-    extra = [T.StructField("schema_id", T.IntegerType(), True),
-             T.StructField("reason", T.StringType(), True),
-             T.StructField("error", T.StringType(), True)]
-    if reader_tree is not None:
-        extra.append(T.StructField(data_col, spark_type(reader_tree), True))
-    if as_json:
-        extra.append(T.StructField("payload", T.StringType(), True))
-    if column == "value":
-        extra.insert(0, T.StructField("tombstone", T.BooleanType(), False))
-    kept_fields = [f for f in df.schema.fields if keep_column or f.name != column]
-    out_schema = T.StructType(kept_fields + extra)
-    names = [f.name for f in extra]
-    value_idx = df.columns.index(column)
-    topic_idx = df.columns.index(topic_col)
-
-    messages = {"short": "value shorter than the 5-byte frame"}
-
-    def run(batches):
-        # The reader's shape is fixed, so values are written straight into its columns.
-        columns = ColumnReader(reader_tree, lambda node: to_arrow_type(spark_type(node))) \
-            if reader_tree is not None else None
-        # (topic, schema id) -> (column decoder, plain decoder), or None when not registered
-        decoders = {}
-
-        def decoders_for(topic, sid):
-            key = (topic, sid)
-            if key not in decoders:
-                json_text = registered.get((f"{topic}{suffix}", sid))
-                if json_text is None:
-                    decoders[key] = None
-                else:
-                    writer = parse_schema(json_text)
-                    # Without a reader or JSON output the value is still decoded, to validate it.
-                    decoders[key] = (columns.decoder(writer) if columns is not None else None,
-                                     compile_decoder(writer) if as_json or columns is None else None)
-            return decoders[key]
-
+    # the columns to read: the reader's, and for JSON one for every different writer schema
+    readers = {data_col: parse_schema(reader)} if reader else {}
+    written = {f"__payload{k}": json.loads(text) for k, text in enumerate(sorted({json.dumps(w) for w in writers.values()}))} if as_json else {}
+    status = [T.StructField("tombstone", T.BooleanType(), False)] if column == "value" else []
+    status += [T.StructField("schema_id", T.IntegerType()), T.StructField("reason", T.StringType()), T.StructField("error", T.StringType())]
+    kept = [f for f in df.schema.fields if keep_column or f.name != column]
+    out_schema = T.StructType(kept + status + [T.StructField(name, spark_type(tree)) for name, tree in (readers | written).items()])
+    value_at, topic_at = df.columns.index(column), df.columns.index(topic_col)
+    kept_at = [i for i, name in enumerate(df.columns) if keep_column or name != column]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shapes = {name: Shape(tree) for name, tree in (readers | written).items()}
         for batch in batches:
-            values = batch.column(value_idx).to_pylist()
-            topics = batch.column(topic_idx).to_pylist()
-            n = len(values)
-            sids, reasons, errors, payloads = [None] * n, [None] * n, [None] * n, [None] * n
-            data_cols = columns.columns() if columns is not None else None
-            for i, (value, topic) in enumerate(zip(values, topics)):
-                if value is None:
-                    pass
-                elif len(value) < 5:
-                    reasons[i], errors[i] = "short", messages["short"]
-                elif value[0] != 0:
-                    reasons[i], errors[i] = "magic", f"first byte is {value[0]:#04x}, not 0x00"
-                else:
-                    sid = int.from_bytes(value[1:5], "big", signed=True)
-                    sids[i] = sid
-                    fns = decoders_for(topic, sid)
-                    if fns is None:
-                        reasons[i] = "unknown_schema"
-                        errors[i] = f"schema id {sid} is not registered for {topic}{suffix}"
-                    else:
-                        to_columns, to_plain = fns
-                        try:
-                            if to_plain is not None:
-                                plain = to_plain(value)
-                                if as_json:
-                                    payloads[i] = json.dumps(_json_ready(plain), ensure_ascii=False)
-                            if to_columns is not None:
-                                to_columns(value, data_cols)
-                        except AvroDecodeError as exc:
-                            payloads[i] = None
-                            reasons[i], errors[i] = "bad_payload", f"payload does not match schema {sid}: {exc}"
-                # Every row leaves exactly one entry in the data columns.
-                if data_cols is not None and len(data_cols[0]) == i:
-                    columns.null_row(data_cols)
-            out = [pa.array([v is None for v in values], type=pa.bool_())] if column == "value" else []
-            out += [pa.array(sids, type=pa.int32()), pa.array(reasons, type=pa.string()),
-                    pa.array(errors, type=pa.string())]
-            if columns is not None:
-                out.append(columns.to_arrow(data_cols))
-            if as_json:
-                out.append(pa.array(payloads, type=pa.string()))
-            keep = [i for i in range(batch.num_columns) if keep_column or i != value_idx]
-            arrays = [batch.column(i) for i in keep] + out
-            yield pa.RecordBatch.from_arrays(arrays, names=[batch.schema.names[i] for i in keep] + names)
-
-    return df.mapInArrow(run, out_schema)
+            frames = Frames(batch.column(value_at), batch.column(topic_at))
+            for topic, schema_id, rows in frames.by_schema():
+                writer = writers.get((f"{topic}{suffix}", schema_id))
+                if writer is None:
+                    lacks = "readable" if (f"{topic}{suffix}", schema_id) in registered else "registered"
+                    frames.fail(rows, "unknown_schema", f"schema id {schema_id} is not {lacks} for {topic}{suffix}")
+                    continue
+                # without a column to read, values are still read to check them
+                for shape in [s for name, s in shapes.items() if name in readers or s.reader == writer] or [Shape(writer)]:
+                    datums = Datums(frames.data, frames.starts[rows] + 5, frames.ends[rows])
+                    shape.parts.append(datums.column(writer, shape.reader))
+                    shape.rows.append(np.where(datums.errors == 0, rows, -1))
+                for error in np.unique(datums.errors[datums.errors > 0]):
+                    frames.fail(rows[datums.errors == error], "bad_payload", f"payload does not match schema {schema_id}: {ERRORS[error]}")
+            flags = [pa.array(~frames.given)] if column == "value" else []
+            arrays = [batch.column(i) for i in kept_at] + flags + frames.status() + [s.take(batch.num_rows) for s in shapes.values()]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
+
+    decoded = df.mapInArrow(run, out_schema)
+    if not as_json:
+        return decoded
+    return decoded.withColumn("payload", F.coalesce(F.lit(None).cast("string"), *[_json(c, tree) for c, tree in written.items()])).drop(*written)
+
+
+def readable_schema(text: str):
+    """The parsed schema, or None if it has a type that is not read here."""
+    try:
+        tree = parse_schema(text)
+        spark_type(tree)
+        return tree
+    except UnsupportedSchema:
+        return None
+
+
+def _json(column: str, tree) -> Column:
+    """A value as JSON text, NULL fields included."""
+    with_nulls = {"ignoreNullFields": "false"}
+    if isinstance(spark_type(tree), T.StructType):
+        return F.to_json(column, with_nulls)
+    wrapped = F.to_json(F.struct(F.col(column).alias("v")), with_nulls)  # only structs can be written: {"v":...}
+    return F.when(F.col(column).isNotNull(), F.substring(wrapped, F.lit(6), F.length(wrapped) - 6))

@@ -30,7 +30,7 @@ def parse_schema(schema: str | dict | list) -> dict | str:
     Supported: primitives, records and unions.  Records keep their short name
     and full name; every field keeps its default when it has one.
     """
-    if isinstance(schema, str) and schema.strip()[:1] in ("{", "["):
+    if isinstance(schema, str) and schema.strip()[:1] in ("{", "[", '"'):
         schema = json.loads(schema)
     names: dict[str, dict] = {}
 
