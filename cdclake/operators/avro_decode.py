@@ -60,9 +60,11 @@ class Frames:
         """Topic, schema id and rows of each group of equally written values."""
         rows = np.flatnonzero(self.framed)
         codes = self.topics.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        keys, group = np.unique(np.column_stack([codes[rows], self.schema_ids[rows]]), axis=0, return_inverse=True)
-        for k, (topic, schema_id) in enumerate(keys.tolist()):
-            yield self.topics.dictionary[topic].as_py() if topic >= 0 else None, schema_id, rows[group.reshape(-1) == k]
+        keys = (codes[rows] << 32) + self.schema_ids[rows]
+        while len(rows):  # once per group, and there are few
+            schema_id, own = int(self.schema_ids[rows[0]]), keys == keys[0]
+            yield self.topics.dictionary[codes[rows[0]]].as_py() if codes[rows[0]] >= 0 else None, schema_id, rows[own]
+            rows, keys = rows[~own], keys[~own]
 
     def status(self) -> list[pa.Array]:
         """The columns ``schema_id``, ``reason`` and ``error``."""

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from cdclake.functions.scalar import (MAX_TEXT_LENGTH, _rounded_number, is_integer_text, is_number,
                                       null_tokens_to_null, text_too_long)
-from cdclake.operators.ordered import with_running_sum
+from cdclake.operators.ordered import numbered, with_running_sum
 
 LINE = ("file_name", "line_no")
 # Lines per bucket when numbering lines in file order.
-LINE_BUCKET = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,7 @@ def infer_types(lines: DataFrame, table: str, sample_rows: int | None = None) ->
             F.sum(F.when(v.isNotNull() & ~is_number(v), 1).otherwise(0)).alias(f"{c}__not_num"),
             F.sum(F.when(v.isNotNull() & ~F.lower(v).isin("true", "false"), 1).otherwise(0)).alias(f"{c}__not_bool"),
         ]
-    stats = scanned.agg(*aggs)
-    parts = []
+    types = []
     for c in cols:
         rows, filled = F.col(f"{c}__rows"), F.col(f"{c}__filled")
         no_null = filled == rows
@@ -99,9 +97,8 @@ def infer_types(lines: DataFrame, table: str, sample_rows: int | None = None) ->
             .when((F.col(f"{c}__not_num") == 0), F.lit("DECIMAL(10,2)")) \
             .when(no_null & (F.col(f"{c}__not_bool") == 0), F.lit("BOOLEAN")) \
             .otherwise(F.lit(f"VARCHAR({MAX_TEXT_LENGTH})"))
-        parts.append(stats.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                  sql_type.alias("sql_type")))
-    return reduce(DataFrame.unionByName, parts)
+        types.append(F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), sql_type.alias("sql_type")))
+    return scanned.agg(*aggs).select(F.inline(F.array(*types)))  # one scan for all columns
 
 
 def convert_cells(df: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -186,10 +183,7 @@ def new_lines(lines: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def serial_ids(first_lines: DataFrame, start_after: int) -> DataFrame:
     """Dense ids ``start_after + 1, + 2, ...`` in (file_name, line_no) order."""
-    numbered = with_running_sum(first_lines, keys=[], order=list(LINE),
-                                bucket=F.struct("file_name", F.floor(F.col("line_no") / LINE_BUCKET)),
-                                value=F.lit(1), out="__n")
-    return numbered.withColumn("id", (F.lit(start_after) + F.col("__n")).cast("bigint")).drop("__n")
+    return numbered(first_lines, LINE, "id", start_after)
 
 
 def first_line_per_key(lines: DataFrame, key: str) -> DataFrame:

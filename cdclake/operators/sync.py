@@ -19,8 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.operators.loading import LINE, LINE_BUCKET, LoadSpec, convert_cells, invalid_reason, scan_lines
-from cdclake.operators.ordered import with_running_sum
+from cdclake.operators.loading import LINE, LoadSpec, convert_cells, invalid_reason, scan_lines
+from cdclake.operators.ordered import numbered
 
 
 def classify(lines: DataFrame, table: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -55,11 +55,7 @@ def classify(lines: DataFrame, table: DataFrame, spec: LoadSpec) -> DataFrame:
 def inserted_rows(classified: DataFrame, spec: LoadSpec, max_id: int) -> DataFrame:
     """The inserted lines as table rows with ids after ``max_id`` in file order."""
     ins = classified.filter(F.col("outcome") == "inserted")
-    numbered = with_running_sum(ins, keys=[], order=list(LINE),
-                                bucket=F.struct("file_name", F.floor(F.col("line_no") / LINE_BUCKET)),
-                                value=F.lit(1), out="__n")
-    return numbered.select((F.lit(max_id) + F.col("__n")).cast("bigint").alias("id"), *LINE,
-                           *[F.col(f"v_{c}").alias(c) for c in spec.names])
+    return numbered(ins, LINE, "__id", max_id).select(F.col("__id").alias("id"), *LINE, *[F.col(f"v_{c}").alias(c) for c in spec.names])
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

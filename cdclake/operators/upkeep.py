@@ -20,7 +20,7 @@ HISTORY_POSITION = ("kafka_partition", "kafka_offset")
 
 
 def _file_sizes(spark: SparkSession, table: str, names: list[str]) -> list[int]:
-    return [size for name in names for size in fs.sizes(spark, f"{table}/{name}/part-*")]
+    return [size for folder in lake.data_folders(spark, table, names) for size in fs.sizes(spark, f"{folder}/part-*")]
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int) -> tuple[int, int]:

@@ -1,7 +1,8 @@
 """Loading incoming CSV lines into keyed tables, once or file by file.
 
 A load is described by data: the table spec (columns, declared types, natural
-key), where its lines are, where its keyed table is and where rejected lines
+key), where its lines are (a Parquet table or a folder of header CSV files), where
+its keyed table is (a Parquet folder or a database table) and where rejected lines
 go.  Every input is checked before anything is written; a missing keyed table
 is created with ``id`` plus the spec columns.  Outcomes are computed in one
 distributed pass and written to the shared folder before the table is appended
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdclake.operators import sync
-from cdclake.operators.loading import LINE, PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec, infer_types
+from cdclake.operators.loading import LINE, PRODUCTS_SPEC, TRANSACTIONS_SPEC, USERS_SPEC, LoadSpec, infer_types, read_csv_files
 from cdclake.session import materialize, run_dir
 from cdclake.sinks import fs
+from cdclake.sources import jdbc
 
 _SQL_TYPES = {"VARCHAR(255)": T.StringType(), "DECIMAL(10,2)": T.DecimalType(10, 2), "INTEGER": T.IntegerType(),
               "BOOLEAN": T.BooleanType()}
@@ -29,10 +31,33 @@ _SQL_TYPES = {"VARCHAR(255)": T.StringType(), "DECIMAL(10,2)": T.DecimalType(10,
 
 @dataclass(frozen=True)
 class LoadJob:
+    """``database`` holds the JDBC ``url`` and ``properties`` if ``table_path`` names a table there, which must exist."""
+
     spec: LoadSpec
     lines_path: str
     table_path: str
     quarantine_path: str
+    database: dict | None = None
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a load: header CSV files if ``path`` is one or a folder of them, else a Parquet table."""
+    is_csv = path.endswith(".csv") or fs.glob(spark, f"{path}/*.csv")
+    return read_csv_files(spark, path) if is_csv else spark.read.parquet(path)
+
+
+def read_keyed(spark: SparkSession, job: LoadJob) -> DataFrame:
+    """The keyed table of a load as it is now."""
+    if job.database:
+        return jdbc.read_keyed_table(spark, job.database["url"], job.table_path, job.database["properties"])
+    return spark.read.parquet(job.table_path)
+
+
+def append_keyed(job: LoadJob, rows: DataFrame) -> None:
+    if job.database:
+        jdbc.append_rows(rows, job.database["url"], job.table_path, job.database["properties"])
+    else:
+        rows.write.mode("append").parquet(job.table_path)
 
 
 def _table_schema(spec: LoadSpec) -> T.StructType:
@@ -46,13 +71,13 @@ def prepare(spark: SparkSession, jobs: list[LoadJob]) -> None:
     if missing:
         raise FileNotFoundError(f"missing input lines: {', '.join(missing)}")
     for j in jobs:
-        if not fs.exists(spark, j.table_path):
+        if not j.database and not fs.exists(spark, j.table_path):
             spark.createDataFrame([], _table_schema(j.spec)).write.parquet(j.table_path)
 
 
 def _load(spark: SparkSession, job: LoadJob, lines: DataFrame) -> DataFrame:
     """Load ``lines`` against the table as it is now; (inserted, rejected)."""
-    table = spark.read.parquet(job.table_path)
+    table = read_keyed(spark, job)
     classified = materialize(sync.classify(lines, table, job.spec), run_dir(spark, f"outcomes-{job.spec.table}"))
     top = table.agg(F.max("id")).first()[0] or 0
     typed = table.schema
@@ -63,7 +88,7 @@ def _load(spark: SparkSession, job: LoadJob, lines: DataFrame) -> DataFrame:
     if fs.exists(spark, job.quarantine_path):  # a repeated load quarantines no line twice
         rejected = rejected.join(spark.read.parquet(job.quarantine_path).select(*LINE), list(LINE), "left_anti")
     materialize(rejected, run_dir(spark, f"rejected-{job.spec.table}")).write.mode("append").parquet(job.quarantine_path)
-    rows.write.mode("append").parquet(job.table_path)
+    append_keyed(job, rows)
     count = lambda outcome: F.count(F.when(F.col("outcome") == outcome, 1))
     return classified.agg(count("inserted").alias("inserted"), count("rejected").alias("rejected"))
 
@@ -75,7 +100,7 @@ def _each(jobs: list[LoadJob], load) -> list[DataFrame]:
 
 
 def _load_once(spark: SparkSession, job: LoadJob) -> DataFrame:
-    return _load(spark, job, spark.read.parquet(job.lines_path)).select(F.lit(job.spec.table).alias("table_name"), "inserted", "rejected")
+    return _load(spark, job, read_lines(spark, job.lines_path)).select(F.lit(job.spec.table).alias("table_name"), "inserted", "rejected")
 
 
 def sync_tables(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
@@ -93,7 +118,7 @@ def sync_file_by_file(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
 
 
 def _load_by_file(spark: SparkSession, job: LoadJob) -> DataFrame:
-    lines = spark.read.parquet(job.lines_path)
+    lines = read_lines(spark, job.lines_path)
     files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     loaded = [_load(spark, job, lines.filter(F.col("file_name").eqNullSafe(name))).select(
         F.lit(job.spec.table).alias("table_name"), F.lit(name).cast("string").alias("file_name"), "inserted", "rejected") for name in files]
@@ -112,7 +137,7 @@ def table_spec(spark: SparkSession, lines_path: str, table_path: str, table: str
         names = {kind.simpleString(): name for name, kind in _SQL_TYPES.items()} | {"bigint": "INTEGER"}
         columns = [(f.name, names[f.dataType.simpleString()]) for f in spark.read.parquet(table_path).schema if f.name != "id"]
     else:
-        columns = [(r.column_name, r.sql_type) for r in infer_types(spark.read.parquet(lines_path), table).collect()]  # a row per column
+        columns = [(r.column_name, r.sql_type) for r in infer_types(read_lines(spark, lines_path), table).collect()]  # a row per column
     return LoadSpec(table, tuple(columns), key)
 
 

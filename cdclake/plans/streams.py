@@ -21,7 +21,7 @@ from cdclake.sinks.lake import SchemaConflict, append_batch, read_lake
 from cdclake.sinks.tables import read_current
 from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, distinct_records, read_table
 from cdclake.streaming import ingest, stateful
-from cdclake.streaming.sources import store_stream
+from cdclake.streaming.sources import BATCH_BYTES, kafka_stream, store_stream
 
 # Records stamped from this UTC time on carry the added column.
 EVOLUTION_CUTOVER = "2026-03-21 00:00:00"
@@ -36,29 +36,33 @@ def stage_store(spark, tables_dir, root: str, topics=None, records_per_file: int
     return root
 
 
-def _ingest_one(spark, tables_dir, name: str, root: str | None = None) -> DataFrame:
+def _ingest_one(spark, tables_dir, name: str, root: str | None = None, batch_bytes: int = BATCH_BYTES, records_per_file: int = 0) -> DataFrame:
     table = ingest.INGEST_TABLES[name]
     root = root or run_dir(spark, f"stream_{name}_to_lake")
-    store = stage_store(spark, tables_dir, f"{root}/store", [table.topic])
-    q = ingest.start_ingest(store_stream(spark, store, [table.topic]), catalog(spark, tables_dir), table,
-                            f"{root}/lake/{name}", f"{root}/quarantine/{name}", f"{root}/checkpoints/{name}")
+    store = stage_store(spark, tables_dir, f"{root}/store", [table.topic], records_per_file)
+    q = ingest.start_ingest(store_stream(spark, store, [table.topic], batch_bytes=batch_bytes), catalog(spark, tables_dir), table,
+                            f"{root}/lake/{name}", f"{root}/checkpoints/{name}")
     ingest.await_all([q])
     return read_lake(spark, f"{root}/lake/{name}")
 
 
-def stream_products_to_lake(spark, tables_dir):
-    """Products change topic to its history table, one row per decodable record or tombstone."""
-    return _ingest_one(spark, tables_dir, "products")
+def stream_products_to_lake(spark, tables_dir, **options):
+    """Products change topic to its history table, one row per decodable record or tombstone.
+
+    ``options`` of the three single streams: ``root`` (an earlier run's folder, to
+    resume it), ``batch_bytes`` (files per micro-batch) and ``records_per_file``.
+    """
+    return _ingest_one(spark, tables_dir, "products", **options)
 
 
-def stream_transactions_to_lake(spark, tables_dir):
+def stream_transactions_to_lake(spark, tables_dir, **options):
     """Transactions change topic to its history table."""
-    return _ingest_one(spark, tables_dir, "transactions")
+    return _ingest_one(spark, tables_dir, "transactions", **options)
 
 
-def stream_users_to_lake(spark, tables_dir, root: str | None = None):
+def stream_users_to_lake(spark, tables_dir, root: str | None = None, **options):
     """Users change topic to its history table."""
-    return _ingest_one(spark, tables_dir, "users", root)
+    return _ingest_one(spark, tables_dir, "users", root, **options)
 
 
 def run_three_tables(spark, tables_dir, root: str, records_per_file: int = 0, files_per_batch: int | None = None) -> dict[str, str]:
@@ -67,25 +71,28 @@ def run_three_tables(spark, tables_dir, root: str, records_per_file: int = 0, fi
     return ingest_store(spark, catalog(spark, tables_dir), root, files_per_batch)
 
 
-def ingest_store(spark, cat, root: str, files_per_batch: int | None = None) -> dict[str, str]:
-    """Take what is new in ``<root>/store`` into the three history tables under ``<root>/lake``."""
-    store, queries, paths = f"{root}/store", [], {}
+def ingest_store(spark, cat, root: str, files_per_batch: int | None = None, brokers: str | None = None) -> dict[str, str]:
+    """Take what is new in ``<root>/store``, or on the Kafka cluster at ``brokers``, into the three history tables under ``<root>/lake``."""
+    queries, paths = [], {}
     for name, table in ingest.INGEST_TABLES.items():
         paths[name] = f"{root}/lake/{name}"
-        records = store_stream(spark, store, [table.topic], max_files_per_trigger=files_per_batch)
-        queries.append(ingest.start_ingest(records, cat, table, paths[name],
-                                           f"{root}/quarantine/{name}", f"{root}/checkpoints/{name}"))
+        records = kafka_stream(spark, brokers, [table.topic]) if brokers else \
+            store_stream(spark, f"{root}/store", [table.topic], max_files_per_trigger=files_per_batch)
+        queries.append(ingest.start_ingest(records, cat, table, paths[name], f"{root}/checkpoints/{name}"))
     ingest.await_all(queries)
     return paths
 
 
-def run_three_table_streams(spark, tables_dir, root: str | None = None):
+def run_three_table_streams(spark, tables_dir, root: str | None = None, brokers: str | None = None):
     """The three ingest streams run together; rows held by each output table at the end.
 
     With the ``root`` of an earlier run the streams resume from their checkpoints
-    and take only records that are new in the archive.
+    and take only records that are new in the archive.  With ``brokers`` they read
+    the topics of that Kafka cluster instead; only the schema catalog is then read
+    from ``tables_dir``.
     """
-    paths = run_three_tables(spark, tables_dir, root or run_dir(spark, "run_three_table_streams"))
+    root = root or run_dir(spark, "run_three_table_streams")
+    paths = ingest_store(spark, catalog(spark, tables_dir), root, brokers=brokers) if brokers else run_three_tables(spark, tables_dir, root)
     # A global count gives one row per table, also for an empty table.
     parts = [read_lake(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("sink"), "rows")
              for n, p in paths.items()]
@@ -108,7 +115,7 @@ def resume_stream_after_crash(spark, tables_dir, records_per_file: int | None =
     crash_batch = crash_batch if records > 2 else 0
     store = stage_store(spark, tables_dir, f"{root}/store", [PRODUCTS_TOPIC], records_per_file)
     cat = catalog(spark, tables_dir)
-    paths = (f"{root}/lake/products", f"{root}/quarantine/products", f"{root}/checkpoints/products")
+    paths = (f"{root}/lake/products", f"{root}/checkpoints/products")
 
     def stop_after_write(batch_id: int) -> None:
         if batch_id == crash_batch:

@@ -49,7 +49,7 @@ def erase_deleted_users(spark, tables_dir):
     rows = lake.read_batches(spark, history, names)
     at = gone.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"))
     lake.replace_batches(rows.join(at, list(upkeep.HISTORY_POSITION), "left_anti").select(*rows.columns), history, names)
-    for made_here in (f"{root}/store", *[f"{history}/{name}" for name in names]):
+    for made_here in (f"{root}/store", *lake.data_folders(spark, history, names)):
         fs.remove_own(spark, made_here)
     return lake.read_lake(spark, history).select("user_id", "user_name", "email", "email_domain", "name_length",
                                                  "kafka_timestamp", "kafka_partition", "kafka_offset")

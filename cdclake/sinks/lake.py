@@ -8,6 +8,10 @@ stored once.  Each batch is checked against the table schema before any of its
 rows is written: new columns are accepted (older rows read them as NULL), a
 column whose type changed is refused.
 
+A batch may carry rows that the table refuses, told by the column ``rejected``.
+They are written in the same pass, into a part of the batch folder that only
+``read_rejected`` reads.
+
 A rewrite (``replace_batches``) puts its rows into a batch folder of its own and
 lists the folders it stands for in ``_replaced``.  The list counts from the moment
 the new folder has committed, so readers see the old rows or the new ones.
@@ -23,6 +27,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdclake.sinks import fs
@@ -30,6 +35,8 @@ from cdclake.sinks import fs
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
+#: Marks refused rows; batches that have it are laid out by it.
+REJECTED = "rejected"
 REWRITTEN = "rewritten-"
 
 
@@ -68,20 +75,27 @@ def writer_id(checkpoint_location: str) -> str:
     return hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:12]
 
 
-def append_batch(batch: DataFrame, table: str, writer: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch to the table, replacing an earlier write of the same batch."""
+def append_batch(batch: DataFrame, table: str, writer: str, batch_id: int, fmt: str = "parquet", notes: tuple[str, ...] = ()) -> None:
+    """Write one batch to the table, replacing an earlier write of the same batch.
+
+    ``notes`` names columns that are kept for ``rejected`` rows only.
+    """
     spark = batch.sparkSession
-    if fmt == "delta":
-        batch.write.format("delta").mode("append").option("mergeSchema", "true") \
-            .option("txnAppId", writer).option("txnVersion", batch_id).save(table)
+    if fmt == "delta":  # a table of its own for refused rows, as Delta tables have one schema
+        parts = {table: batch.where(~F.col(REJECTED)).drop(REJECTED, *notes), f"{table}_rejected": batch.where(REJECTED).select(*notes)} \
+            if REJECTED in batch.columns else {table: batch}
+        for path, rows in parts.items():
+            rows.write.format("delta").mode("append").option("mergeSchema", "true") \
+                .option("txnAppId", writer).option("txnVersion", batch_id).save(path)
         return
     current = table_schema(spark, table)
-    new_schema = merged_schema(current, batch.schema)
+    new_schema = merged_schema(current, batch.drop(REJECTED, *notes).schema)
     if new_schema != current:
         # Widen the table schema first: a crash before the data lands leaves only
         # a column that reads as NULL, never data that readers cannot see.
         fs.write_text(spark, f"{table}/{SCHEMA_FILE}", new_schema.json())
-    batch.write.mode("overwrite").parquet(f"{table}/{writer}-{batch_id:012d}")
+    out = batch.write.mode("overwrite")
+    (out.partitionBy(REJECTED) if REJECTED in batch.columns else out).parquet(f"{table}/{writer}-{batch_id:012d}")
 
 
 def read_lake(spark: SparkSession, table: str, fmt: str = "parquet",
@@ -112,12 +126,24 @@ def batches(spark: SparkSession, table: str) -> list[str]:
     return [name for name in committed if name not in replaced]
 
 
+def data_folders(spark: SparkSession, table: str, names: list[str], rejected: bool = False) -> list[str]:
+    """Where some batches keep their accepted or their rejected rows; batches that have none are left out."""
+    parts = [path.rsplit("/", 2)[1:] for path in fs.glob(spark, f"{table}/*-*/{REJECTED}=*")]
+    wanted = {name for name, part in parts if part == f"{REJECTED}={str(rejected).lower()}"}
+    whole = set() if rejected else set(names) - {name for name, _ in parts}
+    return [f"{table}/{name}" if name in whole else f"{table}/{name}/{REJECTED}={str(rejected).lower()}" for name in names if name in whole | wanted]
+
+
 def read_batches(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
     """The rows of some batch folders under the table's schema."""
-    schema = table_schema(spark, table)
-    if not names:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/{name}" for name in names])
+    schema, folders = table_schema(spark, table), data_folders(spark, table, names)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_rejected(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """What the table has refused, in the columns ``schema``; rewriting a table does not change it."""
+    folders = data_folders(spark, table, _folders(spark, table)[0], rejected=True)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def replace_batches(df: DataFrame, table: str, names: list[str]) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdclake.sinks import fs
-from cdclake.sources.tables import POSITION, TOPIC_RECORD_DDL, distinct_records
+from cdclake.sources.tables import POSITION, TOPIC_RECORD_DDL
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -23,14 +23,15 @@ def record_schema() -> T.StructType:
     return T.StructType.fromDDL(TOPIC_RECORD_DDL)
 
 
-def publish(df: DataFrame, root: str, records_per_file: int = 0) -> None:
-    """Append records to the store, laid out by topic and sorted by position
-    inside each file.  ``records_per_file`` caps file size so a stream over the
-    store can take small micro-batches."""
-    # Range partitioning on the full position keeps each file sorted and
-    # contiguous in offsets while splitting a very busy partition over many tasks.
-    out = df.select(*RECORD_COLUMNS).repartitionByRange("topic", "partition", "offset") \
-        .sortWithinPartitions("topic", "partition", "offset")
+def publish(df: DataFrame, root: str, records_per_file: int = 0, repeated: bool = False) -> None:
+    """Append records to the store, laid out by topic and sorted by time inside
+    each file.  ``records_per_file`` caps file size so a stream over the store can
+    take small micro-batches; ``repeated`` records (equal rows) are stored once."""
+    # Range partitioning by time and position makes each file a stretch of time, splits a
+    # very busy partition over many tasks, and brings equal rows together in the same shuffle.
+    order = ["topic", "timestamp", "partition", "offset"]
+    out = df.select(*RECORD_COLUMNS).repartitionByRange(*order)
+    out = (out.distinct() if repeated else out).sortWithinPartitions(*order)
     writer = out.write.mode("append").partitionBy("topic")
     if records_per_file:
         writer = writer.option("maxRecordsPerFile", records_per_file)
@@ -40,11 +41,17 @@ def publish(df: DataFrame, root: str, records_per_file: int = 0) -> None:
 def publish_archive(archive: DataFrame, root: str, records_per_file: int = 0) -> None:
     """Load an archive export (which may repeat records) into a store: one
     record per position, as a broker holds it.  Positions the store already
-    holds are left out, so publishing an archive again adds only what is new."""
-    spark, records = archive.sparkSession, distinct_records(archive.select(*RECORD_COLUMNS))
+    holds are left out, so publishing an archive again adds only what is new.
+
+    Copies of a record have its time, so only files of the archive's time span are
+    compared with it: publishing newer records reads no older ones."""
+    spark, records = archive.sparkSession, archive.select(*RECORD_COLUMNS)
     if fs.exists(spark, root):
-        records = records.join(read(spark, root).select(*POSITION), list(POSITION), "left_anti")
-    publish(records, root, records_per_file)
+        first, last = records.agg(F.min("timestamp"), F.max("timestamp")).first()
+        known = read(spark, root).where(F.col("timestamp").between(first, last) | F.col("timestamp").isNull()).select(*POSITION)
+        if not known.isEmpty():
+            records = records.join(known, list(POSITION), "left_anti")
+    publish(records, root, records_per_file, repeated=True)
 
 
 def read(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from cdclake.sinks.topic_store import RECORD_COLUMNS, last_offsets, record_schema
 
 
+#: Files that a micro-batch takes; a file is a good deal smaller.
+BATCH_BYTES = 512 << 20
+
+
 def store_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
-                 start: str | dict | None = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
+                 start: str | dict | None = "earliest", max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Records of a topic store as a stream, each tagged with its topic.
 
+    A micro-batch takes new files up to ``batch_bytes`` (one at least), or
+    ``max_files_per_trigger`` of them, so a long backlog is worked off in bounded steps.
+
     ``start`` is ``'earliest'``, ``'latest'`` (only records published after this
     call), or a mapping ``{topic: {partition: offset}}``
     of first offsets to deliver (partitions not named start at their earliest
     offset), like Kafka's ``startingOffsets``.
     """
-    reader = spark.readStream.schema(record_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(root).select(*RECORD_COLUMNS)
+    bound = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", batch_bytes)
+    df = spark.readStream.schema(record_schema()).option(*bound).parquet(root).select(*RECORD_COLUMNS)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
     if start == "latest":

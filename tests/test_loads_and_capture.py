@@ -219,3 +219,52 @@ def test_ignored_edits_are_the_last_valid_line_of_a_stored_key(spark):
     got = sync.ignored_edits(spark.createDataFrame(lines, "file_name string, line_no bigint, name string, price string, category string"),
                              spark.createDataFrame(stored, "id bigint, name string, price decimal(10,2), category string"), PRODUCTS_SPEC)
     assert sorted(map(tuple, got.collect())) == [("products", "mug", "price", None, "3.00"), ("products", "tea", "category", "hot", None)]
+
+
+def test_a_folder_of_header_csv_files_loads_like_its_lines(spark, sf0001, tmp_path):
+    from cdclake.operators.loading import PRODUCTS_SPEC
+    from cdclake.plans import loads
+    lines = spark.read.parquet(f"{sf0001}/csv_products.parquet").where("name not like '%\n%'")
+    first = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    for name in first:
+        own = lines.where(F.col("file_name") == name).orderBy("line_no").select("name", "price", "category").toPandas()
+        (tmp_path / "csv").mkdir(exist_ok=True)
+        own.to_csv(tmp_path / "csv" / name, index=False)
+    lines.write.parquet(str(tmp_path / "lines"))
+    results = []
+    for source in ("csv", "lines"):
+        job = loads.LoadJob(PRODUCTS_SPEC, str(tmp_path / source), str(tmp_path / f"{source}-table"), str(tmp_path / f"{source}-rejected"))
+        report = [tuple(r) for r in loads.sync_tables(spark, [job]).collect()]
+        table = sorted(map(tuple, spark.read.parquet(job.table_path).collect()))
+        assert [row[0] for row in table] == list(range(1, len(table) + 1))
+        results.append((report, table))
+    assert results[0] == results[1] and results[0][0][0][1] > 0
+
+
+def test_a_load_into_a_database_table_uses_its_connector(spark, sf0001, tmp_path, monkeypatch):
+    from cdclake.operators.loading import USERS_SPEC
+    from cdclake.plans import loads
+    stored, appended = spark.read.parquet(f"{sf0001}/db_users.parquet"), []
+    # stand-ins for the connector, as there is no database here
+    monkeypatch.setattr(loads.jdbc, "read_keyed_table", lambda spark, url, table, properties: stored if (url, table) == ("jdbc:x", "users") else None)
+    monkeypatch.setattr(loads.jdbc, "append_rows", lambda rows, url, table, properties: appended.append((url, table, rows.count())))
+    job = loads.LoadJob(USERS_SPEC, f"{sf0001}/csv_users.parquet", "users", str(tmp_path / "rejected"), {"url": "jdbc:x", "properties": {}})
+    report = loads.sync_tables(spark, [job]).first()
+    assert appended == [("jdbc:x", "users", report.inserted)] and report.inserted > 0
+
+
+def test_numbers_are_dense_whatever_the_partitions(spark):
+    from cdclake.operators.ordered import numbered
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1009).alias("a")).repartition(5)
+    got = numbered(rows, ["a"], "n", 10).orderBy("a").collect()
+    assert [r.n for r in got] == list(range(11, 1011))
+    assert numbered(rows.limit(0), ["a"], "n").count() == 0
+
+
+def test_changes_join_the_versions_once_and_types_come_from_one_scan(spark, sf0001):
+    from cdclake.operators.loading import infer_types
+    from cdclake.plans import reports
+    plan = reports.cdc_changes(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1
+    lines = spark.read.parquet(f"{sf0001}/csv_products.parquet")
+    assert infer_types(lines, "products")._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1

@@ -233,7 +233,7 @@ def test_one_failing_stream_stops_the_others(spark, sf0001, tmp_path):
         hook = fail if name == "users" else None
         queries.append(ingest.start_ingest(
             store_stream(spark, store, [table.topic], max_files_per_trigger=1), cat, table,
-            str(tmp_path / "lake" / name), str(tmp_path / "quarantine" / name), str(tmp_path / "ckpt" / name),
+            str(tmp_path / "lake" / name), str(tmp_path / "ckpt" / name),
             available_now=False, on_written=hook))
     with pytest.raises(Exception, match="made-up sink failure"):
         ingest.await_all(queries)
@@ -263,8 +263,7 @@ def test_ingest_previews_rows_of_each_batch(spark, sf0001, tmp_path, caplog):
     store = stage_store(spark, sf0001, str(tmp_path / "store"), ["pg_server.public.users"])
     with caplog.at_level(logging.INFO, logger="cdclake.streaming.ingest"):
         q = ingest.start_ingest(store_stream(spark, store, ["pg_server.public.users"]), catalog(spark, sf0001),
-                                ingest.USERS, str(tmp_path / "lake"), str(tmp_path / "quarantine"),
-                                str(tmp_path / "ckpt"), preview_rows=3)
+                                ingest.USERS, str(tmp_path / "lake"), str(tmp_path / "ckpt"), preview_rows=3)
         ingest.await_all([q])
     previews = [r for r in caplog.records if "Row(" in r.getMessage()]
     assert 0 < len(previews) <= 3
@@ -291,3 +290,60 @@ def test_state_survives_a_merge_that_is_cut_off(spark, tmp_path):
     assert current() == before
     stateful.merge_into_state(spark, second, state, buckets=2)
     assert current() == after
+
+
+@pytest.mark.parametrize("name", ["products", "transactions", "users"])
+def test_small_micro_batches_give_the_same_rows_and_quarantine(spark, sf001, tmp_path, name):
+    from cdclake.sinks import lake
+    from cdclake.streaming import ingest
+    stream, root = getattr(streams, f"stream_{name}_to_lake"), str(tmp_path / "run")
+    cut = stream(spark, sf001, root=root, batch_bytes=60_000, records_per_file=500)
+    assert len(lake.batches(spark, f"{root}/lake/{name}")) > 3
+    columns = [c for c in cut.columns if c != "processed_at"]
+    assert rows(cut, columns) == rows(stream(spark, sf001), columns) and cut.count() > 1000
+    topic = f"pg_server.public.{name}"
+    bad = {(r.topic, r.partition, r.offset, r.reason) for r in ingest.quarantined(spark, f"{root}/lake/{name}").collect()}
+    assert bad == {(r.topic, r.partition, r.offset, r.reason) for r in reports.quarantine_corrupt_records(spark, sf001).collect() if r.topic == topic}
+
+
+def test_each_table_has_a_scheduler_pool_of_its_own(spark, sf0001, tmp_path):
+    from cdclake.plans.reports import catalog
+    from cdclake.streaming import ingest
+    from cdclake.streaming.sources import store_stream
+    assert spark.sparkContext.getConf().get("spark.scheduler.mode") == "FAIR"
+    store, pools = streams.stage_store(spark, sf0001, str(tmp_path / "store")), {}
+    for name, table in ingest.INGEST_TABLES.items():
+        seen = lambda batch_id, name=name: pools.setdefault(name, spark.sparkContext.getLocalProperty("spark.scheduler.pool"))
+        ingest.await_all([ingest.start_ingest(store_stream(spark, store, [table.topic]), catalog(spark, sf0001), table,
+                                              str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"), on_written=seen)])
+    assert pools == {name: name for name in ingest.INGEST_TABLES}
+    assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
+
+
+def test_publishing_newer_records_skips_older_files(spark, tmp_path):
+    import datetime as dt
+
+    from cdclake.sinks import topic_store
+    t0, store = dt.datetime(2026, 3, 5), str(tmp_path / "store")
+    make = lambda days: spark.createDataFrame([(b"k", b"v", "t", 0, 10 * d, t0 + dt.timedelta(days=d)) for d in days], topic_store.record_schema())
+    for days in ([0, 1, 1], [2, 3, 3], [1, 2, 4], [4]):  # with copies inside an archive and of stored records
+        topic_store.publish_archive(make(days), store)
+    assert sorted(r.offset for r in topic_store.read(spark, store).collect()) == [0, 10, 20, 30, 40]
+
+
+def test_loading_an_archive_shuffles_it_once(spark, sf0001, tmp_path, monkeypatch):
+    from cdclake.sinks import topic_store
+    archive, plans = spark.read.parquet(f"{sf0001}/topic_records.parquet"), []
+    write = type(archive).write
+    monkeypatch.setattr(type(archive), "write", property(lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write.fget(df)))
+    topic_store.publish_archive(archive, str(tmp_path / "store"))
+    assert plans[-1].count("Exchange ") == 1
+
+
+def test_streams_read_a_broker_when_given_one(spark, sf0001, tmp_path, monkeypatch):
+    from cdclake.streaming.sources import store_stream
+    store = streams.stage_store(spark, sf0001, str(tmp_path / "store"))
+    # a topic store stands in for the cluster
+    monkeypatch.setattr(streams, "kafka_stream", lambda spark, brokers, topics: store_stream(spark, store, topics) if brokers == "b:9092" else None)
+    counts = lambda df: {r.sink: r.rows for r in df.collect()}
+    assert counts(streams.run_three_table_streams(spark, sf0001, brokers="b:9092")) == counts(streams.run_three_table_streams(spark, sf0001))

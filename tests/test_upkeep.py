@@ -89,7 +89,8 @@ def test_erasing_leaves_no_trace_of_deleted_users(spark, sf001):
     kept = spark.read.option("recursiveFileLookup", True).schema("value binary").parquet(str(root / "topics"))
     text = "\n".join(bytes(r.value).decode("latin-1") for r in kept.where("value IS NOT NULL").collect())
     assert gone and not any(email in text for email in gone) and not (root / "store").exists()
-    assert len(list((root / "lake" / "users").glob("*-*/_SUCCESS"))) == 1
+    # rows of the history lie in the rewritten batch only; the quarantine holds positions and errors
+    assert len({f.parent for f in (root / "lake" / "users").glob("*-*/**/part-*.parquet") if f.parent.name != "rejected=true"}) == 1
 
 
 def test_group_starts_once_and_resumes_from_its_positions(spark, tmp_path):
