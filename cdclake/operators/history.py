@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cdclake.functions.scalar import text_to_decimal
 from cdclake.operators.envelopes import last_events
 from cdclake.operators.ordered import ordered_scan, with_previous, with_running_sum
+from cdclake.session import materialize, run_dir
 
 # Width of the log-sequence ranges an id's events are cut into for ordered walks.
 LSN_BUCKET = 1 << 24
@@ -22,6 +23,11 @@ HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
 
+def decoded_once(events: DataFrame) -> DataFrame:
+    """The few columns a walk needs, written so that walking them several times decodes the topic once."""
+    return materialize(events, f"{run_dir(events.sparkSession, 'decoded')}/events")
+
+
 def _lsn_bucket() -> Column:
     return F.floor(F.col("lsn") / LSN_BUCKET)
 
@@ -64,7 +70,7 @@ def price_history(events: DataFrame) -> DataFrame:
     """
     ev = events.select("id", "op", "ts_ms", "lsn", "offset", "partition",
                        text_to_decimal(F.col("after.price"), 10, 2).alias("price"))
-    ev = with_previous(ev, keys=["id"], order=ORDER, bucket=_lsn_bucket(), cols=["op", "price"])
+    ev = with_previous(decoded_once(ev), keys=["id"], order=ORDER, bucket=_lsn_bucket(), cols=["op", "price"])
     upsert_op = F.col("op").isin("r", "c", "u")
     open_before = F.col("prev_op").isin("r", "c", "u")
     starts = upsert_op & (~open_before | F.col("prev_op").isNull() | ~F.col("price").eqNullSafe(F.col("prev_price")))
@@ -85,7 +91,7 @@ def email_changes(events: DataFrame) -> DataFrame:
     """Every change of a user's email between consecutive 'r'/'c'/'u' events."""
     ev = events.filter(F.col("op").isin("r", "c", "u")).select(
         "id", "ts_ms", "lsn", "offset", "partition", F.col("after.email").alias("email"))
-    ev = with_previous(ev.withColumn("seen", F.lit(True)), keys=["id"], order=ORDER, bucket=_lsn_bucket(),
+    ev = with_previous(decoded_once(ev).withColumn("seen", F.lit(True)), keys=["id"], order=ORDER, bucket=_lsn_bucket(),
                        cols=["email", "seen"], prefix="old_")
     changed = ev.filter(F.col("old_seen").isNotNull() & ~F.col("email").eqNullSafe(F.col("old_email")))
     changed = with_running_sum(changed, keys=["id"], order=ORDER, bucket=_lsn_bucket(), value=F.lit(1),
@@ -131,7 +137,7 @@ def purchases_with_buyer(purchase_events: DataFrame, user_events: DataFrame) ->
         F.col("id").cast("bigint").alias("transaction_id"), F.col("after.user_id").cast("bigint").alias("user_id"),
         text_to_decimal(F.col("after.amount"), 15, 2).alias("amount"), F.col("after.currency").alias("currency"),
         "ts_ms", F.lit(True).alias("bought"))
-    walked = ordered_scan(states.unionByName(bought, allowMissingColumns=True), keys=["user_id"], order=["ts_ms", "bought"],
+    walked = ordered_scan(decoded_once(states.unionByName(bought, allowMissingColumns=True)), keys=["user_id"], order=["ts_ms", "bought"],
                           bucket=F.floor(F.col("ts_ms") / HOUR_MS), maxima={"then": F.col("state")})
     buyer = F.when(F.col("then").isNull(), "unknown").when(F.col("then.op") == "d", "deleted").otherwise("known")
     return walked.where("bought").withColumn("buyer", buyer).select(

@@ -225,7 +225,7 @@ def late_record_report(spark, tables_dir, threshold_ms=600_000):
 def capture_lag_stats(spark, tables_dir):
     """Exact capture-to-delivery delay per change topic: min, median, 99th percentile, max."""
     records = topic_records(spark, tables_dir, CHANGE_TOPICS, ["value", "timestamp"], distinct=False)
-    lags = topic_audits.capture_lags(records, catalog(spark, tables_dir))
+    lags = history.decoded_once(topic_audits.capture_lags(records, catalog(spark, tables_dir)))
     q = sketches.exact_quantiles(lags, ["topic"], "lag_ms", {"p50_ms": 0.5, "p99_ms": 0.99})
     return q.select("topic", "records", F.col("min").alias("min_ms"), "p50_ms", "p99_ms", F.col("max").alias("max_ms"))
 
