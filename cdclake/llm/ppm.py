@@ -10,7 +10,6 @@ does not adds the cost of an escape, and its symbols are excluded further down
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from cdclake.llm.textstats import Texts
 
@@ -73,19 +72,6 @@ class ByteModel:
             else:
                 self.left.append(np.zeros(0))
                 self.left_kinds.append(np.zeros(0))
-        self._index(self.keys[ORDER], self.log_probability(self.keys[ORDER]))
-
-    def _index(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """A hash table with one slot per hash; keys that lose theirs take the long way."""
-        self.shift = np.uint64(64 - max(int(4 * len(keys)).bit_length(), 8))
-        self.slots = np.full(1 << (64 - int(self.shift)), ~np.uint64(0))
-        self.values = np.zeros(len(self.slots))
-        self.slots[self._slot(keys)] = keys
-        won = self.slots[self._slot(keys)] == keys
-        self.values[self._slot(keys[won])] = values[won]
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
     def log_probability(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the probability of each key's symbol after its context."""
@@ -107,14 +93,29 @@ class ByteModel:
         out[open_] -= np.log10(max(SYMBOLS - used, 1))
         return out
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of each text."""
-        texts = Texts(column)
-        keys, doc = symbol_keys(texts)
+
+class KeyValues:
+    """A hash table of 64-bit keys and their values, looked up many at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(64 - max(int(4 * len(keys)).bit_length(), 8))
+        self.slots, self.values = np.zeros(1 << (64 - int(self.shift)), np.uint64), np.zeros(1 << (64 - int(self.shift)))
+        self.taken = np.zeros(len(self.slots), bool)
+        self.slots[self._slot(keys)], self.taken[self._slot(keys)] = keys, True
+        won = self.slots[self._slot(keys)] == keys
+        self.values[self._slot(keys[won])] = values[won]
+        order = np.argsort(keys[~won])  # keys that lost their slot are found by search
+        self.others, self.other_values = keys[~won][order], values[~won][order]
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key (0 if it has none), and whether it has one."""
         slot = self._slot(keys)
-        values = self.values[slot]
-        lost = np.flatnonzero(self.slots[slot] != keys)
-        if len(lost):
-            rest, back = np.unique(keys[lost], return_inverse=True)
-            values[lost] = self.log_probability(rest)[back]
-        return np.bincount(doc, values, texts.n).astype(np.float64)
+        known = (self.slots[slot] == keys) & self.taken[slot]
+        values = np.where(known, self.values[slot], 0.0)
+        rest = np.flatnonzero(~known)
+        place = _find(self.others, keys[rest])
+        values[rest[place >= 0]], known[rest[place >= 0]] = self.other_values[place[place >= 0]], True
+        return values, known
