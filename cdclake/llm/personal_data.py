@@ -24,6 +24,8 @@ ROUNDS = 4
 ACCEPTED = 0.8
 #: A pattern seen around fewer different identifiers says nothing.
 LEAST_SUPPORT = 3
+#: Matches of a text whose positions are added up together.
+RUN = 256
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -50,15 +52,32 @@ def _ranges(text: Column, pattern: str, kind: str, valid) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
     steps = F.zip_with(gaps, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), valid(match).alias("valid")))
-    number = KINDS.index(kind)
+    number, empty = KINDS.index(kind), F.array().cast(SPANS)
 
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + step["size"]).alias("end"))
         return F.struct((start + step["size"]).alias("at"), F.when(step["valid"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(steps, empty, add, lambda done: done["spans"])
+    def placed(runs: Column) -> Column:
+        """The runs' spans, moved by the sizes of the runs before."""
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.concat(at, F.array(F.element_at(at, -1) + run["at"])))
+        return _bound(starts, lambda at: F.flatten(F.transform(runs, lambda run, i: F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + F.get(at, i)).alias("start"), s["kind"].alias("kind"), (s["end"] + F.get(at, i)).alias("end"))))))
+
+    # adding to an array copies it, so positions are first added up within runs of bounded length
+    walk = lambda run: F.aggregate(run, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)
+    return _bound(steps, lambda all_: F.when(F.size(all_) > 0, _bound(F.transform(_runs(all_), walk), placed)).otherwise(empty))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _runs(items: Column) -> Column:
+    """A filled array cut into arrays of ``RUN`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int")), lambda k: F.slice(items, k * RUN + 1, F.lit(RUN)))
 
 
 def _digits(match: Column) -> Column:
@@ -89,7 +108,16 @@ def base_spans(text: Column) -> Column:
 def _identifiers(text: Column, base: Column) -> Column:
     """Runs of letters and digits, four digits at least, that touch no base span."""
     found = _ranges(text, IDENTIFIER, "id", lambda m: F.length(_digits(m)) >= 4)
-    return F.filter(found, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    touches = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(run: Column, spans: Column) -> Column:
+        """Identifiers of a run that touch no span; only spans along the run are looked at."""
+        reach = F.struct(F.element_at(run, 1)["start"].alias("start"), F.element_at(run, -1)["end"].alias("end"))
+        return _bound(F.filter(spans, lambda b: touches(b, reach)), lambda near: F.filter(run, lambda c: ~F.exists(near, lambda b: touches(b, c))))
+
+    both = F.struct(found.alias("found"), base.alias("base"))
+    return _bound(both, lambda x: F.when(F.size(x["found"]) > 0, F.flatten(F.transform(_runs(x["found"]), lambda run: free(run, x["base"]))))
+                  .otherwise(F.array().cast(SPANS)))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -110,8 +138,8 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     # texts without a digit hold no identifier and may only add evidence, so their text is never shuffled
     plain = texts.where(~numbered).withColumn("base", base_spans(F.col("text")))
     spans = marked.select("text", F.concat("base", "__ids").alias("all")).unionByName(plain.select("text", F.col("base").alias("all")))
-    seen = spans.where(F.size("all") > 0).select(key.alias("key"), F.explode("all").alias("span"), "text")
-    around = materialize(seen.select("key", "span", *_context(F.col("text"), F.col("span"))).distinct(), f"{folder}/seen")
+    seen = spans.where(F.size("all") > 0).select(key.alias("key"), F.inline(_contexts(F.col("text"), F.array_sort("all"))))
+    around = materialize(seen.distinct(), f"{folder}/seen")
     accepted = _bootstrap(around, folder)
     more = around.where(F.col("span.kind") == KINDS.index("id")).join(accepted, "value").groupBy("key").agg(F.collect_set("span").alias("__more"))
     out = marked.join(more.withColumnRenamed("key", "__key"), "__key", "left")
@@ -119,14 +147,24 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     return out.select(*names, "base", all_spans.alias("spans")).unionByName(plain.select(*names, "base", F.col("base").alias("spans")))
 
 
-def _context(text: Column, span: Column) -> list[Column]:
-    """The identifier itself and the nearest words before and after it on its line."""
-    before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
-    after = F.substring(text, span["end"] + 1, F.lit(40))
-    word = r"\p{L}+"
-    return [F.substring(text, span["start"] + 1, span["end"] - span["start"]).alias("value"),
-            F.lower(F.regexp_extract(before, rf"({word})[^\p{{L}}\n]*$", 1)).alias("before"),
-            F.lower(F.regexp_extract(after, rf"^[^\p{{L}}\n]*({word})", 1)).alias("after")]
+def _contexts(text: Column, spans: Column) -> Column:
+    """``span``, ``value`` and the nearest words ``before`` and ``after`` it on its line, for each of the sorted spans."""
+    def along(run: Column) -> Column:
+        # finding a place in a text means walking up to it, so each run has its own piece of the text
+        first = F.greatest(F.element_at(run, 1)["start"] - 40, F.lit(0))
+        last = F.array_max(F.transform(run, lambda s: s["end"])) + 40
+        piece = F.struct(F.substring(text, first + 1, last - first).alias("text"), first.alias("first"))
+        return _bound(piece, lambda p: F.transform(run, lambda s: _context(p["text"], s, s["start"] - p["first"], s["end"] - p["first"])))
+
+    return _bound(spans, lambda all_: F.flatten(F.transform(_runs(all_), along)))
+
+
+def _context(text: Column, span: Column, start: Column, end: Column) -> Column:
+    before = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
+    after, word = F.substring(text, end + 1, F.lit(40)), r"\p{L}+"
+    return F.struct(span.alias("span"), F.substring(text, start + 1, end - start).alias("value"),
+                    F.lower(F.regexp_extract(before, rf"({word})[^\p{{L}}\n]*$", 1)).alias("before"),
+                    F.lower(F.regexp_extract(after, rf"^[^\p{{L}}\n]*({word})", 1)).alias("after"))
 
 
 def _bootstrap(around: DataFrame, folder: str) -> DataFrame:
@@ -139,8 +177,10 @@ def _bootstrap(around: DataFrame, folder: str) -> DataFrame:
     for k in range(1, ROUNDS + 1):
         # the extra count keeps every pattern below certainty
         patterns = links.groupBy("pattern").agg(F.count("*").alias("support"), (F.sum("worth") / (F.count("*") + 1)).alias("trust"))
+        # the mean over an identifier's patterns: being seen in many places proves nothing; half of them at least must say something
+        belief = F.when(2 * F.count("trust") >= F.count("*"), 1 - F.exp(F.avg(F.log(1 - F.col("trust"))))).otherwise(0.0)
         judged = links.join(patterns.where(F.col("support") >= LEAST_SUPPORT), "pattern", "left").groupBy("value").agg(
-            F.max("seed").alias("known"), (1 - F.exp(F.sum(F.log(1 - F.coalesce("trust", F.lit(0.0)))))).alias("belief"))
+            F.max("seed").alias("known"), belief.alias("belief"))
         links = materialize(links.drop("worth").join(judged.select("value", F.greatest("known", "belief").alias("worth")), "value"), f"{folder}/links{k}")
     return links.where((F.col("seed") == 0) & (F.col("worth") >= ACCEPTED)).select("value").distinct()
 

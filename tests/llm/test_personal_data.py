@@ -70,3 +70,18 @@ def test_redaction(spark):
     assert (rows[2].text, rows[2].n_chars, rows[3].text) == ("clean text", 99, None)
     assert rows[4].text == "<PHONE>" and set(rows[1].asDict()) == {"doc_id", "text", "n_chars"}
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_common_identifier_stays_whatever_stands_beside_it(spark):
+    words = [a + b for a in "bcdfghjklmnpr" for b in ("ata", "elo", "iru", "omi", "uva", "axe", "ebi", "ify", "ogo", "udu", "arn", "est")]
+    texts = [f"The {w} standard ISO-8601-2019 {w} applies." for w in words[:150]] + [f"Ask {w} at {w} u{i}@example.org {w} now." for i, w in enumerate(words[:150])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + member_rows())], "doc_id bigint, text string")
+    new = {r.text[s.start:s.end] for r in personal_data.find_personal_data(docs).collect() for s in r.spans if s.kind == 4}
+    assert "ISO-8601-2019" not in new and len(new) == 6
+
+
+def test_texts_with_very_many_matches(spark):
+    text = " ".join(f"é user{i}@mail{i % 7}.example.org or AB-{10_000 + i}-X" for i in range(4000))
+    docs = spark.createDataFrame([(1, text), (2, "x@y.zz " * 255), (3, "x@y.zz " * 256), (4, "x@y.zz " * 257)], "doc_id bigint, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        assert spans(row.base) == plain_spans(row.text)
