@@ -1,12 +1,12 @@
 """License notices in documents: exact phrases and a set-similarity join.
 
 ``phrase_matches`` finds where a license's name stands word for word.
-``similar_notices`` joins every line of text with templates of common notices
-and returns each pair in which the line holds at least ``THRESHOLD`` of the
+``similar_notices`` joins every block of a few lines with templates of common
+notices and returns each pair in which the block holds at least ``THRESHOLD`` of the
 template's distinct words.  Words are ordered by how rare they are in the whole
-corpus; a line can only reach the threshold if it holds one of a template's
+corpus; a block can only reach the threshold if it holds one of a template's
 rarest words, is long enough, and has enough words left after the first shared
-one.  All of it is DataFrame functions.
+one.  Licenses that differ in one word are told apart by that word.  All of it is DataFrame functions.
 
 A NULL or empty text has no words and no notices.  Equal texts are compared once.
 """
@@ -29,26 +29,33 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: The opening or the key sentence of common notices.
+#: What Creative Commons adds to "Attribution", short and long.
+_CONDITIONS = {"sa": "sharealike", "nc": "noncommercial", "nd": "noderivatives"}
+_CREATIVE_COMMONS = tuple(
+    (f"cc-by{''.join('-' + c for c in own)}", f"Licensed under {name} {' '.join(words[c] for c in own)} 4.0", " ".join(words[c] for c in own),
+     " ".join(words[c] for c in _CONDITIONS if c not in own))
+    for own in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+    for name, words in (("CC BY", {c: c for c in _CONDITIONS}), ("Creative Commons Attribution", _CONDITIONS)))
+
+#: The opening or the key sentence of common notices; words that must be there, and words that show another license.
 TEMPLATES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
-    ("agpl", "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
-    ("cc0", "The person who associated a work with this deed has dedicated the work to the public domain"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache", ""),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general", "lesser affero"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general", "lesser affero"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "lesser", ""),
+    ("agpl", "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License", "affero", ""),
+    ("mit", "Released under the MIT License", "mit license", ""),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "", ""),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla", ""),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "eclipse", ""),
+    ("cc0", "The person who associated a work with this deed has dedicated the work to the public domain", "", ""),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "", ""),
+    *_CREATIVE_COMMONS,
 )
+#: Notices are often wrapped: this many lines are read as one block.
+BLOCK_LINES = 3
 
 #: Everything between words; what is beyond ASCII belongs to words.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -88,10 +95,13 @@ def phrase_matches(docs: DataFrame) -> DataFrame:
     }).drop("__phrases")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """``key, words``: the distinct words of each line."""
-    line = texts.select("key", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    return line.select("key", F.array_distinct(F.split("line", f"{GAP}+")).alias("words"))
+def _blocks(texts: DataFrame, rare: Column) -> DataFrame:
+    """``key, words``: the distinct words of each block of lines around a line with one of the words ``rare``."""
+    lines = texts.select("key", F.transform(F.split(F.lower("text"), "\n"), lambda line: F.split(line, f"{GAP}+")).alias("lines"))
+    places = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.arrays_overlap(F.element_at("lines", i), rare))
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(F.greatest(i - BLOCK_LINES + 1, F.lit(1)), i))))
+    blocks = F.transform(starts, lambda i: F.array_distinct(F.flatten(F.slice("lines", i, F.lit(BLOCK_LINES)))))
+    return lines.select("key", F.explode(blocks).alias("words"))
 
 
 def word_ranks(docs: DataFrame, words: list[str]) -> dict[str, int]:
@@ -101,26 +111,39 @@ def word_ranks(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {word: k for k, word in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
 
 
-def similar_notices(docs: DataFrame, threshold: float = THRESHOLD, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+def can_reach(known: Column, word: Column, need: Column) -> Column:
+    """Whether a block that first shares ``word`` with a template can share ``need`` words.
+
+    ``known`` holds the block's words that any template has, from the rarest on;
+    what stands before ``word`` there is not in the template.
+    """
+    return F.size(known) - F.array_position(known, word) + 1 >= need
+
+
+def similar_notices(docs: DataFrame, threshold: float = THRESHOLD, templates: tuple[tuple[str, str, str, str], ...] = TEMPLATES) -> DataFrame:
     """``key, labels, score`` for each distinct text with a similar notice; ``key`` is ``text_key()``.
 
-    ``score`` is the largest share of a template's words found in one line.
+    ``score`` is the largest share of a template's words found in one block of lines.
     """
-    sets = [(label, template_words(text)) for label, text in templates]
-    ranks = word_ranks(docs, sorted({w for _, words in sets for w in words}))
+    sets = [(label, template_words(text), must.split(), never.split()) for label, text, must, never in templates]
+    ranks = word_ranks(docs, sorted({w for _, words, _, _ in sets for w in words}))
     index = []
-    for number, (label, words) in enumerate(sets):
+    for number, (label, words, must, never) in enumerate(sets):
         ordered, need = sorted(words, key=ranks.get), math.ceil(threshold * len(words) - 1e-9)
-        index += [(word, number, label, ordered, need, place) for place, word in enumerate(ordered[:len(ordered) - need + 1])]
+        index += [(word, number, label, ordered, need, place, must, never) for place, word in enumerate(ordered[:len(ordered) - need + 1])]
     # the index holds a few words of each template, so it is as small as the template list
-    prefixes = F.broadcast(docs.sparkSession.createDataFrame(index, "word string, template int, label string, ordered array<string>, need int, place int"))
-    rare = F.array(*[F.lit(w) for w in sorted({row[0] for row in index})])
-    candidates = _lines(docs.select(text_key().alias("key"), "text")).where(F.arrays_overlap("words", rare)).distinct()
-    shared = candidates.withColumn("word", F.explode(F.array_intersect("words", rare))).join(prefixes, "word")
-    shared = shared.where((F.size("words") >= F.col("need")) & (F.size("ordered") - F.col("place") >= F.col("need")))
+    prefixes = F.broadcast(docs.sparkSession.createDataFrame(
+        index, "word string, template int, label string, ordered array<string>, need int, place int, must array<string>, never array<string>"))
+    words_of = lambda words: F.array(*[F.lit(w) for w in words])
+    rare = words_of(sorted({row[0] for row in index}))
+    candidates = _blocks(docs.select(text_key().alias("key"), "text"), rare).distinct()
+    candidates = candidates.withColumn("known", F.array_intersect(words_of(sorted(ranks, key=ranks.get)), "words"))
+    shared = candidates.withColumn("word", F.explode(F.array_intersect("known", rare))).join(prefixes, "word")
+    shared = shared.where((F.size("words") >= F.col("need")) & can_reach(F.col("known"), F.col("word"), F.col("need")))
     # a pair is kept at its first shared word only; words before it in the template are then known to be missing
     first = ~F.arrays_overlap(F.expr("slice(ordered, 1, place)"), "words") | (F.col("place") == 0)
-    found = shared.where(first).withColumn("score", F.size(F.array_intersect("ordered", "words")) / F.size("ordered"))
+    fits = (F.size(F.array_except("must", "words")) == 0) & ~F.arrays_overlap("never", "words")
+    found = shared.where(first & fits).withColumn("score", F.size(F.array_intersect("ordered", "words")) / F.size("ordered"))
     return found.where(F.col("score") >= threshold).groupBy("key").agg(F.array_sort(F.collect_set("label")).alias("labels"), F.max("score").alias("score"))
 
 
