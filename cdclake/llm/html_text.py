@@ -4,8 +4,10 @@ The standard library's parser feeds events to ``PageReader``, which cuts a page
 into blocks (what stands between block-level tags) and counts each block's text
 and tags.  The ratios are smoothed with a Gaussian over neighbouring blocks;
 blocks above a threshold are content, and the element that holds most of the
-content is the region whose blocks are returned.  Menus, footers, adverts, forms
-and the like are told by their tag, role or class and never count.
+content is the region whose blocks are returned, with content of the same element
+that borders on it, such as a lead.  Menus, footers, adverts, forms and the like
+are told by their tag, role or class and never count; parts whose class has another
+sense too, such as "related" or "social", only if they are mostly links.
 
 A NULL, empty or textless page gives an empty text.  Unclosed tags are tolerated.
 """
@@ -30,11 +32,17 @@ SKIPPED = frozenset("aside button datalist dialog footer form head iframe menu n
                     "textarea title".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in a class or id that mark such parts where the tag does not.
-SKIPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-                          "footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
-                          "share sharing sidebar signup social sponsor sponsored subscribe widget".split())
+SKIPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comments consent cookie cookies disqus "
+                          "footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
+                          "sidebar signup sponsor sponsored subscribe widget".split())
+#: Words that also name parts of articles; and "comment", which marks one reader's comment unless it stands at a heading or section.
+DOUBTFUL_WORDS = frozenset("related share sharing social".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = frozenset("article body div html main section table tbody td tr".split())
-TRACKED = REGIONS | SKIPPED | {"header"}
+LISTS = frozenset("dl ol ul".split())
+TRACKED = REGIONS | SKIPPED | LISTS | {"header"}
+#: Elements whose end tag may be left out, and what then ends them besides the end of what is around them.
+ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}  # None: any block
 
 _NAME_WORDS = re.compile(r"[^a-z]+")
 
@@ -49,6 +57,7 @@ class PageReader(HTMLParser):
         self.regions: list[int] = []
         self.names: list[str] = ["page"]
         self.skipping = self.links = self.tags = self.linked = 0
+        self.doubtful: list[int] = []  # regions that go if they are mostly links
         self.parts: list[str] = []
 
     def end_block(self) -> None:
@@ -67,15 +76,29 @@ class PageReader(HTMLParser):
         else:
             self.end_block()
             self.links = 0
+            if self.open and self.open[-1][0] in ENDED_BY and (ENDED_BY[self.open[-1][0]] is None or tag in ENDED_BY[self.open[-1][0]]):
+                self.end_element()
         if tag in VOID or (tag not in TRACKED and not attrs):
             return
-        skipped = tag in SKIPPED or _marked(attrs) or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
-        if tag in TRACKED or (skipped and tag not in ("p", "li")):
+        words = set() if tag in HEADINGS else _name_words(attrs)
+        skipped = tag in SKIPPED or not words.isdisjoint(SKIPPED_WORDS) or ("comment" in words and tag != "section") or _hidden(attrs) or (
+            tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
+        doubtful = not words.isdisjoint(DOUBTFUL_WORDS)
+        if tag in TRACKED or skipped or doubtful:
             self.open.append((tag, skipped))
             self.skipping += skipped
+            if doubtful:
+                self.doubtful.append(len(self.names))
             self.regions.append(len(self.names))
             self.names.append(tag)
 
+    def end_element(self) -> str:
+        """End the innermost open element."""
+        tag, skipped = self.open.pop()
+        self.skipping -= skipped
+        self.regions.pop()
+        return tag
+
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in INLINE:
@@ -83,12 +106,8 @@ class PageReader(HTMLParser):
         else:
             self.end_block()
         if any(t == tag for t, _ in self.open):
-            while True:
-                name, skipped = self.open.pop()
-                self.skipping -= skipped
-                self.regions.pop()
-                if name == tag:
-                    break
+            while self.end_element() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -96,13 +115,22 @@ class PageReader(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def _marked(attrs: list[tuple[str, str | None]]) -> bool:
-    for name, value in attrs:
-        if name in ("class", "id") and value and not SKIPPED_WORDS.isdisjoint(_NAME_WORDS.split(value.lower())):
-            return True
-        if (name == "role" and value in SKIPPED_ROLES) or name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-    return False
+def _name_words(attrs: list[tuple[str, str | None]]) -> set[str]:
+    return {word for name, value in attrs if name in ("class", "id") and value for word in _NAME_WORDS.split(value.lower())}
+
+
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any((name == "role" and value in SKIPPED_ROLES) or name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+
+
+def without_link_lists(page: PageReader, share: float = 0.5) -> list[tuple[str, int, int, tuple[int, ...]]]:
+    """The page's blocks, except those of doubtful elements of which ``share`` or more is link text."""
+    gone = set()
+    for region in page.doubtful:
+        own = [(len(text), unlinked) for text, unlinked, _, regions in page.blocks if region in regions]
+        if sum(unlinked for _, unlinked in own) <= (1 - share) * sum(size for size, _ in own):
+            gone.add(region)
+    return [block for block in page.blocks if gone.isdisjoint(block[3])] if gone else page.blocks
 
 
 def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -123,25 +151,38 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_link_lists(page)
+    if not blocks:
         return ""
-    ratio = np.array([length / max(tags, 1) for _, length, tags, _ in page.blocks])
+    ratio = np.array([length / max(tags, 1) for _, length, tags, _ in blocks])
     smoothed = smooth(ratio)
-    content = smoothed >= min(ratio.std(), smoothed.max())
+    threshold = min(ratio.std(), smoothed.max())
+    content = smoothed >= threshold
     weights: dict[int, int] = {}
     total = 0
-    for (_, length, _, regions), chosen in zip(page.blocks, content, strict=True):
+    for (_, length, _, regions), chosen in zip(blocks, content, strict=True):
         if chosen:
             total += length
             for region in regions:
                 weights[region] = weights.get(region, 0) + length
     region = 0
     for k in sorted(weights):  # an element's number is larger than those of the elements around it
-        if weights[k] >= share * total:
+        if weights[k] >= share * total and page.names[k] in REGIONS:
             region = k
             if page.names[k] in ("article", "main"):
                 break
-    return "\n\n".join(text for text, _, _, regions in page.blocks if region in regions)
+    inside = [region in regions for _, _, _, regions in blocks]
+    first = inside.index(True)
+    last = len(inside) - inside[::-1].index(True)
+    around = blocks[first][3][max(blocks[first][3].index(region) - 1, 0)]
+    if page.names[region] not in ("article", "main") and page.names[around] in ("article", "div", "main", "section"):
+        # beside content, half the threshold will do
+        borders = lambda k: smoothed[k] >= threshold / 2 and around in blocks[k][3] and blocks[k][1] > 0
+        while first and borders(first - 1):
+            first -= 1
+        while last < len(blocks) and borders(last):
+            last += 1
+    return "\n\n".join(text for text, _, _, _ in blocks[first:last])
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

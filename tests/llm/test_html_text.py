@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cdclake.llm.html_text import extract_text, main_text, smooth
 
@@ -39,3 +40,23 @@ def test_pages_keep_their_rows_and_columns(spark):
     rows = extract_text(pages).collect()
     assert sorted(r.text for r in rows) == ["", PROSE, PROSE] and set(rows[0].asDict()) == {"page_id", "html", "text"}
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("advert", ['<p class="advert">Buy now!', '<p class="ad">Buy now!</p>', '<ul><li class="ad">Buy now!<li>two</ul>', '<ul><li>two</li><li class="ad"><b>Buy</b> now!</ul>'])
+def test_marked_paragraphs_and_items_go(advert):
+    kept = ["two"] if "two" in advert else []
+    assert main_text(f"<article><p>{PROSE}</p>{advert}<p>{PROSE}</article>") == "\n\n".join([PROSE, *kept, PROSE])
+
+
+def test_names_with_another_sense_are_judged_by_their_links():
+    related = f'<section class="related"><p>{PROSE}</p></section>'
+    links = '<div class="related">' + "".join(f"<p><a href='/{i}'>Another story {i}</a></p>" for i in range(4)) + "</div>"
+    page = f'<article><h2 class="comment">A comment on fish</h2><p>{PROSE}</p><h2 id="social">Social life</h2><p>{PROSE}</p>{related}{links}</article>'
+    assert main_text(page) == "\n\n".join(["A comment on fish", PROSE, "Social life", PROSE, PROSE])
+
+
+def test_lead_in_an_element_of_its_own():
+    page = f"<body><div><div>A short lead to the story.</div><div><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div></div><div><a href='x'>Imprint</a></div></body>"
+    assert main_text(page) == "\n\n".join(["A short lead to the story.", PROSE, PROSE, PROSE])
+    # without clustering, nothing would tell the lead from the imprint
+    assert "Imprint" not in main_text(page)
