@@ -133,21 +133,18 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, keep: list[str] | None =
         for (name, found), table in zip((("word", text_tokens(texts)), ("byte", in_context)), shared.value):
             keys, doc = found
             values, known = table.find(keys)
-            rare, rare_doc = keys[~known], doc[~known]
-            order = np.argsort(rare_doc, kind="stable")
-            ends = np.searchsorted(rare_doc[order], np.arange(texts.n + 1)).astype(np.int32)
             out[f"{name}_score"] = pa.array(np.bincount(doc, values, texts.n).astype(np.float64))
-            out[f"__rare_{name}s"] = pa.ListArray.from_arrays(ends, pa.array(rare[order].view(np.int64)))
+            out[f"__rare_{name}s"] = _counted(keys[~known], doc[~known], texts.n)
             if name == "word":
                 out |= {"n_tokens": pa.array(texts.n_words + 1), "n_known": pa.array(np.bincount(doc[known], minlength=texts.n))}
         return out
 
-    keys = T.ArrayType(T.LongType())
+    keys = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("times", T.LongType())]))
     added = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("word_score", T.DoubleType()),
                           T.StructField("byte_score", T.DoubleType()), T.StructField("__rare_words", keys), T.StructField("__rare_bytes", keys)])
     # row numbers are fixed by writing them
     scored = materialize(map_texts(docs, "text", score, added, keep).withColumn("__row", F.monotonically_increasing_id()), f"{folder}/common")
-    met = lambda column: scored.select("__row", F.explode(column).alias("key"))
+    met = lambda column: scored.select("__row", F.inline(column))
     rare_bytes = met("__rare_bytes")
     sums = _sums(met("__rare_words"), word_scores, "word", F.log10(F.lit(0.5 / size))).join(
         _sums(rare_bytes, byte_scores(corpus, rare_bytes.select("key").distinct()).withColumn("n", F.lit(1)), "byte", F.lit(0.0)), "__row", "full_outer")
@@ -157,8 +154,18 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, keep: list[str] | None =
         "byte_score": F.col("byte_score") + F.coalesce("__byte", F.lit(0.0))}).drop("__row", "__known_word", "__word", "__known_byte", "__byte")
 
 
+def _counted(keys: np.ndarray, doc: np.ndarray, texts: int) -> pa.Array:
+    """For each text, its different keys and how often it has them."""
+    order = np.lexsort((keys, doc))
+    keys, doc = keys[order], doc[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
+    heads = np.flatnonzero(new)
+    items = pa.StructArray.from_arrays([pa.array(keys[heads].view(np.int64)), pa.array(np.diff(np.append(heads, len(keys))))], names=["key", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[heads], np.arange(texts + 1)).astype(np.int32)), items)
+
+
 def _sums(met: DataFrame, scores: DataFrame, name: str, unknown: Column) -> DataFrame:
     """Per ``__row``, how many of its keys have a score, and the sum of all (``unknown`` for the others)."""
-    times = met.groupBy("__row", "key").agg(F.count("*").alias("times")).join(scores, "key", "left")
-    return times.groupBy("__row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias(f"__known_{name}"),
+    return met.join(scores, "key", "left").groupBy("__row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias(f"__known_{name}"),
                                       F.sum(F.col("times") * F.coalesce("score", unknown)).alias(f"__{name}"))
