@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cdclake.functions.scalar import (MAX_TEXT_LENGTH, _rounded_number, is_integer_text, is_number,
                                       null_tokens_to_null, text_too_long)
 from cdclake.operators.ordered import numbered, with_running_sum
+from cdclake.sinks import fs
 
 LINE = ("file_name", "line_no")
-# Lines per bucket when numbering lines in file order.
 
 
 @dataclass(frozen=True)
@@ -47,24 +47,26 @@ def scan_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return lines.select(*LINE, *[null_tokens_to_null(c).alias(c) for c in business])
 
 
-def read_csv_files(spark, paths: list[str] | str, columns: list[str] | None = None) -> DataFrame:
-    """Header CSV files as lines of text cells with their file name and line number.
+def read_csv_files(spark, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Header CSV files (one, or a folder of ``*.csv``) as lines of text cells with their file name and line number.
 
-    Cells are read as text (no inference); ``line_no`` counts data lines from 1
-    within each file.  Files are read whole, so this suits the incoming files of
-    a load rather than very large single files.
+    Cells are read as text (no inference) and found by the header of their own file, so
+    files may order their columns differently; a column that a file lacks is NULL.
+    ``line_no`` counts data lines from 1 within each file; blank lines do not count.
+    Quoted cells may hold line breaks, so a file is read by one task and many files in parallel.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False) \
-        .option("nullValue", None).csv(paths)
-    # A file may be split across tasks in any order, so lines are ordered by
-    # the split's start in the file, then by position inside the split.
-    df = df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
-        .withColumn("__block", F.col("_metadata.file_block_start")) \
-        .withColumn("__mono", F.monotonically_increasing_id())
-    df = with_running_sum(df, keys=["file_name"], order=["__block", "__mono"], bucket=F.col("__block"),
-                          value=F.lit(1), out="line_no")
-    business = columns or [c for c in df.columns if c not in ("file_name", "line_no", "__mono", "__block")]
-    return df.select("file_name", F.col("line_no").cast("bigint"), *business)
+    groups: dict[str, list[str]] = {}
+    for file in [path] if path.endswith(".csv") else fs.glob(spark, f"{path}/*.csv"):
+        groups.setdefault(fs.first_line(spark, file), []).append(file)
+    reads = [spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(files) for files in groups.values()]
+    business = columns or list(dict.fromkeys(c for df in reads for c in df.columns))
+    cell = lambda df, c: F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
+    lines = reduce(DataFrame.unionByName, [df.select(
+        F.url_decode(F.replace(F.element_at(F.split("_metadata.file_path", "/"), -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.monotonically_increasing_id().alias("__at"), *[cell(df, c) for c in business]) for df in reads])
+    # a file lies in one task, whose rows are numbered in the order of its lines
+    lines = with_running_sum(lines, keys=["file_name"], order=["__at"], bucket=F.shiftright("__at", 17), value=F.lit(1), out="line_no")
+    return lines.select("file_name", F.col("line_no").cast("bigint"), *[f"`{c}`" for c in business])
 
 
 def infer_types(lines: DataFrame, table: str, sample_rows: int | None = None) -> DataFrame:

@@ -80,3 +80,29 @@ def ignored_edits(lines: DataFrame, table: DataFrame, spec: LoadSpec) -> DataFra
         .select(F.col("__key").cast("string").alias("key_value"), F.filter(pairs, lambda cell: ~cell["same"]).alias("cells"))
     return edits.select("key_value", F.explode("cells").alias("cell")).select(
         F.lit(spec.table).alias("table_name"), "key_value", "cell.column_name", "cell.stored_value", "cell.csv_value")
+
+
+def trace_lines(lines: DataFrame, table: DataFrame, last: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Where each line stopped on its way into the keyed table and on to the change topic.
+
+    ``last`` holds the last change event per ``id``: ``op`` and the row image's columns
+    in the table's types.  ``stage`` is the first that applies: ``rejected`` (NULL key or
+    invalid cell), ``not_stored``, ``ignored`` (the stored row differs), ``not_captured``
+    (no event), ``deleted``, ``changed`` (the topic's row differs) or ``arrived``.
+    ``id`` is that of the stored row.  Stored rows meet their events first, so each
+    line is joined once and a key with very many lines can be split.
+    """
+    same = lambda left, right, names: reduce(lambda a, b: a & b, [F.col(left + c).eqNullSafe(F.col(right + c)) for c in names])
+    rows = table.select("id", *[F.col(c).alias(f"s_{c}") for c in spec.names])
+    events = last.select(F.col("id").alias("e_id"), "op", *[F.col(c).alias(f"e_{c}") for c in spec.names])
+    rows = rows.join(events, F.col("id") == F.col("e_id"), "left").select(
+        "id", *[f"s_{c}" for c in spec.names],
+        F.when(F.col("e_id").isNull(), "not_captured").when(F.col("op") == "d", "deleted")
+        .when(same("s_", "e_", spec.names), "arrived").otherwise("changed").alias("captured"))
+    converted = convert_cells(scan_lines(lines, spec.names), spec)
+    key = F.col(f"v_{spec.key}")
+    converted = converted.select(*LINE, *[f"v_{c}" for c in spec.names], (key.isNull() | invalid_reason(spec).isNotNull()).alias("bad"))
+    stage = F.when(F.col("bad"), "rejected").when(F.col("id").isNull(), "not_stored") \
+        .when(~same("v_", "s_", [c for c in spec.names if c != spec.key]), "ignored").otherwise(F.col("captured"))
+    return converted.join(rows, key.cast(table.schema[spec.key].dataType) == F.col(f"s_{spec.key}"), "left").select(
+        F.lit(spec.table).alias("table_name"), *LINE, F.when(~F.col("bad"), F.col("id")).alias("id"), stage.alias("stage"))

@@ -59,6 +59,25 @@ def repair_history(spark: SparkSession, path: str, records: DataFrame, catalog:
     return mended
 
 
+def retry_quarantined(spark: SparkSession, path: str, records: DataFrame, catalog: SchemaCatalog, table: ingest.IngestTable) -> DataFrame:
+    """Decode the quarantined records of a history table again and append those that now decode.
+
+    Returns each with its history columns and ``state``: ``recovered`` or ``quarantined``
+    (then without product, user or purchase columns).  A record is in quarantine while
+    the history lacks its position, so the one commit that stores recovered rows also
+    takes them out, and a run that was cut off can be repeated.  Run one retry at a time.
+    """
+    waiting = ingest.quarantined(spark, path).select("partition", "offset")
+    again = records.where(F.col("topic") == table.topic).join(waiting, ["partition", "offset"], "left_semi")
+    tried = materialize(ingest.enriched_records(distinct_records(again), catalog, table), f"{run_dir(spark, 'retry')}/{table.name}")
+    recovered = ingest.history_rows(tried)
+    if not recovered.isEmpty():
+        lake.append_batch(recovered, path, "retried", len(fs.glob(spark, f"{path}/retried-*/_SUCCESS")))
+    lineage = ("kafka_timestamp", "kafka_partition", "kafka_offset")
+    return tried.select(*[c if c in lineage else F.when(~F.col(lake.REJECTED), F.col(c)).alias(c) for c in recovered.columns],
+                        F.when(F.col(lake.REJECTED), "quarantined").otherwise("recovered").alias("state"))
+
+
 def records_of_deleted(records: DataFrame, catalog: SchemaCatalog, topic: str) -> DataFrame:
     """Positions of the records that hold data of ids whose last event is a delete.
 

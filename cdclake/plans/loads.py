@@ -161,9 +161,12 @@ def create_tables_from_csv(spark: SparkSession, tables_dir: str, root: str | Non
     return reduce(DataFrame.unionByName, reports)
 
 
-def seed_jobs(spark: SparkSession, tables_dir: str, root: str) -> list[LoadJob]:
-    """Load jobs over copies of the given keyed tables, made under ``root`` unless they are there."""
-    jobs = [LoadJob(spec, f"{tables_dir}/{csv}.parquet", f"{root}/tables/{spec.table}",
+def seed_jobs(spark: SparkSession, tables_dir: str, root: str, csv_dir: str | None = None) -> list[LoadJob]:
+    """Load jobs over copies of the given keyed tables, made under ``root`` unless they are there.
+
+    Lines come from the tables of CSV lines, or from the files in ``<csv_dir>/<table>``.
+    """
+    jobs = [LoadJob(spec, f"{csv_dir}/{spec.table}" if csv_dir else f"{tables_dir}/{csv}.parquet", f"{root}/tables/{spec.table}",
                     f"{root}/quarantine/{spec.table}") for spec, csv, _ in SEED_LOADS]
     sources = {spec.table: f"{tables_dir}/{db}.parquet" for spec, _, db in SEED_LOADS}
 
@@ -184,6 +187,23 @@ def sync_file_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_file_by_file(spark, seed_jobs(spark, tables_dir, run_dir(spark, "sync_file_sequence")))
 
 
+def load_csv_folder(spark: SparkSession, jobs: list[LoadJob]) -> DataFrame:
+    """Load header CSV files into the keyed tables; returns the rows that this run inserted.
+
+    Each job's ``lines_path`` is a folder of files; one without a file stops the load
+    before any write.  Columns of the other tables are NULL in the result.
+    """
+    empty = [j.lines_path for j in jobs if not (j.lines_path.endswith(".csv") or fs.glob(spark, f"{j.lines_path}/*.csv"))]
+    if empty:
+        raise FileNotFoundError(f"no CSV file in {', '.join(empty)}")
+    prepare(spark, jobs)
+    tops = _each(jobs, lambda job: read_keyed(spark, job).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    sync_tables(spark, jobs)
+    new = [read_keyed(spark, job).where(F.col("id") > top).select(F.lit(job.spec.table).alias("table_name"), "id", *job.spec.names)
+           for job, top in zip(jobs, tops)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), new)
+
+
 def ignored_csv_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits to lines of stored users and products, which the insert-only loads leave out."""
     return reduce(DataFrame.unionByName, [

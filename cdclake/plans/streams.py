@@ -19,7 +19,7 @@ from cdclake.sinks import topic_store
 from cdclake.sinks.export import export_tables
 from cdclake.sinks.lake import SchemaConflict, append_batch, read_lake
 from cdclake.sinks.tables import read_current
-from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, distinct_records, read_table
+from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records, read_table
 from cdclake.streaming import ingest, stateful
 from cdclake.streaming.sources import BATCH_BYTES, kafka_stream, store_stream
 
@@ -213,6 +213,19 @@ def stream_price_band_counts(spark, tables_dir):
     return read_current(spark, f"{root}/counts")
 
 
+def stream_daily_sales(spark, tables_dir, root: str | None = None, records_per_file: int = 0, files_per_batch: int | None = None):
+    """Sales per day and currency, kept right while purchases are added, corrected and deleted.
+
+    With the ``root`` of an earlier run the stream resumes and takes only new records.
+    """
+    root = root or run_dir(spark, "stream_daily_sales")
+    store = stage_store(spark, tables_dir, f"{root}/store", [TRANSACTIONS_TOPIC], records_per_file)
+    q = stateful.start_daily_sales(store_stream(spark, store, [TRANSACTIONS_TOPIC], max_files_per_trigger=files_per_batch),
+                                   catalog(spark, tables_dir), TRANSACTIONS_TOPIC, f"{root}/purchases", f"{root}/checkpoint")
+    ingest.await_all([q])
+    return stateful.read_daily_sales(spark, f"{root}/purchases")
+
+
 def stream_watermarked_window_counts(spark, tables_dir, watermark: str = "2 hours", steps: int = 4):
     """Change events per topic and hour of capture time; events later than the watermark are dropped.
 
@@ -263,6 +276,7 @@ __all__ = [
     "stream_hourly_counts",
     "stream_dedupe",
     "stream_price_band_counts",
+    "stream_daily_sales",
     "stream_watermarked_window_counts",
     "multi_topic_scan",
     "log_change_topics",

@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.operators import capture, upkeep
+from cdclake.functions.scalar import text_to_decimal
+from cdclake.operators import capture, sync, upkeep
 from cdclake.plans import loads, streams
 from cdclake.plans.reports import catalog
 from cdclake.session import materialize, run_dir
-from cdclake.operators.envelopes import decode_key_ids
+from cdclake.operators.envelopes import decode_key_ids, decode_latest, entity_events, last_events
 from cdclake.sinks import fs, lake, topic_store
-from cdclake.sources.tables import CHANGE_TOPICS, USERS_TOPIC, read_table
+from cdclake.sources.tables import CHANGE_TOPICS, PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, USERS_TOPIC, read_table, topic_records
 
 
 def compact_history_files(spark, tables_dir, target_bytes: int = 128 << 20, root: str | None = None):
@@ -90,9 +91,23 @@ def load_csv_into_history(spark, tables_dir, root: str | None = None):
         F.col(label).alias("label")) for name, (key, natural, label) in shown.items()])
 
 
+def trace_csv_lines(spark, tables_dir):
+    """Every CSV line with the stage it reached: rejected, not stored, ignored, or how its row stands on the change topic."""
+    cat, traced = catalog(spark, tables_dir), []
+    topics = {"users": USERS_TOPIC, "products": PRODUCTS_TOPIC, "transactions": TRANSACTIONS_TOPIC}
+    for spec, csv, stored in loads.SEED_LOADS:
+        topic, table = topics[spec.table], read_table(spark, tables_dir, stored)
+        last = last_events(entity_events(decode_latest(topic_records(spark, tables_dir, [topic], ["value"], distinct=False), cat, topic)))
+        image = [text_to_decimal(F.col(f"after.{c}"), 10, 2).alias(c) if kind.startswith("DECIMAL") else
+                 F.col(f"after.{c}").cast(table.schema[c].dataType).alias(c) for c, kind in spec.columns]
+        traced.append(sync.trace_lines(read_table(spark, tables_dir, csv), table, last.select("id", "op", *image), spec))
+    return reduce(DataFrame.unionByName, traced)
+
+
 # The jobs of this module, each a function of (spark, tables_dir).
 __all__ = [
     "compact_history_files",
     "erase_deleted_users",
     "load_csv_into_history",
+    "trace_csv_lines",
 ]

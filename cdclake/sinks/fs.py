@@ -53,6 +53,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank, or an empty text; reads no further."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        io = spark.sparkContext._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        return line or ""
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.enrich import product_columns, transaction_columns, user_columns
 from cdclake.operators.envelopes import decode_latest
-from cdclake.sinks.lake import REJECTED, append_batch, ensure_table, read_batches, read_rejected, writer_id
+from cdclake.sinks.lake import REJECTED, append_batch, ensure_table, read_batches, read_lake, read_rejected, writer_id
 from cdclake.sources.catalog import SchemaCatalog
 from cdclake.sources.tables import PRODUCTS_TOPIC, TRANSACTIONS_TOPIC, USERS_TOPIC
 
@@ -99,8 +99,12 @@ def start_ingest(records: DataFrame, catalog: SchemaCatalog, table: IngestTable,
 
 
 def quarantined(spark: SparkSession, table_path: str) -> DataFrame:
-    """The records that the ingest query of this table could not decode."""
-    return read_rejected(spark, table_path, QUARANTINE)
+    """The records that the ingest query of this table could not decode and that have not been stored since."""
+    refused = read_rejected(spark, table_path, QUARANTINE)
+    at = [F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")]
+    # few records are refused, so the history is narrowed to them before the two are compared
+    stored = read_lake(spark, table_path).select(*at).join(refused.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    return refused.join(stored, ["partition", "offset"], "left_anti").select(*QUARANTINE_COLUMNS)
 
 
 def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:

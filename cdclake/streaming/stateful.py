@@ -8,6 +8,7 @@
 * ``start_dedupe``: reduces re-sent copies to one per group; readers join the
   groups that fell into several micro-batches.
 * ``start_band_counts``: running counts per price band.
+* ``start_daily_sales``: purchases followed through corrections and deletes, totalled per day.
 * ``start_window_counts``: event-time windows closed by a watermark.
 * ``start_topic_scan`` and ``start_topic_log``: tagged multi-topic reads and
   a decode log that never stops on bad records.
@@ -164,6 +165,40 @@ def start_window_counts(records: DataFrame, catalog: SchemaCatalog, table_path:
     return _start(counts, "window_counts", checkpoint, write, mode="append", available_now=available_now)
 
 
+# ---------------------------------------------------------------- daily sales
+
+def start_daily_sales(records: DataFrame, catalog: SchemaCatalog, topic: str, table_path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Follow every purchase: its day, and its buyer, amount and currency as of its last event.
+
+    Spark's state store keeps the last event and the last insert of each id, by log
+    position, so neither late nor repeated records change the outcome.  A micro-batch
+    appends only the purchases that it touched; ``read_daily_sales`` adds them up.
+    """
+    events = entity_events(decode_latest(records.filter(F.col("topic") == topic), catalog, topic))
+    row = [F.col("after.user_id").alias("user_id"), text_to_decimal(F.col("after.amount"), 15, 2).alias("amount"), F.col("after.currency").alias("currency")]
+    purchases = events.groupBy("id").agg(F.max(F.struct("seq", "op", *row)).alias("last"),
+                                         F.max(F.when(F.col("op") == "c", F.struct("seq", "ts_ms"))).alias("bought"))
+    ensure_table(records.sparkSession, table_path, purchases.schema)
+    writer = writer_id(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table_path, writer, batch_id)
+    return _start(purchases, "daily_sales", checkpoint, write, mode="update", available_now=available_now)
+
+
+def read_daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """Purchases, distinct buyers and total per UTC day and currency, for all records read so far.
+
+    Deleted purchases do not count, nor do rows that were never seen being inserted.
+    """
+    # both positions only ever grow, so the newest state of an id is its largest
+    now = read_lake(spark, table_path).groupBy("id").agg(F.max("last").alias("last"), F.max("bought").alias("bought"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("bought.ts_ms") / 86_400_000).cast("int"))
+    return now.where(F.col("bought").isNotNull() & (F.col("last.op") != "d")).groupBy(day.alias("day"), F.col("last.currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("last.user_id").alias("buyers"), F.sum("last.amount").alias("total"))
+
+
 # ---------------------------------------------------------------- record streams
 
 COPY_OF = ["topic", "key", "value"]

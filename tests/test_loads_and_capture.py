@@ -268,3 +268,43 @@ def test_changes_join_the_versions_once_and_types_come_from_one_scan(spark, sf00
     assert plan.count("Join FullOuter") == 1
     lines = spark.read.parquet(f"{sf0001}/csv_products.parquet")
     assert infer_types(lines, "products")._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_stage_of_a_line_is_the_first_that_applies(spark):
+    cells = [("1", "tea", "12.5", "hot"), ("2", "tea", "12.50", "cold"), ("3", "NA", "1", None), ("4", "tea", "dear", "hot"), ("5", "new", "1", None),
+             ("6", "mug", None, None), ("7", "lid", "1", None), ("8", "cup", "2.00", "ware"), ("9", "tea", "12.5", "hot")]
+    lines = spark.createDataFrame([("p.csv", int(n), *rest) for n, *rest in cells], LINES)
+    ddl = "id bigint, name string, price decimal(10,2), category string"
+    stored = [(1, "tea", Decimal("12.50"), "hot"), (2, "mug", None, None), (3, "lid", Decimal("1.00"), None), (4, "cup", Decimal("2.00"), "ware")]
+    last = [(1, "u", "tea", Decimal("12.50"), "hot"), (3, "d", None, None, None), (4, "c", "cup", Decimal("2.00"), None), (9, "c", "new", None, None)]
+    got = sync.trace_lines(lines, spark.createDataFrame(stored, ddl), spark.createDataFrame(last, ddl.replace("name", "op string, name", 1)), PRODUCTS_SPEC)
+    assert {r.line_no: (r.id, r.stage) for r in got.collect()} == {
+        1: (1, "arrived"), 2: (1, "ignored"), 3: (None, "rejected"), 4: (None, "rejected"), 5: (None, "not_stored"),
+        6: (2, "not_captured"), 7: (3, "deleted"), 8: (4, "changed"), 9: (1, "arrived")}
+
+
+def test_csv_cells_and_headers_as_people_write_them(spark, sf0001, tmp_path):
+    import pytest
+    folder = tmp_path / "csv"
+    # Made-up files for the test: quotes, line breaks, outer spaces, blank lines, a short line, another column order, one column more.
+    files = {"users/u 1%+.csv": 'name,email\n"Ann ""A"", x",ann@made.up\n\n" Bo\r\nB ",bo@made.up\n',
+             "users/u2.csv": "email,shoe size,name\r\ncy@made.up,43,Żoë \\ 🐈\r\ndi@made.up\r\n",
+             "products/p1.csv": "category,name,price\nKitchen,made-up pot,9.995\n"}
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    jobs = loads.seed_jobs(spark, sf0001, str(tmp_path / "run"), str(folder))
+    before = [spark.read.parquet(j.table_path).count() for j in jobs]
+    with pytest.raises(FileNotFoundError, match="transactions"):
+        loads.load_csv_folder(spark, jobs)
+    assert [spark.read.parquet(j.table_path).count() for j in jobs] == before
+    (folder / "transactions").mkdir()
+    (folder / "transactions" / "t1.csv").write_text("user_id,amount,currency\n2000000001,5, USD\nsomebody,1,USD\n")
+    new = loads.load_csv_folder(spark, jobs)
+    assert [(r.name, r.email) for r in new.where("table_name = 'users'").orderBy("id").collect()] == [
+        ('Ann "A", x', "ann@made.up"), (" Bo\r\nB ", "bo@made.up"), ("Żoë \\ 🐈", "cy@made.up"), (None, "di@made.up")]
+    assert [(r.name, r.price, r.category, r.email) for r in new.where("table_name = 'products'").collect()] == [("made-up pot", Decimal("10.00"), "Kitchen", None)]
+    assert [(r.user_id, r.currency) for r in new.where("table_name = 'transactions'").collect()] == [(2000000001, " USD")]
+    assert [(r.file_name, r.line_no) for r in spark.read.parquet(jobs[2].quarantine_path).collect()] == [("t1.csv", 2)]
+    assert {r.file_name for r in loads.read_lines(spark, jobs[0].lines_path).collect()} == {"u 1%+.csv", "u2.csv"}
+    assert loads.load_csv_folder(spark, jobs).count() == 0

@@ -377,3 +377,117 @@ def test_transaction_totals_add_up(spark, sf001):
         assert (r.purchases, r.total) == (len(amounts), sum(known) if known else None)
         assert (r.user_known, (r.name, r.email)) == (r.user_id in users, users.get(r.user_id, (None, None)))
         assert (r.user_purchases, r.rule_kept) == (per_user[r.user_id], per_user[r.user_id] == 1)
+
+
+def test_daily_sales_follow_corrections_and_deletes(spark, sf001, archive, tmp_path):
+    from cdclake.plans import streams
+    from cdclake.sinks import lake
+    amounts, buyers = defaultdict(list), defaultdict(set)
+    for evs in _events(archive, "pg_server.public.transactions").values():
+        bought, last = [d["ts_ms"] for _, d in evs if d["op"] == "c"], evs[-1][1]
+        if bought and last["op"] != "d":
+            key = (dt.date(1970, 1, 1) + dt.timedelta(milliseconds=bought[-1]), last["after"]["currency"])
+            amounts[key].append(money(last["after"]["amount"]))
+            buyers[key].add(last["after"]["user_id"])
+    want = {k: (len(v), len(buyers[k]), sum(a for a in v if a is not None) if any(a is not None for a in v) else None) for k, v in amounts.items()}
+    root = str(tmp_path / "run")
+    for attempt in range(2):  # a further run with the same folder counts nothing twice
+        got = streams.stream_daily_sales(spark, sf001, root=root, records_per_file=500, files_per_batch=2).collect()
+        assert {(r.day, r.currency): (r.purchases, r.buyers, r.total) for r in got} == want and len(got) == len(want)
+    assert len(lake.batches(spark, f"{root}/purchases")) > 2
+
+
+def test_lines_are_traced_to_the_topic(spark, sf001, archive):
+    from cdclake.plans import upkeep
+    read = lambda name: pq.read_table(f"{sf001}/{name}.parquet").to_pylist()
+    clean = lambda cell: None if cell in (None, "", "NA", "N/A", "null", "None") else cell
+    stored, events, want = {r["email"]: r for r in read("db_users")}, _events(archive, USERS), {}
+    for line in read("csv_users"):
+        name, email = clean(line["name"]), clean(line["email"])
+        row = stored.get(email)
+        if email is None or len(email) > 255 or len(name or "") > 255:
+            stage, row = "rejected", None
+        elif row is None:
+            stage = "not_stored"
+        elif row["name"] != name:
+            stage = "ignored"
+        elif row["id"] not in events:
+            stage = "not_captured"
+        else:
+            last = events[row["id"]][-1][1]
+            stage = "deleted" if last["op"] == "d" else \
+                "arrived" if (last["after"]["name"], last["after"]["email"]) == (name, email) else "changed"
+        want[line["file_name"], line["line_no"]] = (row and row["id"], stage)
+    got = upkeep.trace_csv_lines(spark, sf001)
+    assert {(r.file_name, r.line_no): (r.id, r.stage) for r in got.where("table_name = 'users'").collect()} == want
+    assert got.count() == sum(len(read(f"csv_{name}")) for name in ("users", "products", "transactions"))
+
+
+def millis(time):
+    return (time - dt.datetime(1970, 1, 1, tzinfo=time.tzinfo)) // dt.timedelta(milliseconds=1)
+
+
+def test_counts_by_hour_and_kind_and_late_records(spark, sf001, archive):
+    hours, kinds, late = defaultdict(lambda: [0, 0]), Counter(), {}
+    for r in archive.records:
+        if r["topic"] not in CHANGE:
+            continue
+        d = archive.decode(r)
+        kinds[r["topic"], r["timestamp"].date(), "tombstone" if r["value"] is None else d["op"] if d else "undecodable"] += 1
+        if d:
+            lag = millis(r["timestamp"]) - d["ts_ms"]
+            hour = hours[r["topic"], d["ts_ms"] // 3_600_000]
+            hour[0] += 1
+            if lag > 600_000:
+                hour[1] += 1
+                late[r["topic"], r["partition"], r["offset"]] = (d["ts_ms"], lag)
+    assert {(r.topic, r.day, r.kind): r.records for r in reports.change_counts_by_op(spark, sf001).collect()} == kinds
+    got = reports.hourly_change_counts(spark, sf001).selectExpr("topic", "unix_millis(hour_start) div 3600000 AS hour", "events", "late").collect()
+    assert {(r.topic, r.hour): [r.events, r.late] for r in got} == hours
+    got = reports.late_record_report(spark, sf001).selectExpr("topic", "partition", "offset", "unix_millis(event_time) AS at", "lag_ms").collect()
+    assert {(r.topic, r.partition, r.offset): (r.at, r.lag_ms) for r in got} == late and late
+
+
+def test_tombstones_name_the_removed_ids(spark, sf001, archive):
+    def key_id(r):
+        reader = compile_reader(parse_schema(archive.schemas[r["topic"] + "-key", int.from_bytes(r["key"][1:5], "big")]))
+        return decode_datum(r["key"][5:], reader)["id"]
+    want = {(r["topic"], r["partition"], r["offset"]): (r["key"], key_id(r)) for r in archive.records if r["topic"] in CHANGE and r["value"] is None}
+    got = {(r.topic, r.partition, r.offset): (bytes(r.key), r.id) for r in reports.tombstone_report(spark, sf001).collect()}
+    assert got == want and want
+
+
+def test_changes_merged_into_the_stored_products(spark, sf001, archive):
+    want = {r["id"]: (r["name"], r["price"], r["category"]) for r in pq.read_table(f"{sf001}/db_products.parquet").to_pylist()}
+    for rid, evs in _events(archive, PRODUCTS).items():
+        last = evs[-1][1]
+        want.pop(rid, None)
+        if last["op"] != "d":
+            want[rid] = (last["after"]["name"], money(last["after"]["price"]), last["after"]["category"])
+    assert {r.id: (r.name, r.price, r.category) for r in reports.upsert_changes_into_products(spark, sf001).collect()} == want
+
+
+def test_history_rows_of_users_and_purchases(spark, sf001, archive):
+    """The streams append these same rows, which their own tests compare."""
+    def label(amount):
+        return "Large" if amount is None or amount >= 1000 else "Medium" if amount >= 100 else "Small"
+
+    def user(a):
+        email = a["email"]
+        return a["id"], a["name"], email, None if email is None else email.partition("@")[2], None if a["name"] is None else len(a["name"])
+
+    def purchase(a):
+        amount = money(a["amount"])
+        return a["id"], a["user_id"], amount, a["currency"], label(amount), None if a["currency"] is None else a["currency"] == "USD"
+    shown = {"users": (user, (None,) * 5, reports.users_history, ["user_id", "user_name", "email", "email_domain", "name_length"]),
+             "transactions": (purchase, (None,) * 4 + ("Large", None), reports.transactions_history,
+                              ["transaction_id", "user_id", "amount_decimal", "currency", "amount_category", "is_usd"])}
+    for name, (row, blank, job, columns) in shown.items():
+        want = {}
+        for r in archive.records:
+            if r["topic"] == f"pg_server.public.{name}":
+                d = archive.decode(r, r["topic"] + "-value")
+                if d or r["value"] is None:
+                    want[r["partition"], r["offset"]] = row(d["after"]) if d and d["after"] else blank
+        got = job(spark, sf001).select("kafka_partition", "kafka_offset", *columns).collect()
+        assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)

@@ -154,3 +154,24 @@ def test_listed_tables_are_published_whole(spark, sf0001):
         expected["o_orderdate"] = int(expected["o_orderdate"].replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
         assert json.loads(r.after) == expected
     assert publishing.capture_listed_tables(spark, sf0001, "orders").count() == 0
+
+
+def test_quarantined_records_are_stored_once_their_schema_is_known(spark, sf0001, tmp_path):
+    from cdclake.sources.catalog import SchemaCatalog
+    from cdclake.streaming.sources import store_stream
+    full, topic, path = reports.catalog(spark, sf0001), ingest.PRODUCTS.topic, str(tmp_path / "products")
+    newest = full.latest(f"{topic}-value")[1]
+    store = streams.stage_store(spark, sf0001, str(tmp_path / "store"), [topic])
+    lacking = SchemaCatalog([r for r in full.rows if r[0] != newest])
+    ingest.await_all([ingest.start_ingest(store_stream(spark, store, [topic]), lacking, ingest.PRODUCTS, path, str(tmp_path / "checkpoint"))])
+    records, held = topic_store.read(spark, store, [topic]), lake.read_lake(spark, path).count()
+    assert {r.state for r in upkeep.retry_quarantined(spark, path, records, lacking, ingest.PRODUCTS).collect()} == {"quarantined"}
+    assert lake.read_lake(spark, path).count() == held
+    tried = upkeep.retry_quarantined(spark, path, records, full, ingest.PRODUCTS)
+    left = tried.where("state = 'quarantined'").count()
+    whole = reports.products_history(spark, sf0001).drop("processed_at")
+    assert rows(lake.read_lake(spark, path).select(*whole.columns)) == rows(whole) and whole.count() > held
+    upkeep.compact(spark, path, 1 << 30)  # rewriting the history does not bring the quarantine back
+    assert ingest.quarantined(spark, path).count() == left > 0
+    assert upkeep.retry_quarantined(spark, path, records, full, ingest.PRODUCTS).count() == left
+    assert lake.read_lake(spark, path).count() == whole.count()
