@@ -1,10 +1,12 @@
 """Web archives without repeated payloads.
 
-Headers (digest, size, page) are grouped by payload digest to find each repeated
-payload's original; the pages then join their original and are written as
-``response`` records, or as ``revisit`` records that refer to it.  Spark's text
-writer makes the files: its line separator is the end of a WARC record.  Reading
-follows each record's length and joins revisits to their responses again.
+Headers (digest, size, page) are shuffled by payload digest to find each repeated
+payload's original; the pages then join the written list of originals and become
+``response`` records, or ``revisit`` records that refer to one.  As the list is a
+table of its own, Spark broadcasts it if its size allows and else can split the
+copies of a very common payload over many tasks.  Spark's text writer makes the
+files: its line separator is the end of a WARC record.  Reading follows each
+record's length and joins revisits to their responses again.
 
 A NULL page counts as an empty payload.  Of equal payloads the one with the
 largest page id is the original; rows that repeat this id are responses too, and
@@ -23,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdclake.session import materialize, run_dir
+
 REVISIT_FROM = 1000
-#: Records in one file, at most; a file is read by one task.
-FILE_RECORDS = 4000
+#: Payload bytes in one file, unless a single payload is larger; a file is read by one task.
+FILE_BYTES = 1 << 30
+#: Pages are written in up to three groups by size, each with so many records to a file.
+FILE_RECORDS = (4096, 64, 1)
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}{CRLF}"
@@ -42,12 +48,15 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), F.translate(value.cast("string"), CRLF, ""), F.lit(CRLF)), F.lit(""))
 
 
-def write_archives(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FROM) -> None:
-    """Write ``pages(page_id, url, html)`` to a new ``folder`` as compressed WARC files."""
+def write_archives(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FROM, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``pages(page_id, url, html)`` to a new ``folder`` as compressed WARC files of at most ``file_bytes``."""
+    run = run_dir(pages.sparkSession, "archive-headers")
     payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     payload = payload.withColumns({"digest": F.sha1(F.col("html").cast("binary")), "size": F.octet_length("html")})
-    originals = payload.where(F.col("size") >= revisit_from).groupBy("digest").agg(
+    headers = materialize(payload.drop("html"), f"{run}/headers")
+    originals = headers.where(F.col("size") >= revisit_from).groupBy("digest").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    originals = materialize(originals, f"{run}/originals")
     resolved = payload.join(originals, "digest", "left")
     revisit = F.coalesce(F.col("original.page_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.lit(False))
     record = F.concat(
@@ -60,8 +69,11 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FR
         _field("Content-Type", F.lit("application/http;msgtype=response")), _field("Page-ID", F.col("page_id")),
         _field("Content-Length", F.when(revisit, 0).otherwise(F.col("size")) + len(HTTP_HEAD)),
         F.lit(CRLF + HTTP_HEAD), F.when(revisit, "").otherwise(F.col("html")))
-    resolved.select(record.alias("value")).write.option("lineSep", CRLF + CRLF).option("compression", "gzip").option(
-        "maxRecordsPerFile", FILE_RECORDS).text(folder)
+    group = sum(((F.col("size") > file_bytes // records).cast("int") for records in FILE_RECORDS[:-1]), F.lit(0))
+    used = {row[0] for row in headers.select(group).distinct().collect()} or {0}  # three at most
+    for k in sorted(used):
+        resolved.where(group == k).select(record.alias("value")).write.mode("error" if k == min(used) else "append").option(
+            "lineSep", CRLF + CRLF).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS[k]).text(folder)
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -110,8 +122,14 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """``records`` with ``refers_to`` (page id) and ``payload_bytes`` of each revisit's response."""
-    responses = records.where("record_type = 'response'").groupBy("record_id").agg(
+    """``records`` with ``refers_to`` (page id) and ``payload_bytes`` of each revisit's response.
+
+    Only responses that are revisited are written out and joined.  The records are
+    read more than once: pass a written table.
+    """
+    revisited = records.where("refers_to_record is not null").select(F.col("refers_to_record").alias("record_id")).distinct()
+    responses = records.where("record_type = 'response'").join(revisited, "record_id", "left_semi").groupBy("record_id").agg(
         F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("original_bytes"))
+    responses = materialize(responses, f"{run_dir(records.sparkSession, 'revisited')}/responses")
     joined = records.join(responses.withColumnRenamed("record_id", "refers_to_record"), "refers_to_record", "left")
     return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 from cdclake.llm import warc
@@ -27,6 +28,16 @@ def test_round_trip(spark, tmp_path):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_files_are_bounded_by_bytes(spark, tmp_path):
+    sizes, folder = [10] * 300 + [900] * 100 + [30_000] * 6 + [90_000], tmp_path / "warc"
+    pages = spark.createDataFrame([(i, "u", f"{i:06d}" + "x" * (n - 6)) for i, n in enumerate(sizes)], "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(folder), file_bytes=1 << 16)
+    payloads = [[len(body) for _, body in warc.parse_records(gzip.open(part))] for part in folder.glob("part-*")]
+    assert sorted(n for part in payloads for n in part) == sorted(sizes)
+    assert all(sum(part) <= 1 << 16 or len(part) == 1 for part in payloads) and len(payloads) < 20
+    assert warc.read_archives(spark, str(folder)).count() == len(sizes)
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "warc"))
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "warc"))).count() == 0
