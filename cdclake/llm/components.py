@@ -2,8 +2,9 @@
 
 The large-star and small-star steps re-hang every node below the smallest node
 it knows, until each component is one star around its smallest node.  Each step
-aggregates before it shuffles, so a node with very many links is no bottleneck,
-and writes its links to the shared folder, so a lost executor costs one step.
+writes the smallest neighbour of every node and then its links to the shared
+folder.  So a lost executor costs one step, and the links of a node that has very
+many meet its one written row, which Spark can do in many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, before, step = materialize(links, f"{folder}/links"), None, 0
     while (now := _summary(links)) != before:
         before, step = now, step + 1
-        links = materialize(_small_star(_large_star(links)), f"{folder}/step{step}")
+        links = materialize(_large_star(links, f"{folder}/step{step}-around"), f"{folder}/step{step}-large")
+        links = materialize(_small_star(links, f"{folder}/step{step}-below"), f"{folder}/step{step}")
     return links
 
 
@@ -36,15 +38,16 @@ def _summary(links: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, folder: str) -> DataFrame:
     """Hang each larger neighbour of a node below the smallest node around it."""
     both = links.union(links.select("root", "node"))
     least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
+    least = materialize(least, folder)
     return both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, folder: str) -> DataFrame:
     """Hang a node and its smaller neighbours below the smallest of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = materialize(links.groupBy("node").agg(F.min("root").alias("least")), folder)
     moved = links.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.union(least.select("node", F.col("least").alias("root"))).distinct()

@@ -106,7 +106,8 @@ def fingerprint_groups(fingerprinted: DataFrame, bits: int = 4) -> DataFrame:
     roots = connected_components(fingerprint_links(firsts.select("fingerprint"), bits))
     rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # written, so that a group holding much of the corpus can be joined by many tasks
+    smallest = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), f"{folder}/smallest")
     return materialize(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), f"{folder}/groups")
 
 
