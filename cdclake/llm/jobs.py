@@ -88,7 +88,9 @@ def license_report(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's personal data: counts of the fixed kinds and the places of all."""
     found = personal_data.find_personal_data(read_table(spark, tables, "documents"), ["doc_id"])
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
+    # the function given to filter takes one argument only: a second one would be the index
+    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from cdclake.llm import personal_data
+from cdclake.llm import jobs, personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,3 +86,16 @@ def test_texts_with_very_many_matches(spark):
     docs = spark.createDataFrame([(1, text), (2, "x@y.zz " * 255), (3, "x@y.zz " * 256), (4, "x@y.zz " * 257)], "doc_id bigint, text string")
     for row in personal_data.find_personal_data(docs).collect():
         assert spans(row.base) == plain_spans(row.text)
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    texts = [None, "", "a@b.cc a@b.cc x@y.zz", "10.0.0.1 and 10.0.0.2, then a@b.cc", "4111 1111 1111 1111", "+1 (234) 555-0100 or 10.0.0.1",
+             "a@b.cc 10.0.0.1 4111111111111111 +12345678901", "+12345678901 4111111111111111 10.0.0.1 a@b.cc"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in jobs.personal_data_report(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        found, r = plain_spans(text), rows[i]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(kind == k for _, kind, _ in found) for k in range(4)], text
+        named = ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in found)
+        assert r.base_sha256 == hashlib.sha256(named.encode()).hexdigest()
