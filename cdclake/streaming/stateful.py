@@ -263,21 +263,15 @@ def start_topic_log(records: DataFrame, catalog: SchemaCatalog, log_path: str, t
                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Decode every non-tombstone record with its own writer schema into a log
     of JSON payloads or errors; tombstones go to their own log with their key."""
-    decoded = decode_frames(records, catalog, as_json=True)
-    spark = records.sparkSession
-    ensure_table(spark, log_path, decoded.select("topic", "partition", "offset", "payload", "error").schema)
-    ensure_table(spark, tombstone_path, decoded.select("topic", "partition", "offset", "key").schema)
+    spark, entry, tombstone = records.sparkSession, ["topic", "partition", "offset", "payload", "error"], ["topic", "partition", "offset", "key"]
+    decoded = lambda batch: decode_frames(batch.filter(F.col("value").isNotNull()), catalog, as_json=True).select(*entry)
+    ensure_table(spark, log_path, decoded(records).schema)
+    ensure_table(spark, tombstone_path, records.select(*tombstone).schema)
     writer = writer_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            entries = batch.filter(~F.col("tombstone")).select(
-                "topic", "partition", "offset", "payload", "error")
-            tombs = batch.filter(F.col("tombstone")).select("topic", "partition", "offset", "key")
-            append_batch(entries, log_path, writer, batch_id)
-            append_batch(tombs, tombstone_path, writer, batch_id)
-        finally:
-            batch.unpersist()
+        # told apart before decoding: reading the records twice takes less than keeping their JSON for a second look
+        append_batch(decoded(batch), log_path, writer, batch_id)
+        append_batch(batch.filter(F.col("value").isNull()).select(*tombstone), tombstone_path, writer, batch_id)
         log.info("batch %s of the topic log written", batch_id)
-    return _start(decoded, "topic_log", checkpoint, write, available_now=available_now)
+    return _start(records, "topic_log", checkpoint, write, available_now=available_now)

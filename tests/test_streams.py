@@ -347,3 +347,17 @@ def test_streams_read_a_broker_when_given_one(spark, sf0001, tmp_path, monkeypat
     monkeypatch.setattr(streams, "kafka_stream", lambda spark, brokers, topics: store_stream(spark, store, topics) if brokers == "b:9092" else None)
     counts = lambda df: {r.sink: r.rows for r in df.collect()}
     assert counts(streams.run_three_table_streams(spark, sf0001, brokers="b:9092")) == counts(streams.run_three_table_streams(spark, sf0001))
+
+
+def test_topic_log_keeps_no_copy_of_its_records(spark, sf0001, monkeypatch):
+    from cdclake.streaming import stateful
+    kept, append, cached = [], stateful.append_batch, lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+
+    def appended(*args, **options):
+        append(*args, **options)
+        kept.append(cached() - before)
+
+    monkeypatch.setattr(stateful, "append_batch", appended)
+    assert streams.log_change_topics(spark, sf0001).count() > 0
+    assert len(kept) >= 2 and not any(kept)
