@@ -24,7 +24,9 @@ def compact_history_files(spark, tables_dir, target_bytes: int = 128 << 20, root
     """
     root = root or run_dir(spark, "compact_history_files")
     records = read_table(spark, tables_dir, "topic_records").where(F.col("topic").isin(list(CHANGE_TOPICS))).count()
-    paths = streams.run_three_tables(spark, tables_dir, root, records_per_file=max(1, records // 8), files_per_batch=4)
+    store = streams.stage_store(spark, tables_dir, f"{root}/store", CHANGE_TOPICS, records_per_file=max(1, records // 8))
+    files = len(fs.glob(spark, f"{store}/topic=*/part-*"))
+    paths = streams.ingest_store(spark, catalog(spark, tables_dir), root, files_per_batch=max(4, files // 8))
     reports = []
     for name, path in paths.items():
         before, after = upkeep.compact(spark, path, target_bytes)

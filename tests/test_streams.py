@@ -361,3 +361,17 @@ def test_topic_log_keeps_no_copy_of_its_records(spark, sf0001, monkeypatch):
     monkeypatch.setattr(stateful, "append_batch", appended)
     assert streams.log_change_topics(spark, sf0001).count() > 0
     assert len(kept) >= 2 and not any(kept)
+
+
+def test_publishing_cuts_records_by_the_memory_they_take(spark, tmp_path, monkeypatch):
+    from cdclake.sinks import topic_store
+    # the values are made up for the test; all alike, they take next to nothing when compressed
+    monkeypatch.setattr(topic_store, "RANGE_BYTES", 100_000, raising=False)
+    records = spark.range(20_000).select(
+        F.lit(b"k").alias("key"), F.lit(b"v" * 87).alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds(F.col("id")).alias("timestamp"))
+    topic_store.publish_archive(records.unionByName(records), f"{tmp_path}/store")
+    stored = topic_store.read(spark, f"{tmp_path}/store")
+    per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == stored.select("offset").distinct().count() == 20_000
+    assert max(per_file) < 1500  # 500 records and their copies fill a range; ranges are cut by a sample
