@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cdclake.operators.avro_decode import decode_frames
 from cdclake.operators.envelopes import decode_heads, decode_latest, decodable, entity_events, last_events
 from cdclake.functions.scalar import text_to_decimal
-from cdclake.sinks import fs
+from cdclake.sinks import fs, topic_store
 from cdclake.sinks.lake import append_batch, ensure_table, read_lake, writer_id
 from cdclake.sinks.tables import next_version_path, read_current, replace_table, version_path, versions
 from cdclake.sources.catalog import SchemaCatalog
@@ -244,8 +244,15 @@ def start_dedupe(records: DataFrame, table_path: str, checkpoint: str, within_se
 
 
 def read_deduped(spark: SparkSession, table_path: str, within_seconds: int = 3600) -> DataFrame:
-    """The first copy (lowest position) of every group, however the stream was cut into micro-batches."""
-    groups = _joined_copies(read_lake(spark, table_path), F.make_dt_interval(secs=F.lit(within_seconds)))
+    """The first copy (lowest position) of every group, however the stream was cut into micro-batches.
+
+    The whole table is sorted by record, so it is dealt out by the memory it takes.
+    """
+    parts = read_lake(spark, table_path)
+    tasks = topic_store.ranges(parts)
+    if tasks > spark.sparkContext.defaultParallelism:  # fewer are left to adaptive execution, as in publishing
+        parts = parts.repartition(tasks, *COPY_OF)
+    groups = _joined_copies(parts, F.make_dt_interval(secs=F.lit(within_seconds)))
     return groups.select("key", "value", "topic", "kept.partition", "kept.offset", "kept.timestamp")
 
 

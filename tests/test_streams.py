@@ -375,3 +375,22 @@ def test_publishing_cuts_records_by_the_memory_they_take(spark, tmp_path, monkey
     per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == stored.select("offset").distinct().count() == 20_000
     assert max(per_file) < 1500  # 500 records and their copies fill a range; ranges are cut by a sample
+
+
+def test_reading_deduped_records_deals_them_out_by_the_memory_they_take(spark, tmp_path, monkeypatch):
+    from cdclake.sinks import topic_store
+    from cdclake.sinks.lake import append_batch
+    from cdclake.streaming import stateful
+    # the values are made up for the test; nearly all alike, they take next to nothing when compressed
+    monkeypatch.setattr(topic_store, "RANGE_BYTES", 100_000)
+    records = spark.range(20_000).select(
+        F.col("id").cast("string").cast("binary").alias("key"), F.lit(b"v" * 87).alias("value"), F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds(F.col("id")).alias("timestamp"))
+    for batch in range(2):  # the second holds a copy of every record, sent a minute later
+        sent = records.withColumns({"offset": F.col("offset") + 20_000 * batch, "timestamp": F.col("timestamp") + F.make_dt_interval(mins=F.lit(batch))})
+        append_batch(stateful.copy_groups(sent, 3600), f"{tmp_path}/out", "w", batch)
+    kept = stateful.read_deduped(spark, f"{tmp_path}/out")
+    assert {r.offset for r in kept.select("offset").collect()} == set(range(20_000))
+    per_task = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000
+    assert max(per_task) < 1000
