@@ -340,6 +340,18 @@ def test_loading_an_archive_shuffles_it_once(spark, sf0001, tmp_path, monkeypatc
     assert plans[-1].count("Exchange ") == 1
 
 
+def test_loading_an_archive_finds_copies_in_its_one_sort(spark, sf0001, tmp_path, monkeypatch):
+    from cdclake.sinks import topic_store
+    archive, plans = spark.read.parquet(f"{sf0001}/topic_records.parquet"), []
+    write = type(archive).write
+    monkeypatch.setattr(type(archive), "write", property(lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write.fget(df)))
+    topic_store.publish_archive(archive.unionByName(archive), str(tmp_path / "store"))
+    assert plans[-1].count("Sort [") == 1 and "Aggregate" not in plans[-1], plans[-1]
+    stored = topic_store.read(spark, str(tmp_path / "store"))
+    expected = archive.select(*topic_store.RECORD_COLUMNS).distinct()
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
 def test_streams_read_a_broker_when_given_one(spark, sf0001, tmp_path, monkeypatch):
     from cdclake.streaming.sources import store_stream
     store = streams.stage_store(spark, sf0001, str(tmp_path / "store"))
