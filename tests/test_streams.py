@@ -406,3 +406,21 @@ def test_reading_deduped_records_deals_them_out_by_the_memory_they_take(spark, t
     per_task = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000
     assert max(per_task) < 1000
+
+
+def test_history_rows_are_written_without_sorting_them(spark, sf0001, tmp_path):
+    from cdclake.plans.reports import catalog
+    from cdclake.sinks import lake
+    from cdclake.streaming import ingest
+    records = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    enriched = ingest.enriched_records(records, catalog(spark, sf0001), ingest.PRODUCTS).coalesce(1)  # one task writes both kinds of rows
+    table, setting = str(tmp_path / "products"), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    ingest.batch_writer(table, "w")(enriched, 0)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(i).physicalPlanDescription() for i in range(executions.size())]
+    (write,) = [plan for plan in plans if f"{table}/w-" in plan and "WriteFiles" in plan]
+    assert "Sort" not in write, write
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    kinds = {r[lake.REJECTED]: r["count"] for r in enriched.groupBy(lake.REJECTED).count().collect()}
+    assert {lake.read_lake(spark, table).count(), ingest.quarantined(spark, table).count()} == set(kinds.values()) and len(kinds) == 2
